@@ -24,11 +24,12 @@ from safemart.schemas import PUBLISHED_SCHEMAS, RAW_SCHEMAS, cast_to
 # CSV settings that keep values intact: '' stays '', nulls get their own marker,
 # spaces around values survive and embedded quotes are doubled, not backslashed.
 CSV_NULL = "\\N"
+# Empty strings are written quoted (Spark's default), so they read back as '' while
+# an unquoted \N reads back as null.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "emptyValue": "",
     "nullValue": CSV_NULL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
