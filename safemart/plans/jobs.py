@@ -372,3 +372,38 @@ def sink_table_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(df, folder, "pharmacy_claims_safe", fmt="csv")
     write_table(df, folder, "pharmacy_claims_safe", fmt="csv")
     return read_published(spark, folder, "pharmacy_claims_safe", fmt="csv")
+
+
+# ---- spans, sketches, identity and risk model -----------------------------------------------------
+
+def enrollment_span_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    from safemart.operators.spans import overlapping_spans
+
+    return overlapping_spans(_safe(spark, source_dir)["enrollment_safe"])
+
+
+def approx_distinct_members_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    from safemart.operators.approx import approx_active_members_by_plan
+
+    return approx_active_members_by_plan(_safe(spark, source_dir)["enrollment_safe"])
+
+
+def approx_paid_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from safemart.operators.approx import approx_paid_quantiles
+
+    return approx_paid_quantiles(_safe(spark, source_dir)["pharmacy_claims_safe"])
+
+
+def member_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from safemart.operators.identity import identity_clusters
+
+    session.ensure_checkpoint_dir(spark)
+    members = _raw(spark, source_dir, ["members"])["members"]
+    return identity_clusters(members, session.salt(spark))
+
+
+def high_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from safemart.operators.classifier import high_risk_scores
+
+    s = _safe(spark, source_dir)
+    return high_risk_scores(s["members_safe"], s["pharmacy_claims_safe"])

@@ -505,3 +505,27 @@ SINK_TABLE_SQL = PHARMACY_CLAIMS_SAFE_SQL
 APPROX_DISTINCT_GROUPS_SQL = _with(SAFE_CTES, """
 SELECT plan_name, plan_type, count(DISTINCT member_token) AS approx_active_members
 FROM es WHERE status = 'Active' GROUP BY plan_name, plan_type""")
+
+ENROLLMENT_SPAN_OVERLAPS_SQL = _with(SAFE_CTES + """,
+sp AS (SELECT DISTINCT member_token, enrollment_id, plan_id, effective_date AS s, termination_date AS e
+       FROM es WHERE member_token IS NOT NULL)""", """
+SELECT x.member_token, x.enrollment_id AS enrollment_id_a, y.enrollment_id AS enrollment_id_b,
+       x.plan_id AS plan_id_a, y.plan_id AS plan_id_b, greatest(x.s, y.s) AS overlap_start
+FROM sp x JOIN sp y ON x.member_token = y.member_token AND x.enrollment_id < y.enrollment_id
+WHERE greatest(x.s, y.s) <= least(coalesce(x.e, DATE '9999-12-31'), coalesce(y.e, DATE '9999-12-31'))""")
+
+MEMBER_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+ids AS (SELECT coalesce(member_id, '') AS member_id, coalesce(ssn, '') AS ssn, coalesce(email, '') AS email
+        FROM members WHERE NOT {_blank('member_id')}),
+keys AS (SELECT DISTINCT member_id AS id, 'ssn:' || ssn AS value FROM ids
+         WHERE {_ssn_ok('ssn')} AND ssn <> '000-00-0000'
+         UNION SELECT DISTINCT member_id, 'email:' || lower(trim(email)) FROM ids WHERE contains(lower(trim(email)), '@')),
+pairs AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM keys a JOIN keys b ON a.value = b.value AND a.id <> b.id),
+reach(id, r) AS (SELECT DISTINCT src, src FROM pairs
+                 UNION SELECT reach.id, pairs.dst FROM reach JOIN pairs ON reach.r = pairs.src),
+comp AS (SELECT id, min(r) AS label FROM reach GROUP BY id),
+tok AS (SELECT label, {_token('id')} AS member_token FROM comp)
+SELECT member_token, min(member_token) OVER (PARTITION BY label) AS cluster_token,
+       count(*) OVER (PARTITION BY label) AS cluster_size
+FROM tok"""

@@ -62,6 +62,7 @@ CASES = {
     "scan_published": R.SCAN_PUBLISHED_SQL,
     "sink_table": R.SINK_TABLE_SQL,
     "sink_table_csv": R.SINK_TABLE_SQL,
+    "enrollment_span_overlaps": R.ENROLLMENT_SPAN_OVERLAPS_SQL,
 }
 
 
@@ -73,3 +74,12 @@ def test_job_matches_reference_sql(spark, name, scale):
     want = duck_rows(duck(folder), CASES[name])
     assert len(got) == len(want)
     assert same_multiset(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1"])
+def test_identity_clusters_match_reference_sql(spark, scale):
+    folder = data_dir(scale)
+    got = rows_of(jobs.member_identity_clusters(spark, folder))
+    want = duck_rows(duck(folder), R.MEMBER_IDENTITY_CLUSTERS_SQL)
+    assert len(got) > 0
+    assert same_multiset(got, want)
