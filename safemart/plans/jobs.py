@@ -407,3 +407,29 @@ def high_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
     s = _safe(spark, source_dir)
     return high_risk_scores(s["members_safe"], s["pharmacy_claims_safe"])
+
+
+# ---- the whole run ---------------------------------------------------------------------------------
+
+def governed_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the governed refresh into a fresh folder, with the audit history carried over."""
+    from safemart.plans import refresh
+    from safemart.sources import append_audit
+
+    run = session.new_run_dir(spark, "refresh")
+    history = read_sources(spark, source_dir, ["audit_log"], fill_blanks=False)["audit_log"]
+    append_audit(history, run + "/audit_log", "history")
+    return refresh.run(spark, source_dir, run + "/published", run + "/audit_log", session.salt(spark))
+
+
+def members_safe_merge(spark: SparkSession, source_dir: str, batches: int = 10) -> DataFrame:
+    """Merge the roster into members_safe in consecutive source_line batches, insert-only."""
+    from safemart.streaming import members_merge
+
+    members = _raw(spark, source_dir, ["members"])["members"]
+    table = session.new_run_dir(spark, "members_safe_merge") + "/members_safe"
+    bounds = members_merge.batch_bounds(members, batches).orderBy("batch").collect()
+    for b in bounds:
+        part = members.where(F.col("source_line").between(b["lo"], b["hi"]))
+        members_merge.merge_batch(spark, part, table, b["batch"], session.salt(spark))
+    return members_merge.read_merged(spark, table)

@@ -36,6 +36,13 @@ def source_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def path_missing(exc: Exception) -> bool:
+    """True when a read failed because the path does not exist (or holds no files yet)."""
+    text = str(exc)
+    return isinstance(exc, AnalysisException) and (
+        "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text)
+
+
 def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
         reader = spark.read.format(fmt)
@@ -43,7 +50,7 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
             reader = reader.options(header=True, escape='"', inferSchema=False)
         return reader.load(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if path_missing(exc):
             return None
         raise
 
