@@ -16,6 +16,8 @@ from safemart import presets
 from safemart.operators.clean import join_null_safe, keep_first
 
 MONEY_SUM = "decimal(38,2)"
+MART_NAMES = ["active_members_by_plan", "pbm_spend_by_plan", "rx_spend_by_age_group", "claims_trend_by_month",
+              "high_risk_members_by_plan", "executive_metrics"]
 
 
 def _ranked(df: DataFrame, order: list[Column]) -> DataFrame:

@@ -322,14 +322,12 @@ def question_intent_mix_by_day(spark: SparkSession, source_dir: str) -> DataFram
 
 def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the marts, answer the question log from the published marts only, audit every question."""
+    from safemart.plans.refresh import publish_safe_and_marts
     from safemart.sources import append_audit
 
     run = session.new_run_dir(spark, "answers")
-    published = run + "/published"
-    for name, df in _marts(spark, source_dir).items():
-        write_table(df, published, name)
-    read_back = {n: read_published(spark, published, n) for n in PUBLISHED_SCHEMAS if n in _MART_NAMES}
-    answers = insights.answer_table(spark, read_back)
+    published = publish_safe_and_marts(spark, _raw(spark, source_dir), run + "/published", session.salt(spark))
+    answers = insights.answer_table(spark, published)
     responses = insights.answer_questions(_questions(spark, source_dir), answers)
     write_table(responses, run, "responses")
     out = spark.read.parquet(run + "/responses")
@@ -337,10 +335,6 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*insights.ANSWER_COLUMNS)
 
 
-_MART_NAMES = set(["active_members_by_plan", "pbm_spend_by_plan", "rx_spend_by_age_group",
-                   "claims_trend_by_month", "high_risk_members_by_plan", "executive_metrics"])
-
-
 # ---- sources and sinks --------------------------------------------------------------------------
 
 def scan_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:

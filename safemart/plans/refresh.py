@@ -73,6 +73,31 @@ def manifest(counts: DataFrame, policy: DataFrame, as_of: Column,
     )
 
 
+def publish_safe_and_marts(spark: SparkSession, payer: dict[str, DataFrame], out_dir: str, salt: str,
+                           as_of: Column | None = None, token_length: int = 12) -> dict[str, DataFrame]:
+    """Publish the three safe tables, then the six marts computed from them; return the marts read back.
+
+    The safe tables are built once and written; the marts start from the written
+    tables, so de-identification is not repeated per mart. First-enrollment
+    attribution needs each span's extract position, which is not published, so it is
+    kept in an unpublished work table beside them. The quality summary is read from
+    ``out_dir`` when already published there, else profiled here.
+    """
+    built = safe_tables.safe_tables(payer, salt, token_length)
+    for name, df in built.items():
+        write_table(safe_tables.publishable(df, name), out_dir, name, partition_by=SAFE_PARTITIONS.get(name))
+    write_table(built["enrollment_safe"], out_dir, "_enrollment_with_order")
+    safe = {name: read_published(spark, out_dir, name) for name in built}
+    safe["enrollment_safe"] = spark.read.parquet(f"{out_dir.rstrip('/')}/_enrollment_with_order")
+    try:
+        summary = read_published(spark, out_dir, "ingestion_quality_summary")
+    except LookupError:
+        summary = quality.ingestion_quality_summary(payer)
+    for name, df in marts.marts(safe, summary, as_of).items():
+        write_table(df, out_dir, name)
+    return {name: read_published(spark, out_dir, name) for name in marts.MART_NAMES}
+
+
 def run(
     spark: SparkSession,
     source_dir: str,
@@ -93,17 +118,7 @@ def run(
     write_table(summary, out_dir, "ingestion_quality_summary")
     write_table(privacy.classify_columns(spark, payer, raw["column_policy"]), out_dir, "phi_pii_classification")
 
-    built = safe_tables.safe_tables(payer, salt, token_length)
-    for name, df in built.items():
-        write_table(safe_tables.publishable(df, name), out_dir, name, partition_by=SAFE_PARTITIONS.get(name))
-    safe = {name: read_published(spark, out_dir, name) for name in built}
-    # first-enrollment attribution needs the extract order, which is not published
-    safe_for_marts = dict(safe)
-    safe_for_marts["enrollment_safe"] = built["enrollment_safe"]
-
-    quality_read = read_published(spark, out_dir, "ingestion_quality_summary")
-    for name, df in marts.marts(safe_for_marts, quality_read, as_of).items():
-        write_table(df, out_dir, name)
+    publish_safe_and_marts(spark, payer, out_dir, salt, as_of, token_length)
 
     published = {n: read_published(spark, out_dir, n) for n in PUBLISHED_SCHEMAS
                  if n not in ("audit_log", "quality_issue_rows")}
@@ -112,6 +127,7 @@ def run(
 
     append_audit(insights.run_events(spark, as_of), audit_log, f"refresh-{run_id}")
 
+    safe = {n: published[n] for n in ("members_safe", "enrollment_safe", "pharmacy_claims_safe")}
     counts = _counts({**payer, **safe})
     write_table(manifest(counts, raw["column_policy"], as_of).coalesce(1), out_dir, "manifest", fmt="parquet")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/manifest")
