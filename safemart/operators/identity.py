@@ -52,8 +52,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         from_neighbours = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
         merged = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = merged.alias("m").join(merged.alias("p"), F.col("m.label") == F.col("p.id"), "left").select(
-            F.col("m.id").alias("id"), F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"))
+        merged = merged.checkpoint()
+        parents = merged.select(F.col("id").alias("label"), F.col("label").alias("parent"))
+        jumped = merged.join(parents, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"))
         jumped = jumped.checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
