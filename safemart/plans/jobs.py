@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safemart import presets, session
+from safemart.functions import mask_email, mask_name, mask_phone, tokenize
 from safemart.operators import clean, marts, quality, safe_tables
 from safemart.operators import insights, privacy
-from safemart.schemas import PUBLISHED_SCHEMAS
 from safemart.sources import read_published, read_sources, write_table
 
 PAYER = ["members", "enrollment", "pharmacy_claims"]
@@ -57,8 +57,6 @@ def join_token_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollment lines of known members with the raw id swapped for its token."""
     raw = _raw(spark, source_dir, ["members", "enrollment"])
     known = clean.keep_matched(raw["enrollment"], raw["members"], "member_id")
-    from safemart.functions import tokenize
-
     return known.select("source_line", "enrollment_id", tokenize("member_id", session.salt(spark)).alias("member_token"))
 
 
@@ -168,29 +166,21 @@ def chronic_condition_prevalence_by_plan(spark: SparkSession, source_dir: str) -
 # ---- privacy -----------------------------------------------------------------------------------
 
 def tokenize_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    from safemart.functions import tokenize
-
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", tokenize("member_id", session.salt(spark), 12).alias("member_token"))
 
 
 def mask_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    from safemart.functions import mask_name
-
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", mask_name("member_name").alias("masked_name"))
 
 
 def mask_emails(spark: SparkSession, source_dir: str) -> DataFrame:
-    from safemart.functions import mask_email
-
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", mask_email("email").alias("masked_email"))
 
 
 def mask_phones(spark: SparkSession, source_dir: str) -> DataFrame:
-    from safemart.functions import mask_phone
-
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", mask_phone("phone").alias("masked_phone"))
 
@@ -295,7 +285,7 @@ def route_questions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit rows for the question log, appended to a copy of the audit history."""
-    from safemart.sources import append_audit, read_audit_log
+    from safemart.sources import append_audit
 
     events = insights.question_audit_events(_questions(spark, source_dir))
     log = session.new_run_dir(spark, "audit_log")

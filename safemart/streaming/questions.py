@@ -11,7 +11,6 @@ is replayed, so nothing is answered or audited twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from safemart.operators import insights

@@ -75,5 +75,7 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 
 def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
-    key = lambda r: tuple((x is None, repr(x)) for x in r)
+    def key(r):
+        return tuple((x is None, repr(x)) for x in r)
+
     return sorted(a, key=key) == sorted(b, key=key)
