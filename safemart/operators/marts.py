@@ -288,3 +288,34 @@ def marts(safe: dict[str, DataFrame], quality_summary: DataFrame | None, as_of:
         "high_risk_members_by_plan": high_risk_members_by_plan(e, m),
         "executive_metrics": executive_metrics(m, e, c, quality_summary, as_of),
     }
+
+
+def restatement_by_month(claims_versions: DataFrame) -> DataFrame:
+    """Per claim month: spend over every received line against spend over each claim's current version.
+
+    ``claims_versions`` holds safe claim lines with ``received_at`` and ``source_line``.
+    A claim's current version is its line with the greatest ``(received_at, source_line)``;
+    its month is that version's month. The current-version pick is a grouped ``max``
+    (combined map-side), then one more small aggregate per month.
+    """
+    latest = claims_versions.groupBy("claim_id").agg(
+        F.max(F.struct("received_at", "source_line", "claim_month", "paid_amount")).alias("v"),
+        F.count("*").alias("lines"),
+    ).select(F.col("v.claim_month").alias("claim_month"), F.col("v.paid_amount").alias("paid_amount"), "lines")
+    current = latest.groupBy("claim_month").agg(
+        F.count("*").alias("current_claims"),
+        _money_sum("paid_amount").alias("current_spend"),
+        F.count_if(F.col("lines") > 1).alias("restated_claims"),
+    )
+    lines = claims_versions.groupBy("claim_month").agg(
+        F.count("*").alias("line_count"), _money_sum("paid_amount").alias("line_spend"))
+    return lines.join(current, "claim_month", "full").select(
+        "claim_month",
+        F.coalesce("line_count", F.lit(0)).alias("line_count"),
+        F.coalesce("line_spend", F.lit(0).cast(MONEY_SUM)).alias("line_spend"),
+        F.coalesce("current_claims", F.lit(0)).alias("current_claims"),
+        F.coalesce("current_spend", F.lit(0).cast(MONEY_SUM)).alias("current_spend"),
+        F.coalesce("restated_claims", F.lit(0)).alias("restated_claims"),
+        (F.coalesce("line_spend", F.lit(0)) - F.coalesce("current_spend", F.lit(0))).cast(MONEY_SUM)
+        .alias("spend_over_current"),
+    )

@@ -417,3 +417,10 @@ def members_safe_merge(spark: SparkSession, source_dir: str, batches: int = 10)
         part = members.where(F.col("source_line").between(b["lo"], b["hi"]))
         members_merge.merge_batch(spark, part, table, b["batch"], session.salt(spark))
     return members_merge.read_merged(spark, table)
+
+
+def claims_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend over all received lines against spend over current claim versions, per claim month."""
+    raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
+    lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], session.salt(spark))
+    return marts.restatement_by_month(lines)

@@ -529,3 +529,17 @@ tok AS (SELECT label, {_token('id')} AS member_token FROM comp)
 SELECT member_token, min(member_token) OVER (PARTITION BY label) AS cluster_token,
        count(*) OVER (PARTITION BY label) AS cluster_size
 FROM tok"""
+
+CLAIMS_RESTATEMENT_BY_MONTH_SQL = _with(SAFE_CTES + """,
+cur AS (SELECT claim_id, claim_month, paid_amount, lines FROM (
+          SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC, source_line DESC) AS rn,
+                 count(*) OVER (PARTITION BY claim_id) AS lines FROM cs) WHERE rn = 1),
+cm AS (SELECT claim_month, count(*) AS current_claims, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS current_spend,
+              count(*) FILTER (WHERE lines > 1) AS restated_claims FROM cur GROUP BY claim_month),
+lm AS (SELECT claim_month, count(*) AS line_count, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS line_spend
+       FROM cs GROUP BY claim_month)""", """
+SELECT coalesce(lm.claim_month, cm.claim_month) AS claim_month, coalesce(line_count, 0) AS line_count,
+       coalesce(line_spend, 0) AS line_spend, coalesce(current_claims, 0) AS current_claims,
+       coalesce(current_spend, 0) AS current_spend, coalesce(restated_claims, 0) AS restated_claims,
+       CAST(coalesce(line_spend, 0) - coalesce(current_spend, 0) AS DECIMAL(38,2)) AS spend_over_current
+FROM lm FULL JOIN cm ON lm.claim_month = cm.claim_month""")

@@ -33,6 +33,8 @@ CSV_OPTIONS = {
     "nullValue": CSV_NULL,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
 AUDIT_COLUMNS = [f.name for f in RAW_SCHEMAS["audit_log"].fields]

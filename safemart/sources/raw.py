@@ -47,7 +47,8 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
         reader = spark.read.format(fmt)
         if fmt == "csv":
-            reader = reader.options(header=True, escape='"', inferSchema=False)
+            reader = reader.options(header=True, escape='"', inferSchema=False, ignoreLeadingWhiteSpace=False,
+                                    ignoreTrailingWhiteSpace=False)
         return reader.load(path)
     except AnalysisException as exc:
         if path_missing(exc):

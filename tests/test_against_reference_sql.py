@@ -63,6 +63,7 @@ CASES = {
     "sink_table": R.SINK_TABLE_SQL,
     "sink_table_csv": R.SINK_TABLE_SQL,
     "enrollment_span_overlaps": R.ENROLLMENT_SPAN_OVERLAPS_SQL,
+    "claims_restatement_by_month": R.CLAIMS_RESTATEMENT_BY_MONTH_SQL,
 }
 
 

@@ -134,3 +134,17 @@ def test_classifier_holds_out_and_ranks_well(spark):
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     held = scored.where(F.col("in_test")).select(F.substring("member_token", -1, 1).alias("d")).distinct().collect()
     assert {r["d"] for r in held} <= {"0", "1"}
+
+
+def test_raw_csv_extracts_read_as_text_with_blanks_kept(spark):
+    folder = fresh_dir()
+    src = data_dir("sf0.001")
+    raw = read_sources(spark, src, ["members", "enrollment", "pharmacy_claims"])
+    for name, df in raw.items():
+        df.coalesce(1).write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                                     ignoreTrailingWhiteSpace=False,
+                                     timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{folder}/{name}.csv")
+    back = read_sources(spark, folder, ["members", "enrollment", "pharmacy_claims"], fmt="csv")
+    for name in raw:
+        assert back[name].schema == raw[name].schema
+        assert sorted(back[name].collect()) == sorted(raw[name].collect())
