@@ -147,8 +147,10 @@ def identifier_values(members: DataFrame, kinds: list[str]) -> DataFrame:
 def reidentification_scan(published: dict[str, DataFrame], identifiers: DataFrame) -> DataFrame:
     """Cells of published tables that equal a raw identifier value exactly.
 
-    Every string cell is unpivoted to ``(table, column, value)`` and equi-joined to the
-    identifier values, so the scan is one shuffle join, whatever the number of columns.
+    Every string cell is unpivoted to ``(table, column, value)`` and counted per distinct
+    value first (combined map-side, so a value repeated in millions of cells, such as a
+    status or month label, becomes one row per task), then equi-joined to the identifier
+    values: one shuffle join whatever the number of columns.
     """
     cells = None
     for name, df in published.items():
@@ -160,8 +162,9 @@ def reidentification_scan(published: dict[str, DataFrame], identifiers: DataFram
         ])).alias("x")).select(F.lit(name).alias("table_name"), "x.column_name", "x.value").where(
             F.col("value").isNotNull())
         cells = stacked if cells is None else cells.unionByName(stacked)
-    hits = cells.join(identifiers, "value", "inner")
-    return hits.groupBy("table_name", "column_name", "kind").agg(F.count("*").alias("hit_count"))
+    counted = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
+    hits = counted.join(identifiers, "value", "inner")
+    return hits.groupBy("table_name", "column_name", "kind").agg(F.sum("n").cast("bigint").alias("hit_count"))
 
 
 class ReidentificationRisk(RuntimeError):

@@ -1,25 +1,33 @@
 """Overlapping enrollment spans of one member.
 
-Pairs are enumerated without comparing every pair of a member's spans: spans are
-ranked by start date within the member, and for each span the spans starting
-between its start and its end form a contiguous run of ranks. Exploding that
-run and equi-joining on ``(member_token, rank)`` yields exactly the candidate
-pairs, and the join key is unique on one side, so a member with very many
-spans adds work in proportion to its real overlaps, not to the square of its
-span count.
+Pairs are enumerated without comparing every pair of a member's spans, and
+without gathering any member's spans into one task:
+
+1. Spans get global positions ``g`` in ``(token, start, ...)`` order by a
+   distributed sort (``with_position``), so one token's spans are consecutive.
+2. For each span, the number of span starts up to its end date (in the same
+   global order) is read off a second distributed numbering of start and end
+   events: a span's end event at event position ``p`` that is the ``q``-th end
+   event has exactly ``p - q`` starts before it. That is the last position
+   ``hi`` whose span starts on or before this span's end.
+3. Exploding ``(g, hi]`` and equi-joining on the unique key ``g`` yields exactly
+   the candidate pairs; the work is proportional to real overlaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from safemart.operators.clean import with_position
+
 
 def overlapping_spans(enrollment_safe: DataFrame) -> DataFrame:
     """Pairs of distinct enrollment ids of one token whose day ranges intersect.
 
     A span runs from ``effective_date`` to ``termination_date`` inclusive, open-ended
     when the end is null. Exact copies are one span; null tokens are ignored.
+    Needs a checkpoint folder (the numbering is checkpointed).
     """
     spans = (
         enrollment_safe.where(F.col("member_token").isNotNull())
@@ -27,31 +35,28 @@ def overlapping_spans(enrollment_safe: DataFrame) -> DataFrame:
                 F.col("effective_date").alias("s"), F.col("termination_date").alias("e"))
         .distinct()
     )
-    by_token = Window.partitionBy("member_token")
-    ranked = spans.withColumn(
-        "rk", F.row_number().over(by_token.orderBy("s", "enrollment_id", "plan_id", F.asc_nulls_last("e")))
-    ).withColumn("n", F.count("*").over(by_token))
+    sp = with_position(spans, [F.col("member_token"), F.col("s"), F.col("enrollment_id"), F.col("plan_id"),
+                               F.asc_nulls_last("e")], "g")
+    last = sp.groupBy("member_token").agg(F.max("g").alias("g_last"))
 
-    # hi = number of spans of the token starting on or before this span's end.
-    starts = ranked.select("member_token", F.col("s").alias("d"), F.lit(0).alias("kind"),
-                           F.lit(None).cast("int").alias("rk"))
-    ends = ranked.where(F.col("e").isNotNull()).select("member_token", F.col("e").alias("d"),
-                                                       F.lit(1).alias("kind"), "rk")
-    running = F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(
-        by_token.orderBy("d", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hi = starts.unionByName(ends).withColumn("hi", running).where(F.col("kind") == 1).select(
-        "member_token", "rk", "hi")
+    starts = sp.select("member_token", F.col("s").alias("d"), F.lit(0).alias("kind"), "g")
+    ends = sp.where(F.col("e").isNotNull()).select("member_token", F.col("e").alias("d"), F.lit(1).alias("kind"), "g")
+    events = with_position(starts.unionByName(ends), [F.col("member_token"), F.col("d"), F.col("kind"), F.col("g")], "p")
+    end_rank = with_position(ends, [F.col("member_token"), F.col("d"), F.col("g")], "q")
+    hi = events.where(F.col("kind") == 1).select("g", "p").join(end_rank.select("g", "q"), "g").select(
+        "g", (F.col("p") - F.col("q")).alias("hi"))
 
-    a = ranked.join(hi, ["member_token", "rk"], "left").withColumn("hi", F.coalesce("hi", "n"))
-    cand = a.where(F.col("hi") > F.col("rk")).select(
+    a = sp.join(hi, "g", "left").join(last, "member_token").withColumn("hi", F.coalesce("hi", "g_last"))
+    cand = a.where(F.col("hi") > F.col("g")).select(
         "member_token",
         F.col("enrollment_id").alias("id_x"), F.col("plan_id").alias("plan_x"),
-        F.explode(F.sequence(F.col("rk") + 1, F.col("hi").cast("int"))).alias("rk"),
+        F.explode(F.sequence(F.col("g") + 1, F.col("hi"))).alias("g"),
     )
-    b = ranked.select("member_token", "rk", F.col("enrollment_id").alias("id_y"),
-                      F.col("plan_id").alias("plan_y"), F.col("s").alias("s_y"), F.col("e").alias("e_y"))
-    pairs = cand.join(b, ["member_token", "rk"]).where(
-        (F.col("id_x") != F.col("id_y")) & (F.col("e_y").isNull() | (F.col("e_y") >= F.col("s_y")))
+    b = sp.select("g", F.col("member_token").alias("tok_y"), F.col("enrollment_id").alias("id_y"),
+                  F.col("plan_id").alias("plan_y"), F.col("s").alias("s_y"), F.col("e").alias("e_y"))
+    pairs = cand.join(b, "g").where(
+        (F.col("member_token") == F.col("tok_y")) & (F.col("id_x") != F.col("id_y"))
+        & (F.col("e_y").isNull() | (F.col("e_y") >= F.col("s_y")))
     )
     x_first = F.col("id_x") < F.col("id_y")
     out = pairs.select(

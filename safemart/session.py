@@ -49,3 +49,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def salt(spark: SparkSession) -> str:
     """Token salt configured on the session, or the example salt for the bundled extracts."""
     return spark.conf.get(SALT_CONF, EXAMPLE_SALT)
+
+
+def cluster_settings(executors: int, cores_per_executor: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Session settings suggested for large runs of these jobs.
+
+    Adaptive execution picks join strategies from run-time sizes (broadcasting only what
+    turns out small), splits skewed join partitions and coalesces small shuffle
+    partitions; the initial shuffle width is a few waves of the cluster's cores.
+    """
+    cores = executors * cores_per_executor
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.shuffle.partitions": str(cores * 3),
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -146,3 +146,29 @@ def test_audit_recent_positions_are_dense(spark):
     assert [r["position"] for r in out] == list(range(1, 41))
     times = [r["event_time"] for r in out]
     assert times == sorted(times, reverse=True)
+
+
+def test_reidentification_scan_finds_a_planted_identifier(spark):
+    m = members_frame(spark, [("M1", "Ann Lee", "ann@x.org", "555-0101", "912-11-1111", "18-34", "C", "OR", "0.5",
+                               "None", 1)])
+    ids = privacy.identifier_values(m, ["member_id", "email", "phone", "ssn"])
+    leaked = spark.createDataFrame([("ann@x.org", "Paid"), ("ok", "Paid"), ("M1", "Paid")],
+                                   "note string, claim_status string")
+    hits = {(r[0], r[1], r[2]): r[3] for r in privacy.reidentification_scan({"t": leaked}, ids).collect()}
+    assert hits == {("t", "note", "email"): 1, ("t", "note", "member_id"): 1}
+    with pytest.raises(privacy.ReidentificationRisk):
+        privacy.assert_no_identifiers(privacy.reidentification_scan({"t": leaked}, ids))
+
+
+def test_member_months_count_each_member_once_per_month(spark):
+    import datetime as dt
+
+    rows = [("E1", "tok_a", "P", "Plan", "PPO", "Active", dt.date(2025, 1, 15), dt.date(2025, 3, 1)),
+            ("E2", "tok_a", "P", "Plan", "PPO", "Active", dt.date(2025, 2, 1), None),
+            ("E3", None, "P", "Plan", "PPO", "Active", dt.date(2025, 1, 1), None),
+            ("E4", "tok_b", "P", "Plan", "PPO", "Active", dt.date(2026, 6, 30), dt.date(2026, 6, 29))]
+    df = spark.createDataFrame(rows, "enrollment_id string, member_token string, plan_id string, plan_name string, "
+                                     "plan_type string, status string, effective_date date, termination_date date")
+    got = {r["month"]: r["member_months"] for r in marts.member_months_by_plan(df).collect()}
+    assert got["2025-01"] == 1 and got["2025-02"] == 1 and got["2025-03"] == 1 and got["2026-06"] == 2
+    assert len(got) == 18
