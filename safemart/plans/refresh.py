@@ -122,7 +122,7 @@ def run(
 
     published = {n: read_published(spark, out_dir, n) for n in PUBLISHED_SCHEMAS
                  if n not in ("audit_log", "quality_issue_rows")}
-    ids = privacy.identifier_values(payer["members"], ["member_id", "email", "phone", "ssn"])
+    ids = privacy.identifier_values(payer["members"], ["member_id", "member_name", "email", "phone", "ssn"])
     privacy.assert_no_identifiers(privacy.reidentification_scan(published, ids))
 
     append_audit(insights.run_events(spark, as_of), audit_log, f"refresh-{run_id}")

@@ -172,3 +172,24 @@ def test_member_months_count_each_member_once_per_month(spark):
     got = {r["month"]: r["member_months"] for r in marts.member_months_by_plan(df).collect()}
     assert got["2025-01"] == 1 and got["2025-02"] == 1 and got["2025-03"] == 1 and got["2026-06"] == 2
     assert len(got) == 18
+
+
+def test_members_merge_inserts_only_and_reruns_are_idempotent(spark):
+    import tempfile
+
+    from safemart.streaming import members_merge
+
+    m = members_frame(spark, [
+        ("M1", "A", "a@x", "1", "912-11-1111", "18-34", "C1", "OR", "0.5", "None", 1),
+        ("M2", "B", "b@x", "2", "912-11-1112", "35-44", "C2", "OR", "0.8", "Asthma", 2),
+        ("M1", "A", "a@x", "1", "912-11-1111", "65+", "C9", "OR", "0.9", "None", 3),
+        ("", "C", "c@x", "3", "912-11-1113", "0-17", "C3", "OR", "0.1", "None", 4),
+    ])
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/members_safe"
+    members_merge.merge_batch(spark, m.where("source_line <= 2"), table, 0, "s")
+    members_merge.merge_batch(spark, m.where("source_line > 2"), table, 1, "s")
+    members_merge.merge_batch(spark, m.where("source_line > 2"), table, 1, "s")
+    got = sorted(members_merge.read_merged(spark, table).collect(), key=str)
+    want = sorted(safe_tables.publishable(safe_tables.members_safe(m, "s"), "members_safe").collect(), key=str)
+    assert got == want
+    assert {r["age_group"] for r in got} == {"18-34", "35-44", "0-17"}
