@@ -8,6 +8,7 @@ from safemart.functions.text import (
     is_valid_ssn,
     parse_date,
     parse_decimal,
+    row_digest,
 )
 from safemart.functions.privacy import mask_email, mask_name, mask_phone, tokenize
 
@@ -19,6 +20,7 @@ __all__ = [
     "is_valid_ssn",
     "parse_date",
     "parse_decimal",
+    "row_digest",
     "mask_email",
     "mask_name",
     "mask_phone",

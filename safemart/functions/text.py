@@ -67,3 +67,15 @@ def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Colum
 def is_valid_ssn(c: Column | str) -> Column:
     """Shape-only SSN test on the whole, untrimmed text; null and blank are invalid."""
     return F.coalesce(_col(c).rlike(SSN_SHAPE), F.lit(False))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A 128-bit digest of the columns: two 64-bit xxHash values, the second seeded apart.
+
+    Spark hashes the columns one after another (not their concatenation), so column
+    boundaries count. Equal digests mean equal rows up to a hash collision (about
+    1e-15 for a trillion distinct rows). Duplicate checks shuffle this 16-byte digest
+    instead of whole rows. Null reads as ``""``.
+    """
+    cols = [as_text(c) for c in columns]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("\u0001"), *cols).alias("h2"))

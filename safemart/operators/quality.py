@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safemart import presets
-from safemart.functions import is_blank, is_valid_date, is_valid_number, is_valid_ssn
+from safemart.functions import is_blank, is_valid_date, is_valid_number, is_valid_ssn, row_digest
 from safemart.schemas import REQUIRED_COLUMNS, SOURCE_TEXT_COLUMNS
 
 
@@ -74,7 +74,7 @@ def profile(df: DataFrame, rules: QualityRules, members: DataFrame | None = None
     unmatched = F.count_if(~F.col("_matched")) if rules.check_member_key else zero
     ssns = F.count_if(~is_valid_ssn(rules.ssn_column)) if rules.ssn_column else zero
     amounts = F.count_if(~is_valid_number(rules.amount_column)) if rules.amount_column else zero
-    row = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in src])
+    row = row_digest(src)
     return df.agg(
         F.count("*").alias("row_count"),
         missing.cast("bigint").alias("missing_values"),
@@ -131,7 +131,7 @@ def missing_values_by_column(raw: dict[str, DataFrame], rules: dict[str, Quality
 def duplicate_rows_by_table(raw: dict[str, DataFrame], rules: dict[str, QualityRules] = PAYER_RULES) -> DataFrame:
     out = None
     for name, r in rules.items():
-        row = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in r.source_columns])
+        row = row_digest(r.source_columns)
         t = raw[name].agg(F.count("*").alias("row_count"), F.count_distinct(row).alias("distinct_rows")).select(
             F.lit(name).alias("table_name"), "row_count", "distinct_rows",
             (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
@@ -190,16 +190,16 @@ def quality_issue_rows(raw: dict[str, DataFrame], rules: dict[str, QualityRules]
 
     ``duplicate_row`` marks a line equal in all source columns to an earlier line:
     the earliest ``source_line`` of each content group is computed as a grouped
-    ``min`` (combined map-side) and joined back on the source columns.
+    ``min`` (combined map-side) keyed by the row digest and joined back on it.
     """
     out = None
     for name, r in rules.items():
         df = raw[name]
         if r.check_member_key:
             df = with_member_match(df, raw["members"])
-        src = r.source_columns
-        firsts = df.groupBy(*src).agg(F.min("source_line").alias("_first_line"))
-        df = df.join(firsts, src, "inner")
+        df = df.withColumn("_row", row_digest(r.source_columns))
+        firsts = df.groupBy("_row").agg(F.min("source_line").alias("_first_line"))
+        df = df.join(firsts, "_row", "inner")
         checks = {
             "duplicate_row": F.col("source_line") > F.col("_first_line"),
             "invalid_amount": ~is_valid_number(r.amount_column) if r.amount_column else F.lit(False),
@@ -229,7 +229,7 @@ def _any(conds: list[Column]) -> Column:
 
 def duplicate_claims_report(claims: DataFrame) -> DataFrame:
     """Claim ids on two or more lines, with versions, first/last receipt and whether status changed."""
-    row = F.struct(*[F.col(c) for c in SOURCE_TEXT_COLUMNS["pharmacy_claims"]])
+    row = row_digest(SOURCE_TEXT_COLUMNS["pharmacy_claims"])
     return (
         claims.groupBy("claim_id")
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from safemart.functions import is_blank, is_valid_date, is_valid_number
+from safemart.functions import is_blank, is_valid_date, is_valid_number, row_digest
 from safemart.operators import safe_tables
 from safemart.operators.quality import with_issue_status
 from safemart.schemas import CLAIM_COLUMNS, RAW_SCHEMAS
@@ -120,14 +120,6 @@ def stream_daily_spend_by_drug_class(stream: DataFrame, members: DataFrame, salt
                 until_done)
 
 
-def _content_key() -> F.Column:
-    # length-prefixed so that no two different rows share a key text
-    parts = []
-    for c in CLAIM_COLUMNS:
-        parts += [F.length(c).cast("string"), F.lit(":"), F.col(c)]
-    return F.sha2(F.concat(*parts), 256)
-
-
 def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, checkpoint: str,
                           until_done: bool = True) -> StreamingQuery:
     """Running quality counters of the claim stream, kept per distinct line content.
@@ -139,7 +131,7 @@ def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, check
     """
     ids = members.select(F.col("member_id").alias("_mk")).distinct().withColumn("_hit", F.lit(True))
     flagged = stream.join(ids, stream["member_id"] == ids["_mk"], "left").select(
-        _content_key().alias("content_key"),
+        row_digest(CLAIM_COLUMNS).alias("content_key"),
         sum((F.col(c) == "").cast("int") for c in CLAIM_COLUMNS).alias("missing"),
         (~is_blank("claim_date") & ~is_valid_date("claim_date")).cast("int").alias("bad_date"),
         F.col("_hit").isNull().cast("int").alias("unmatched"),
