@@ -9,6 +9,7 @@ from safemart.functions.text import (
     parse_date,
     parse_decimal,
     row_digest,
+    to_whole_second,
 )
 from safemart.functions.privacy import mask_email, mask_name, mask_phone, tokenize
 
@@ -21,6 +22,7 @@ __all__ = [
     "parse_date",
     "parse_decimal",
     "row_digest",
+    "to_whole_second",
     "mask_email",
     "mask_name",
     "mask_phone",

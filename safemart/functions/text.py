@@ -79,3 +79,10 @@ def row_digest(columns: list[str]) -> Column:
     """
     cols = [as_text(c) for c in columns]
     return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("\u0001"), *cols).alias("h2"))
+
+
+def to_whole_second(c: Column | str) -> Column:
+    """A TIMESTAMP_NTZ cut to whole seconds, by interval arithmetic (no time-zone conversion)."""
+    c = _col(c)
+    secs = F.date_part(F.lit("SECOND"), c)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs - F.floor(secs))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safemart import presets
+from safemart.functions import to_whole_second
 from safemart.operators.clean import with_position
 
 
@@ -171,7 +172,7 @@ def answer_questions(questions: DataFrame, answers: DataFrame) -> DataFrame:
 def audit_events(responses: DataFrame) -> DataFrame:
     """Audit rows for answered questions: one per response, allowed or blocked."""
     return responses.select(
-        F.date_trunc("second", F.col("asked_at")).cast("timestamp_ntz").alias("event_time"),
+        to_whole_second(F.col("asked_at").cast("timestamp_ntz")).alias("event_time"),
         "user_role",
         F.coalesce(F.col("question"), F.lit("")).alias("question_or_action"),
         F.when(F.col("allowed"), F.lit("Allowed")).otherwise(F.lit("Blocked")).alias("allowed_or_blocked"),
@@ -187,7 +188,7 @@ def question_audit_events(questions: DataFrame) -> DataFrame:
     blocked = intent == presets.BLOCKED_INTENT
     lineage = F.create_map(*[x for k, v in presets.TABLES_USED.items() for x in (F.lit(k), F.lit(v))])
     return questions.select(
-        F.date_trunc("second", F.col("asked_at")).cast("timestamp_ntz").alias("event_time"),
+        to_whole_second(F.col("asked_at").cast("timestamp_ntz")).alias("event_time"),
         "user_role",
         F.coalesce(F.col("question"), F.lit("")).alias("question_or_action"),
         F.when(blocked, F.lit("Blocked")).otherwise(F.lit("Allowed")).alias("allowed_or_blocked"),
@@ -201,7 +202,7 @@ def run_events(spark: SparkSession, as_of: Column) -> DataFrame:
     """The two audit events of one refresh run (roles System and Compliance Officer)."""
     rows = spark.createDataFrame(presets.RUN_EVENTS, "user_role string, question_or_action string")
     return rows.select(
-        F.date_trunc("second", as_of).cast("timestamp_ntz").alias("event_time"),
+        to_whole_second(as_of.cast("timestamp_ntz")).alias("event_time"),
         "user_role",
         "question_or_action",
         F.lit("Allowed").alias("allowed_or_blocked"),

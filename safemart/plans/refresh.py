@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safemart import presets
+from safemart.functions import to_whole_second
 from safemart.operators import insights, marts, privacy, quality, safe_tables
 from safemart.schemas import PUBLISHED_SCHEMAS
 from safemart.sources import append_audit, read_published, read_sources, write_table
@@ -58,7 +59,7 @@ def manifest(counts: DataFrame, policy: DataFrame, as_of: Column,
     lst = [F.first(c, ignorenulls=True).alias(c) for c in lists.columns]
     row = both.agg(*cnt, *lst)
     return row.select(
-        F.date_trunc("second", as_of).cast("timestamp_ntz").alias("generated_at"),
+        to_whole_second(as_of.cast("timestamp_ntz")).alias("generated_at"),
         F.col("members").alias("raw_members"),
         F.col("enrollment").alias("raw_enrollment"),
         F.col("pharmacy_claims").alias("raw_pharmacy_claims"),

@@ -111,7 +111,7 @@ def stream_daily_spend_by_drug_class(stream: DataFrame, members: DataFrame, salt
                                      checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Spend and claim count per one-day claim-date window and drug class."""
     safe = safe_tables.claims_with_parsed_fields(stream, members, salt)
-    day = F.window(F.col("claim_date").cast("timestamp"), "1 day")
+    day = F.window(F.col("claim_date").cast("timestamp_ntz"), "1 day")
     agg = safe.groupBy(day.alias("w"), "drug_class_category").agg(
         F.sum("paid_amount").cast("decimal(38,2)").alias("total_paid"), F.count("*").alias("claim_count"))
     shaped = agg.select(F.to_date(F.col("w.start")).alias("claim_date"), "drug_class_category", "total_paid",

@@ -33,7 +33,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TZ", "UTC"))
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", work + "/checkpoints")
         .getOrCreate()

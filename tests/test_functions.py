@@ -73,3 +73,16 @@ def test_ssn_shape(spark):
     vals = ["912-34-5678", "000-00-0000", "912345678", "INVALID", "123", "", None, "912-34-5678\n",
             "９12-34-5678"]
     assert one_col(spark, vals, is_valid_ssn) == [True, True, False, False, False, False, False, False, False]
+
+
+def test_whole_seconds_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from safemart.functions import to_whole_second
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 15, 999999),)], "t timestamp_ntz")
+        assert df.select(to_whole_second("t")).collect()[0][0] == dt.datetime(2026, 3, 8, 2, 30, 15)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
