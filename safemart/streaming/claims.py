@@ -10,6 +10,7 @@ so it stays small however long the stream runs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,13 +33,24 @@ def read_claim_stream(spark: SparkSession, landing: str, files_per_batch: int =
                        for c in raw.columns])
 
 
-def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
+def roster_ids(members: DataFrame) -> DataFrame:
+    """The roster's distinct member ids, persisted for the life of a stream.
+
+    Every micro-batch semi-joins against them; persisting avoids re-reading the roster
+    per batch, and a lost executor's blocks are recomputed from the roster itself.
+    """
+    return members.select("member_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _run(writer, checkpoint: str, until_done: bool, persisted: DataFrame | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if until_done:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
     if until_done:
         q.awaitTermination()
+        if persisted is not None:
+            persisted.unpersist()
     return q
 
 
@@ -51,9 +63,10 @@ def land_safe_claims(stream: DataFrame, members: DataFrame, salt: str, table: st
     Spark's file sink commits each batch once in its log, so a restart resumes after the
     last committed batch and a replayed batch is not written twice.
     """
-    safe = safe_tables.pharmacy_claims_safe(stream, members, salt).drop("source_line")
+    ids = roster_ids(members)
+    safe = safe_tables.pharmacy_claims_safe(stream, ids, salt).drop("source_line")
     return _run(safe.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint,
-                until_done)
+                until_done, ids)
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
@@ -65,9 +78,10 @@ def read_landed(spark: SparkSession, table: str) -> DataFrame:
 def land_claim_versions(stream: DataFrame, members: DataFrame, salt: str, log: str, checkpoint: str,
                         until_done: bool = True) -> StreamingQuery:
     """Append each batch's surviving lines, with receipt time and extract position, to a version log."""
-    lines = safe_tables.claims_with_parsed_fields(stream, members, salt).drop("claim_date")
+    ids = roster_ids(members)
+    lines = safe_tables.claims_with_parsed_fields(stream, ids, salt).drop("claim_date")
     return _run(lines.writeStream.format("parquet").option("path", log).outputMode("append"), checkpoint,
-                until_done)
+                until_done, ids)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -100,24 +114,26 @@ def _overwrite_each_batch(path: str):
 def stream_trend_by_month(stream: DataFrame, members: DataFrame, salt: str, out: str, checkpoint: str,
                           until_done: bool = True) -> StreamingQuery:
     """Spend and claim count per claim month, rewritten in full after each batch (one row per month)."""
-    safe = safe_tables.pharmacy_claims_safe(stream, members, salt)
+    ids = roster_ids(members)
+    safe = safe_tables.pharmacy_claims_safe(stream, ids, salt)
     agg = safe.groupBy("claim_month").agg(F.sum("paid_amount").cast("decimal(38,2)").alias("total_pbm_spend"),
                                           F.count("*").alias("claim_count"))
     return _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint,
-                until_done)
+                until_done, ids)
 
 
 def stream_daily_spend_by_drug_class(stream: DataFrame, members: DataFrame, salt: str, out: str,
                                      checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Spend and claim count per one-day claim-date window and drug class."""
-    safe = safe_tables.claims_with_parsed_fields(stream, members, salt)
+    ids = roster_ids(members)
+    safe = safe_tables.claims_with_parsed_fields(stream, ids, salt)
     day = F.window(F.col("claim_date").cast("timestamp_ntz"), "1 day")
     agg = safe.groupBy(day.alias("w"), "drug_class_category").agg(
         F.sum("paid_amount").cast("decimal(38,2)").alias("total_paid"), F.count("*").alias("claim_count"))
     shaped = agg.select(F.to_date(F.col("w.start")).alias("claim_date"), "drug_class_category", "total_paid",
                         "claim_count")
     return _run(shaped.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint,
-                until_done)
+                until_done, ids)
 
 
 def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, checkpoint: str,

@@ -148,3 +148,22 @@ def test_raw_csv_extracts_read_as_text_with_blanks_kept(spark):
     for name in raw:
         assert back[name].schema == raw[name].schema
         assert sorted(back[name].collect()) == sorted(raw[name].collect())
+
+
+def test_shown_sql_returns_the_row_each_answer_states(spark):
+    from safemart.operators import insights, marts, quality, safe_tables
+
+    src = data_dir("sf0.01")
+    raw = read_sources(spark, src, ["members", "enrollment", "pharmacy_claims"])
+    built = marts.marts(safe_tables.safe_tables(raw, "test-salt"), quality.ingestion_quality_summary(raw))
+    for name, df in built.items():
+        df.createOrReplaceTempView(name)
+    answers = {r["intent"]: r for r in insights.answer_table(spark, built).collect()}
+    for intent, r in answers.items():
+        if intent == "blocked":
+            assert r["sql_used"] == "No SQL executed." and r["tables_used"] == "None"
+            continue
+        row = spark.sql(r["sql_used"]).collect()
+        assert len(row) == 1
+        label = str(row[0][0])
+        assert label in r["answer"]
