@@ -193,3 +193,16 @@ def test_members_merge_inserts_only_and_reruns_are_idempotent(spark):
     want = sorted(safe_tables.publishable(safe_tables.members_safe(m, "s"), "members_safe").collect(), key=str)
     assert got == want
     assert {r["age_group"] for r in got} == {"18-34", "35-44", "0-17"}
+
+
+def test_coercion_rules_drop_null_or_default(spark):
+    from decimal import Decimal
+
+    df = spark.createDataFrame([("2025-01-31", "1.5", "x"), ("2025-02-30", "n/a", "y"), ("", " 2 ", "z")],
+                               "d string, a string, b string")
+    rules = [clean.Coercion("d", "date", "null", alias="d_parsed"),
+             clean.Coercion("a", "decimal", "default", default=0, precision=18, scale=9)]
+    got = {r["b"]: (r["d_parsed"], r["a"]) for r in clean.coerce(df, rules).collect()}
+    assert got["x"][1] == Decimal("1.5") and got["y"] == (None, Decimal("0")) and got["z"][1] == Decimal("2")
+    dropped = clean.coerce(df, [clean.Coercion("d", "date", "drop")])
+    assert [r["b"] for r in dropped.collect()] == ["x"]
