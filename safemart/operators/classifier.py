@@ -56,8 +56,12 @@ def member_features(members_safe: DataFrame, claims_safe: DataFrame,
 
 
 def high_risk_scores(members_safe: DataFrame, claims_safe: DataFrame, seed: int = 7) -> DataFrame:
-    """``member_token``, ``probability`` of high risk and ``in_test`` for every non-null token row."""
-    feats = member_features(members_safe, claims_safe)
+    """``member_token``, ``probability`` of high risk and ``in_test`` for every non-null token row.
+
+    The feature table is checkpointed (to the session's checkpoint folder) because
+    fitting passes over it several times.
+    """
+    feats = member_features(members_safe, claims_safe).checkpoint()
     stages = [
         StringIndexer(inputCols=["age_group", "state", "county"], outputCols=["age_i", "state_i", "county_i"],
                       handleInvalid="keep"),
@@ -65,7 +69,7 @@ def high_risk_scores(members_safe: DataFrame, claims_safe: DataFrame, seed: int
         VectorAssembler(inputCols=["age_i", "state_i", "county_i", "chronic", "claim_count", "total_paid",
                                    "max_paid", "mean_paid", "drug_classes", "paid_share", "class_vec"],
                         outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=64, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, maxBins=64, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(feats.where(~F.col("in_test")))
     scored = model.transform(feats)
