@@ -47,7 +47,7 @@ def classify_columns(spark: SparkSession, tables: dict[str, DataFrame], policy:
     """
     cols = [(t, f.name) for t, df in tables.items() for f in df.schema.fields]
     catalog = spark.createDataFrame(cols, "table_name string, column_name string")
-    joined = catalog.join(F.broadcast(policy), "column_name", "left")
+    joined = catalog.join(policy, "column_name", "left")
     return joined.select(
         "table_name",
         "column_name",
