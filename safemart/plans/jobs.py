@@ -57,7 +57,8 @@ def join_token_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrollment lines of known members with the raw id swapped for its token."""
     raw = _raw(spark, source_dir, ["members", "enrollment"])
     known = clean.keep_matched(raw["enrollment"], raw["members"], "member_id")
-    return known.select("source_line", "enrollment_id", tokenize("member_id", session.salt(spark)).alias("member_token"))
+    token = tokenize("member_id", session.salt(spark)).alias("member_token")
+    return known.select("source_line", "enrollment_id", token)
 
 
 def join_first_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,17 +78,20 @@ def join_member_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- safe tables -------------------------------------------------------------------------------
 
 def members_safe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the de-identified roster: first line per exact id, tokenized, risk parsed, condition as a flag."""
     s = _safe(spark, source_dir)
     return _publish_and_read(spark, safe_tables.publishable(s["members_safe"], "members_safe"), "members_safe")
 
 
 def enrollment_safe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish enrollment spans of known members with parsed dates; spans without a valid start are dropped."""
     s = _safe(spark, source_dir)
     return _publish_and_read(spark, safe_tables.publishable(s["enrollment_safe"], "enrollment_safe"),
                              "enrollment_safe")
 
 
 def pharmacy_claims_safe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish claim lines of known members with a valid date and amount, by month, pharmacy dropped."""
     s = _safe(spark, source_dir)
     return _publish_and_read(spark, safe_tables.publishable(s["pharmacy_claims_safe"], "pharmacy_claims_safe"),
                              "pharmacy_claims_safe", partition_by=["claim_month"])
@@ -100,65 +104,80 @@ def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def active_members_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish distinct active members per plan name and type, ranked."""
     return _mart(spark, source_dir, "active_members_by_plan")
 
 
 def pbm_spend_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish spend and claim count per plan, claims attributed to each member's first enrollment."""
     return _mart(spark, source_dir, "pbm_spend_by_plan")
 
 
 def rx_spend_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish mean, total and count of claims per member age group."""
     return _mart(spark, source_dir, "rx_spend_by_age_group")
 
 
 def claims_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish spend and claim count per claim month."""
     return _mart(spark, source_dir, "claims_trend_by_month")
 
 
 def high_risk_members_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish high-risk enrollment rows and mean risk per plan name."""
     return _mart(spark, source_dir, "high_risk_members_by_plan")
 
 
 def executive_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the one-row KPI table over the safe tables and the quality profile."""
     return _mart(spark, source_dir, "executive_metrics")
 
 
 def headline_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The row each mart's answers are made from."""
     return insights.headline_rows(_marts(spark, source_dir))
 
 
 def spend_by_plan_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend and claim count per plan and claim month (first-enrollment attribution)."""
     s = _safe(spark, source_dir)
     return marts.spend_by_plan_and_month(s["pharmacy_claims_safe"], s["enrollment_safe"])
 
 
 def spend_by_drug_class_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend, claims and distinct members per drug class and month: drug class only in aggregate."""
     return marts.spend_by_drug_class_and_month(_safe(spark, source_dir)["pharmacy_claims_safe"])
 
 
 def claim_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims and paid amount per month and claim status, with each status's share of the month."""
     return marts.claim_status_mix_by_month(_safe(spark, source_dir)["pharmacy_claims_safe"])
 
 
 def member_spend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-token claim count, spend, first and last month, drug classes and paid claims."""
     return marts.member_spend_profile(_safe(spark, source_dir)["pharmacy_claims_safe"])
 
 
 def top_spending_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 tokens with the highest exact spend."""
     return marts.top_spending_members(_safe(spark, source_dir)["pharmacy_claims_safe"], k=100)
 
 
 def member_months_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct covered members per plan and calendar month, the denominator of per-member cost."""
     return marts.member_months_by_plan(_safe(spark, source_dir)["enrollment_safe"])
 
 
 def pmpm_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pharmacy cost per member per month for each plan and month."""
     s = _safe(spark, source_dir)
     spend = marts.spend_by_plan_and_month(s["pharmacy_claims_safe"], s["enrollment_safe"])
     return marts.pmpm_by_plan_month(spend, marts.member_months_by_plan(s["enrollment_safe"]))
 
 
 def chronic_condition_prevalence_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of active members with a chronic condition, per plan."""
     s = _safe(spark, source_dir)
     return marts.chronic_condition_prevalence_by_plan(s["enrollment_safe"], s["members_safe"])
 
@@ -166,32 +185,38 @@ def chronic_condition_prevalence_by_plan(spark: SparkSession, source_dir: str) -
 # ---- privacy -----------------------------------------------------------------------------------
 
 def tokenize_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salted token of each roster line's member id."""
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", tokenize("member_id", session.salt(spark), 12).alias("member_token"))
 
 
 def mask_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Initials of each roster line's first and last name words."""
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", mask_name("member_name").alias("masked_name"))
 
 
 def mask_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each roster email with its local part hidden."""
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", mask_email("email").alias("masked_email"))
 
 
 def mask_phones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each roster phone reduced to its last four digits."""
     m = _raw(spark, source_dir, ["members"], fill_blanks=False)["members"]
     return m.select("source_line", mask_phone("phone").alias("masked_phone"))
 
 
 def apply_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A masked roster view built from the column policy."""
     raw = read_sources(spark, source_dir, ["members", "column_policy"], fill_blanks=False)
     policy = privacy.load_policy(raw["column_policy"])
     return privacy.apply_policy(raw["members"], policy, session.salt(spark), key_columns=["source_line"])
 
 
 def phi_pii_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the policy class of every raw column, uncovered columns as Unclassified."""
     raw = read_sources(spark, source_dir, PAYER + ["column_policy"])
     tables = {t: raw[t] for t in PAYER}
     return _publish_and_read(spark, privacy.classify_columns(spark, tables, raw["column_policy"]),
@@ -199,22 +224,26 @@ def phi_pii_classification(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_collision_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens shared by two or more distinct raw ids."""
     raw = _raw(spark, source_dir)
     return privacy.token_collisions([raw[t] for t in PAYER], session.salt(spark), 12)
 
 
 def k_anonymity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quasi-identifier combinations of the safe roster held by fewer than 11 members."""
     m = _safe(spark, source_dir)["members_safe"]
     return privacy.k_anonymity_report(m, ["age_group", "county", "state"], presets.MIN_CELL_SIZE)
 
 
 def small_cell_suppression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend by county and age group, cells under 11 members suppressed."""
     s = _safe(spark, source_dir)
     joined = marts.claims_with_member_attributes(s["pharmacy_claims_safe"], s["members_safe"])
     return privacy.small_cell_suppression(joined, ["county", "age_group"], presets.MIN_CELL_SIZE)
 
 
 def reidentification_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells of the safe tables that equal a raw identifier value (none when correct)."""
     raw = _raw(spark, source_dir)
     s = safe_tables.safe_tables(raw, session.salt(spark))
     published = {n: safe_tables.publishable(df, n) for n, df in s.items()}
@@ -225,51 +254,62 @@ def reidentification_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- quality -----------------------------------------------------------------------------------
 
 def dq_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Empty cells per required column of each raw table."""
     return quality.missing_values_by_column(_raw(spark, source_dir))
 
 
 def dq_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count, distinct rows and surplus copies per raw table."""
     return quality.duplicate_rows_by_table(_raw(spark, source_dir))
 
 
 def dq_invalid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Present but invalid, and blank, cells per raw date column."""
     return quality.invalid_dates_by_column(_raw(spark, source_dir, ["enrollment", "pharmacy_claims"]),
                                            {k: v for k, v in quality.PAYER_RULES.items() if k != "members"})
 
 
 def dq_unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows and distinct ids with no roster match, per child table."""
     return quality.unmatched_keys_by_table(_raw(spark, source_dir))
 
 
 def dq_invalid_ssns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster lines whose SSN is not shaped 3-2-4 digits."""
     return quality.invalid_ssns(_raw(spark, source_dir, ["members"], fill_blanks=False)["members"])
 
 
 def dq_invalid_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank or non-numeric amounts and risk scores."""
     raw = _raw(spark, source_dir, ["members", "pharmacy_claims"], fill_blanks=False)
     return quality.invalid_numbers([("pharmacy_claims", raw["pharmacy_claims"], "paid_amount"),
                                     ("members", raw["members"], "risk_score")])
 
 
 def quality_issue_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every raw line that fails a row-level check, with the checks it fails."""
     return _publish_and_read(spark, quality.quality_issue_rows(_raw(spark, source_dir)), "quality_issue_rows")
 
 
 def ingestion_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish one row of quality counters and a status per raw table."""
     return _publish_and_read(spark, quality.ingestion_quality_summary(_raw(spark, source_dir)),
                              "ingestion_quality_summary")
 
 
 def duplicate_claims_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim ids on two or more lines, with versions, receipt span and status change."""
     return quality.duplicate_claims_report(_raw(spark, source_dir, ["pharmacy_claims"])["pharmacy_claims"])
 
 
 def claims_quality_by_received_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counters of claim lines per received day."""
     raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
     return quality.claims_quality_by_received_day(raw["pharmacy_claims"], raw["members"])
 
 
 def late_claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival delay of claim lines per claim month."""
     return quality.late_claims_by_month(_raw(spark, source_dir, ["pharmacy_claims"])["pharmacy_claims"])
 
 
@@ -280,6 +320,7 @@ def _questions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def route_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each logged question with its screening and routing intent."""
     return insights.route_questions(_questions(spark, source_dir))
 
 
@@ -296,17 +337,20 @@ def audit_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_recent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit log newest first, numbered."""
     session.ensure_checkpoint_dir(spark)
     log = read_sources(spark, source_dir, ["audit_log"], fill_blanks=False)["audit_log"]
     return insights.audit_recent(log)
 
 
 def blocked_questions_by_role_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allowed and blocked audit events per day and role."""
     log = read_sources(spark, source_dir, ["audit_log"], fill_blanks=False)["audit_log"]
     return insights.blocked_questions_by_role_day(log)
 
 
 def question_intent_mix_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct requests per day and routed intent."""
     return insights.question_intent_mix_by_day(_questions(spark, source_dir))
 
 
@@ -361,6 +405,7 @@ def sink_table_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- spans, sketches, identity and risk model -----------------------------------------------------
 
 def enrollment_span_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of one member's enrollment spans that overlap in time."""
     from safemart.operators.spans import overlapping_spans
 
     session.ensure_checkpoint_dir(spark)
@@ -368,18 +413,21 @@ def enrollment_span_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_members_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active members per plan."""
     from safemart.operators.approx import approx_active_members_by_plan
 
     return approx_active_members_by_plan(_safe(spark, source_dir)["enrollment_safe"])
 
 
 def approx_paid_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of paid amounts per drug class."""
     from safemart.operators.approx import approx_paid_quantiles
 
     return approx_paid_quantiles(_safe(spark, source_dir)["pharmacy_claims_safe"])
 
 
 def member_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster ids linked by a shared valid SSN or email, grouped into clusters of tokens."""
     from safemart.operators.identity import identity_clusters
 
     session.ensure_checkpoint_dir(spark)
@@ -388,6 +436,7 @@ def member_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def high_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of high risk per member token from safe attributes and claims, with held-out flag."""
     from safemart.operators.classifier import high_risk_scores
 
     session.ensure_checkpoint_dir(spark)
