@@ -19,26 +19,47 @@ SALT_CONF = "safemart.token.salt"
 EXAMPLE_SALT = "test-salt"
 
 
+def _context(spark: SparkSession):
+    """The classic SparkContext, or None on a session without one (such as Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def _set_checkpoint_dir(spark: SparkSession, path: str) -> None:
+    sc = _context(spark)
+    if sc is not None:
+        sc.setCheckpointDir(path)
+    else:
+        spark.conf.set("spark.checkpoint.dir", path)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder this session writes under."""
     conf = spark.conf
-    root = conf.get(WORK_DIR_CONF, None) or conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = conf.get(WORK_DIR_CONF, None) or _checkpoint_dir(spark)
     if not root:
-        master = spark.sparkContext.master
+        master = conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="safemart-")
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+        _set_checkpoint_dir(spark, root + "/checkpoints")
     conf.set(WORK_DIR_CONF, root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, pointing it inside the work folder if unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark) + "/checkpoints")
+    if not _checkpoint_dir(spark):
+        _set_checkpoint_dir(spark, work_root(spark) + "/checkpoints")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -35,11 +35,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TZ", "UTC"))
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", work + "/checkpoints")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(work + "/checkpoints")
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(work + "/checkpoints")
     yield s
 
 
