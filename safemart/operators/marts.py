@@ -319,3 +319,22 @@ def restatement_by_month(claims_versions: DataFrame) -> DataFrame:
         (F.coalesce("line_spend", F.lit(0)) - F.coalesce("current_spend", F.lit(0))).cast(MONEY_SUM)
         .alias("spend_over_current"),
     )
+
+
+def pbm_spend_by_plan_current_versions(claims_versions: DataFrame, enrollment_safe: DataFrame) -> DataFrame:
+    """Plan spend over each claim's current version instead of every received line.
+
+    The current version of a claim is its line with the greatest ``(received_at,
+    source_line)``; restated and re-sent lines then count once. Attribution to the
+    member's first enrollment is as in ``pbm_spend_by_plan``.
+    """
+    cols = ["member_token", "paid_amount"]
+    current = claims_versions.groupBy("claim_id").agg(
+        F.max(F.struct("received_at", "source_line", *cols)).alias("v")
+    ).select("claim_id", *[F.col(f"v.{c}").alias(c) for c in cols])
+    agg = (
+        claims_with_first_plan(current, enrollment_safe)
+        .groupBy("plan_name", "plan_type")
+        .agg(_money_sum("paid_amount").alias("total_pbm_spend"), F.count("*").alias("claim_count"))
+    )
+    return _ranked(agg, [F.desc("total_pbm_spend"), F.asc("plan_name"), F.asc("plan_type")])

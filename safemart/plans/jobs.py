@@ -475,3 +475,12 @@ def claims_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFra
     raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
     lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], session.salt(spark))
     return marts.restatement_by_month(lines)
+
+
+def pbm_spend_by_plan_current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan spend and claim count over current claim versions, first-enrollment attribution."""
+    raw = _raw(spark, source_dir)
+    salt = session.salt(spark)
+    lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], salt)
+    enrollment = safe_tables.enrollment_safe(raw["enrollment"], raw["members"], salt)
+    return marts.pbm_spend_by_plan_current_versions(lines, enrollment)

@@ -543,3 +543,13 @@ SELECT coalesce(lm.claim_month, cm.claim_month) AS claim_month, coalesce(line_co
        coalesce(current_spend, 0) AS current_spend, coalesce(restated_claims, 0) AS restated_claims,
        CAST(coalesce(line_spend, 0) - coalesce(current_spend, 0) AS DECIMAL(38,2)) AS spend_over_current
 FROM lm FULL JOIN cm ON lm.claim_month = cm.claim_month""")
+
+PBM_SPEND_BY_PLAN_CURRENT_VERSIONS_SQL = _with(SAFE_CTES + """,
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC,
+                                                    source_line DESC) AS rn FROM cs) WHERE rn = 1),
+cp AS (SELECT cur.paid_amount, f.plan_name, f.plan_type FROM cur JOIN first_enr f
+       ON cur.member_token IS NOT DISTINCT FROM f.member_token)""", """
+SELECT CAST(row_number() OVER (ORDER BY total_pbm_spend DESC, plan_name, plan_type) AS INTEGER) AS rank,
+       plan_name, plan_type, total_pbm_spend, claim_count
+FROM (SELECT plan_name, plan_type, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS total_pbm_spend,
+             count(*) AS claim_count FROM cp GROUP BY plan_name, plan_type)""")
