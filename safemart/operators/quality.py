@@ -62,7 +62,7 @@ def with_member_match(child: DataFrame, members: DataFrame, key: str = "member_i
 
 
 def profile(df: DataFrame, rules: QualityRules, members: DataFrame | None = None) -> DataFrame:
-    """One row of counters for one source table (Q1-Q6 and the row count)."""
+    """One row of counters for one source table: row count, missing, duplicate, date, key, SSN and amount checks."""
     src = rules.source_columns
     if rules.check_member_key:
         if members is None:
