@@ -113,60 +113,56 @@ def executive_metrics(
     active: str = presets.ACTIVE_STATUS,
     compliance_score: int = presets.COMPLIANCE_SCORE,
 ) -> DataFrame:
-    """One KPI row. The inputs are stacked into one frame and reduced by a single
-    global aggregate, so no join of one-row frames is needed.
+    """One KPI row.
 
+    Each input is reduced by its own global aggregate (the claims table by plain sums
+    and counts, so its rows are never expanded for the distinct counts of the other
+    tables); the one-row results are stacked and folded into a single row, with no join.
     ``blocked_query_count`` counts ``Blocked`` rows of ``blocked_events`` when an audit
     frame is given, else 0. ``compliance_score`` is a fixed figure, not measured.
     """
     as_of = as_of if as_of is not None else F.localtimestamp()
-    null_s = F.lit(None).cast("string")
-    null_r = F.lit(None).cast("decimal(18,9)")
-    null_m = F.lit(None).cast("decimal(18,2)")
-    null_l = F.lit(None).cast("bigint")
-
-    def part(src, df, token=null_s, risk=null_r, status=null_s, month=null_s, paid=null_m, issues=null_l):
-        return df.select(F.lit(src).alias("src"), token.alias("token"), risk.alias("risk"),
-                         status.alias("status"), month.alias("month"), paid.alias("paid"),
-                         issues.alias("issues"))
-
+    t = F.lit(threshold).cast("decimal(18,9)")
     parts = [
-        part("m", members_safe, token=F.col("member_token"), risk=F.col("risk_score")),
-        part("e", enrollment_safe, token=F.col("member_token"), status=F.col("status")),
-        part("c", claims_safe, month=F.col("claim_month"), paid=F.col("paid_amount")),
+        members_safe.agg(
+            F.count_distinct("member_token").alias("total_members"),
+            F.sum("risk_score").alias("_risk_sum"),
+            F.count("*").alias("_member_rows"),
+            F.count_if(F.col("risk_score") >= t).alias("high_risk_members"),
+        ),
+        enrollment_safe.where(F.col("status") == active).agg(
+            F.count_distinct("member_token").alias("active_members")),
+        claims_safe.agg(
+            F.max("claim_month").alias("_max_month"),
+            F.sum("paid_amount").cast(MONEY_SUM).alias("_spend"),
+            F.count("*").alias("claims_count"),
+        ),
     ]
     if quality_summary is not None:
-        parts.append(part("q", quality_summary, issues=F.col("issue_count").cast("bigint")))
+        parts.append(quality_summary.agg(F.sum(F.col("issue_count").cast("bigint")).alias("_issues")))
     if blocked_events is not None:
-        parts.append(part("b", blocked_events.where(F.col("allowed_or_blocked") == "Blocked")))
-    u = parts[0]
+        parts.append(blocked_events.agg(
+            F.count_if(F.col("allowed_or_blocked") == "Blocked").alias("blocked_query_count")))
+    stacked = parts[0]
     for p in parts[1:]:
-        u = u.unionByName(p)
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    names = [c for p in parts for c in p.columns]
+    row = stacked.agg(*[F.max(c).alias(c) for c in names])
+    cols = set(names)
 
-    src = F.col("src")
-    t = F.lit(threshold).cast("decimal(18,9)")
-    agg = u.agg(
-        F.max(F.when(src == "c", F.col("month"))).alias("_max_month"),
-        F.count_distinct(F.when(src == "m", F.col("token"))).alias("total_members"),
-        F.count_distinct(F.when((src == "e") & (F.col("status") == active), F.col("token"))).alias("active_members"),
-        F.coalesce(F.sum(F.when(src == "c", F.col("paid"))), F.lit(0)).cast(MONEY_SUM).alias("total_pbm_spend"),
-        F.sum(F.when(src == "m", F.col("risk"))).alias("_risk_sum"),
-        F.count_if(src == "m").alias("_member_rows"),
-        F.count_if((src == "m") & (F.col("risk") >= t)).alias("high_risk_members"),
-        F.count_if(src == "c").alias("claims_count"),
-        F.count_if(src == "b").alias("blocked_query_count"),
-        F.coalesce(F.sum(F.when(src == "q", F.col("issues"))), F.lit(0)).cast("bigint").alias("data_quality_issue_count"),
-    )
-    return agg.select(
+    def opt(c: str, default):
+        return F.coalesce(F.col(c), F.lit(default)) if c in cols else F.lit(default)
+
+    return row.select(
         F.coalesce(F.col("_max_month"), F.date_format(as_of, "yyyy-MM")).alias("month"),
         "total_members",
         "active_members",
-        "total_pbm_spend",
+        F.coalesce(F.col("_spend"), F.lit(0)).cast(MONEY_SUM).alias("total_pbm_spend"),
         F.bround(_mean(F.col("_risk_sum"), F.col("_member_rows")), 3).alias("avg_risk_score"),
         "high_risk_members",
         "claims_count",
-        F.col("blocked_query_count").cast("bigint"),
-        "data_quality_issue_count",
+        opt("blocked_query_count", 0).cast("bigint").alias("blocked_query_count"),
+        opt("_issues", 0).cast("bigint").alias("data_quality_issue_count"),
         F.lit(compliance_score).cast("int").alias("compliance_score"),
     )
 

@@ -206,3 +206,21 @@ def test_coercion_rules_drop_null_or_default(spark):
     assert got["x"][1] == Decimal("1.5") and got["y"] == (None, Decimal("0")) and got["z"][1] == Decimal("2")
     dropped = clean.coerce(df, [clean.Coercion("d", "date", "drop")])
     assert [r["b"] for r in dropped.collect()] == ["x"]
+
+
+def test_executive_metrics_on_empty_inputs(spark):
+    import datetime as dt
+
+    from safemart.schemas import PUBLISHED_SCHEMAS
+
+    empty = {n: spark.createDataFrame([], PUBLISHED_SCHEMAS[n])
+             for n in ("members_safe", "enrollment_safe", "pharmacy_claims_safe")}
+    # first-enrollment attribution reads each span's extract position
+    empty["enrollment_safe"] = empty["enrollment_safe"].withColumn("source_line", F.lit(None).cast("bigint"))
+    as_of = F.lit(dt.datetime(2026, 7, 4, 12, 0)).cast("timestamp_ntz")
+    row = marts.executive_metrics(empty["members_safe"], empty["enrollment_safe"], empty["pharmacy_claims_safe"],
+                                  None, as_of).collect()[0]
+    assert row["month"] == "2026-07" and row["total_pbm_spend"] == 0 and row["claims_count"] == 0
+    assert row["total_members"] == 0 and row["data_quality_issue_count"] == 0 and row["compliance_score"] == 91
+    assert marts.claims_trend_by_month(empty["pharmacy_claims_safe"]).count() == 0
+    assert insights.headline_rows(marts.marts(empty, None, as_of)).count() == 1
