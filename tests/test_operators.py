@@ -224,3 +224,17 @@ def test_executive_metrics_on_empty_inputs(spark):
     assert row["total_members"] == 0 and row["data_quality_issue_count"] == 0 and row["compliance_score"] == 91
     assert marts.claims_trend_by_month(empty["pharmacy_claims_safe"]).count() == 0
     assert insights.headline_rows(marts.marts(empty, None, as_of)).count() == 1
+
+
+def test_answers_say_no_data_for_empty_marts(spark):
+    from safemart.schemas import PUBLISHED_SCHEMAS
+
+    built = {n: spark.createDataFrame([], PUBLISHED_SCHEMAS[n]) for n in marts.MART_NAMES}
+    answers = {r["intent"]: r for r in insights.answer_table(spark, built).collect()}
+    assert set(answers) == {"blocked", "active_members_by_plan", "pbm_spend_by_plan", "rx_spend_by_age_group",
+                            "claims_trend_by_month", "executive_summary"}
+    for intent, r in answers.items():
+        if intent == "blocked":
+            assert not r["allowed"] and r["reason"] == "Unsafe query terms detected."
+        else:
+            assert r["allowed"] and "No " in r["answer"] and r["confidence"] == "High"
