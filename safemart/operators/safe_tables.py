@@ -58,9 +58,13 @@ def enrollment_safe(enrollment: DataFrame, members: DataFrame, salt: str, token_
     )
 
 
-def claims_with_parsed_fields(claims: DataFrame, members: DataFrame, salt: str, token_length: int = 12) -> DataFrame:
-    """Surviving claim lines with the parsed claim date and received time kept alongside the safe columns."""
-    known = keep_matched(claims, members, "member_id")
+def claims_with_parsed_fields(claims: DataFrame, members: DataFrame | None, salt: str,
+                              token_length: int = 12) -> DataFrame:
+    """Surviving claim lines with the parsed claim date and received time kept alongside the safe columns.
+
+    ``members=None`` means the lines were already restricted to known members.
+    """
+    known = claims if members is None else keep_matched(claims, members, "member_id")
     return (
         known.withColumn("_date", parse_date("claim_date"))
         .withColumn("_paid", parse_decimal("paid_amount", 18, 2))
@@ -79,7 +83,8 @@ def claims_with_parsed_fields(claims: DataFrame, members: DataFrame, salt: str,
     )
 
 
-def pharmacy_claims_safe(claims: DataFrame, members: DataFrame, salt: str, token_length: int = 12) -> DataFrame:
+def pharmacy_claims_safe(claims: DataFrame, members: DataFrame | None, salt: str,
+                         token_length: int = 12) -> DataFrame:
     """Claim lines of known members with a valid date and amount, coarsened to month, pharmacy dropped."""
     return claims_with_parsed_fields(claims, members, salt, token_length).drop("claim_date", "received_at")
 

@@ -33,6 +33,10 @@ def read_claim_stream(spark: SparkSession, landing: str, files_per_batch: int =
                        for c in raw.columns])
 
 
+MAX_BROADCAST_IDS = 20_000_000
+SALT_BUCKETS = 16
+
+
 def roster_ids(members: DataFrame) -> DataFrame:
     """The roster's distinct member ids, persisted for the life of a stream.
 
@@ -42,7 +46,46 @@ def roster_ids(members: DataFrame) -> DataFrame:
     return members.select("member_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _run(writer, checkpoint: str, until_done: bool, persisted: DataFrame | None = None) -> StreamingQuery:
+class RosterMatch:
+    """Semi-join of streamed lines to the roster ids, chosen once by the roster's size.
+
+    Streaming plans are not re-optimised at run time, so the choice is made up front:
+    with at most ``max_broadcast`` ids (counted once), the ids are broadcast to every
+    task; above it, each id is replicated into ``buckets`` salt values and each line
+    takes one salt from its extract position, so a member holding a large share of
+    the lines is spread over ``buckets`` partitions instead of one. Both are exact.
+    """
+
+    def __init__(self, members: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS, buckets: int = SALT_BUCKETS):
+        self.ids = roster_ids(members)
+        self.buckets = buckets
+        self.small = self.ids.limit(max_broadcast + 1).count() <= max_broadcast
+        if not self.small:
+            salts = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+            self.salted = self.ids.select("member_id", salts.alias("_salt"))
+
+    def keep_known(self, lines: DataFrame) -> DataFrame:
+        if self.small:
+            return lines.join(F.broadcast(self.ids), "member_id", "left_semi")
+        salted_lines = lines.withColumn("_salt", F.pmod(F.xxhash64("source_line"), F.lit(self.buckets)).cast("int"))
+        return salted_lines.join(self.salted, ["member_id", "_salt"], "left_semi").drop("_salt")
+
+    def flag_known(self, lines: DataFrame) -> DataFrame:
+        """``lines`` with boolean ``_matched``: the member id is on the roster."""
+        hit = F.lit(True).alias("_hit")
+        if self.small:
+            joined = lines.join(F.broadcast(self.ids.select("member_id", hit)), "member_id", "left")
+        else:
+            salted_lines = lines.withColumn("_salt", F.pmod(F.xxhash64("source_line"), F.lit(self.buckets)).cast("int"))
+            joined = salted_lines.join(self.salted.select("member_id", "_salt", hit), ["member_id", "_salt"],
+                                       "left").drop("_salt")
+        return joined.withColumn("_matched", F.col("_hit").isNotNull()).drop("_hit")
+
+    def release(self) -> None:
+        self.ids.unpersist()
+
+
+def _run(writer, checkpoint: str, until_done: bool, persisted: RosterMatch | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if until_done:
         writer = writer.trigger(availableNow=True)
@@ -50,7 +93,7 @@ def _run(writer, checkpoint: str, until_done: bool, persisted: DataFrame | None
     if until_done:
         q.awaitTermination()
         if persisted is not None:
-            persisted.unpersist()
+            persisted.release()
     return q
 
 
@@ -63,8 +106,8 @@ def land_safe_claims(stream: DataFrame, members: DataFrame, salt: str, table: st
     Spark's file sink commits each batch once in its log, so a restart resumes after the
     last committed batch and a replayed batch is not written twice.
     """
-    ids = roster_ids(members)
-    safe = safe_tables.pharmacy_claims_safe(stream, ids, salt).drop("source_line")
+    ids = RosterMatch(members)
+    safe = safe_tables.pharmacy_claims_safe(ids.keep_known(stream), None, salt).drop("source_line")
     return _run(safe.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint,
                 until_done, ids)
 
@@ -78,8 +121,8 @@ def read_landed(spark: SparkSession, table: str) -> DataFrame:
 def land_claim_versions(stream: DataFrame, members: DataFrame, salt: str, log: str, checkpoint: str,
                         until_done: bool = True) -> StreamingQuery:
     """Append each batch's surviving lines, with receipt time and extract position, to a version log."""
-    ids = roster_ids(members)
-    lines = safe_tables.claims_with_parsed_fields(stream, ids, salt).drop("claim_date")
+    ids = RosterMatch(members)
+    lines = safe_tables.claims_with_parsed_fields(ids.keep_known(stream), None, salt).drop("claim_date")
     return _run(lines.writeStream.format("parquet").option("path", log).outputMode("append"), checkpoint,
                 until_done, ids)
 
@@ -114,8 +157,8 @@ def _overwrite_each_batch(path: str):
 def stream_trend_by_month(stream: DataFrame, members: DataFrame, salt: str, out: str, checkpoint: str,
                           until_done: bool = True) -> StreamingQuery:
     """Spend and claim count per claim month, rewritten in full after each batch (one row per month)."""
-    ids = roster_ids(members)
-    safe = safe_tables.pharmacy_claims_safe(stream, ids, salt)
+    ids = RosterMatch(members)
+    safe = safe_tables.pharmacy_claims_safe(ids.keep_known(stream), None, salt)
     agg = safe.groupBy("claim_month").agg(F.sum("paid_amount").cast("decimal(38,2)").alias("total_pbm_spend"),
                                           F.count("*").alias("claim_count"))
     return _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint,
@@ -125,8 +168,8 @@ def stream_trend_by_month(stream: DataFrame, members: DataFrame, salt: str, out:
 def stream_daily_spend_by_drug_class(stream: DataFrame, members: DataFrame, salt: str, out: str,
                                      checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Spend and claim count per one-day claim-date window and drug class."""
-    ids = roster_ids(members)
-    safe = safe_tables.claims_with_parsed_fields(stream, ids, salt)
+    ids = RosterMatch(members)
+    safe = safe_tables.claims_with_parsed_fields(ids.keep_known(stream), None, salt)
     day = F.window(F.col("claim_date").cast("timestamp_ntz"), "1 day")
     agg = safe.groupBy(day.alias("w"), "drug_class_category").agg(
         F.sum("paid_amount").cast("decimal(38,2)").alias("total_paid"), F.count("*").alias("claim_count"))
@@ -145,12 +188,12 @@ def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, check
     entries it changed to ``log`` (under the batch's own folder); ``quality_from_log``
     turns the log into counters. Exact duplicate counting needs that per-content state.
     """
-    ids = members.select(F.col("member_id").alias("_mk")).distinct().withColumn("_hit", F.lit(True))
-    flagged = stream.join(ids, stream["member_id"] == ids["_mk"], "left").select(
+    ids = RosterMatch(members)
+    flagged = ids.flag_known(stream).select(
         row_digest(CLAIM_COLUMNS).alias("content_key"),
         sum((F.col(c) == "").cast("int") for c in CLAIM_COLUMNS).alias("missing"),
         (~is_blank("claim_date") & ~is_valid_date("claim_date")).cast("int").alias("bad_date"),
-        F.col("_hit").isNull().cast("int").alias("unmatched"),
+        (~F.col("_matched")).cast("int").alias("unmatched"),
         (~is_valid_number("paid_amount")).cast("int").alias("bad_amount"),
     )
     agg = flagged.groupBy("content_key").agg(
@@ -160,7 +203,7 @@ def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, check
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/epoch={epoch}")
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done, ids)
 
 
 def quality_from_log(spark: SparkSession, log: str) -> DataFrame:

@@ -238,3 +238,20 @@ def test_answers_say_no_data_for_empty_marts(spark):
             assert not r["allowed"] and r["reason"] == "Unsafe query terms detected."
         else:
             assert r["allowed"] and "No " in r["answer"] and r["confidence"] == "High"
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_roster_match_broadcast_and_salted_agree(spark, max_broadcast):
+    from safemart.streaming.claims import RosterMatch
+
+    roster = spark.createDataFrame([("M1",), ("M1",), ("",), ("M2",)], "member_id string")
+    # one hot member holding most lines, plus blanks and unknown ids
+    lines = spark.createDataFrame([("M1", i) for i in range(50)] + [("", 60), ("X9", 61), ("M2", 62), ("m1", 63)],
+                                  "member_id string, source_line long")
+    match = RosterMatch(roster, max_broadcast=max_broadcast, buckets=4)
+    assert match.small == (max_broadcast > 0)
+    kept = sorted(r["source_line"] for r in match.keep_known(lines).collect())
+    assert kept == list(range(50)) + [60, 62]
+    flags = {r["source_line"]: r["_matched"] for r in match.flag_known(lines).collect()}
+    assert len(flags) == 54 and flags[61] is False and flags[63] is False and flags[0] is True
+    match.release()
