@@ -141,7 +141,11 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def compact_versions(spark: SparkSession, log: str, snapshot: str) -> DataFrame:
-    """Write the current versions as a new snapshot folder and return it read back."""
+    """Write the current versions (one row per claim id) as a snapshot table and return it read back.
+
+    The version log stays the source of truth; a snapshot can be rebuilt from it at any
+    time, so writing one never loses a version that arrives later.
+    """
     current_versions(spark.read.parquet(log)).write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot)
 
