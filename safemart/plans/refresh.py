@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safemart import presets
-from safemart.functions import to_whole_second
 from safemart.operators import insights, marts, privacy, quality, safe_tables
 from safemart.schemas import PUBLISHED_SCHEMAS
 from safemart.sources import append_audit, read_published, read_sources, write_table
@@ -59,7 +58,7 @@ def manifest(counts: DataFrame, policy: DataFrame, as_of: Column,
     lst = [F.first(c, ignorenulls=True).alias(c) for c in lists.columns]
     row = both.agg(*cnt, *lst)
     return row.select(
-        to_whole_second(as_of.cast("timestamp_ntz")).alias("generated_at"),
+        as_of.cast("timestamp_ntz").alias("generated_at"),
         F.col("members").alias("raw_members"),
         F.col("enrollment").alias("raw_enrollment"),
         F.col("pharmacy_claims").alias("raw_pharmacy_claims"),
@@ -109,8 +108,14 @@ def run(
     run_id: str | None = None,
     token_length: int = 12,
 ) -> DataFrame:
-    """Run the whole governed refresh and return its manifest (one row), as written."""
-    as_of = as_of if as_of is not None else F.localtimestamp()
+    """Run the whole governed refresh and return its manifest (one row), as written.
+
+    Without ``as_of``, the session's local time is read once at the start, so the
+    audit events, the KPI month label and the manifest all carry the same instant.
+    """
+    if as_of is None:
+        now = spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
+        as_of = F.lit(now).cast("timestamp_ntz")
     run_id = run_id or uuid.uuid4().hex
     raw = read_sources(spark, source_dir, ["members", "enrollment", "pharmacy_claims", "column_policy"])
     payer = {k: raw[k] for k in ("members", "enrollment", "pharmacy_claims")}
