@@ -553,3 +553,68 @@ SELECT CAST(row_number() OVER (ORDER BY total_pbm_spend DESC, plan_name, plan_ty
        plan_name, plan_type, total_pbm_spend, claim_count
 FROM (SELECT plan_name, plan_type, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS total_pbm_spend,
              count(*) AS claim_count FROM cp GROUP BY plan_name, plan_type)""")
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _answers_sql() -> str:
+    from safemart import presets
+    from safemart.operators.insights import NO_DATA, SQL_USED
+
+    notice = _q(presets.AGGREGATE_NOTICE)
+
+    def count(x: str) -> str:
+        return f"format('{{:,}}', CAST({x} AS BIGINT))"
+
+    def money(x: str) -> str:
+        return f"'$' || format('{{:,.2f}}', CAST({x} AS DOUBLE))"
+
+    facts = f""",
+a AS (SELECT plan_name, count(DISTINCT member_token) AS v FROM es WHERE status = 'Active'
+      GROUP BY plan_name, plan_type ORDER BY v DESC, plan_name, plan_type LIMIT 1),
+p AS (SELECT plan_name, sum(paid_amount) AS v FROM c_plan GROUP BY plan_name, plan_type
+      ORDER BY v DESC, plan_name, plan_type LIMIT 1),
+r AS (SELECT age_group, CAST(sum(paid_amount) AS DOUBLE) / count(*) AS v FROM c_mem GROUP BY age_group
+      ORDER BY v DESC, age_group LIMIT 1),
+t AS (SELECT claim_month, sum(paid_amount) AS v, count(*) AS n FROM cs GROUP BY claim_month
+      ORDER BY claim_month DESC LIMIT 1),
+k AS (SELECT coalesce((SELECT max(claim_month) FROM cs), strftime(localtimestamp, '%Y-%m')) AS month,
+             (SELECT count(DISTINCT member_token) FROM es WHERE status = 'Active') AS active,
+             coalesce((SELECT sum(paid_amount) FROM cs), 0) AS spend,
+             (SELECT count(*) FROM ms WHERE risk_score >= 0.72) AS high),
+texts AS (
+  SELECT 'active_members_by_plan' AS intent,
+         (SELECT plan_name || ' has the most active members: ' || {count('v')} || '.' || {notice} FROM a) AS answer
+  UNION ALL SELECT 'pbm_spend_by_plan',
+         (SELECT plan_name || ' has the highest pharmacy spend: ' || {money('v')} || '.' || {notice} FROM p)
+  UNION ALL SELECT 'rx_spend_by_age_group',
+         (SELECT 'The ' || age_group || ' age group has the highest average spend per claim: ' || {money('v')}
+                 || '.' || {notice} FROM r)
+  UNION ALL SELECT 'claims_trend_by_month',
+         (SELECT 'In ' || claim_month || ', the latest month, pharmacy spend was ' || {money('v')} || ' across '
+                 || {count('n')} || ' claims.' || {notice} FROM t)
+  UNION ALL SELECT 'executive_summary',
+         (SELECT 'For ' || month || ': ' || {count('active')} || ' active members, pharmacy spend of '
+                 || {money('spend')} || ', ' || {count('high')} || ' high-risk members and a compliance score of '
+                 || '{presets.COMPLIANCE_SCORE}' || '.' || {notice} FROM k)),
+meta AS ({" UNION ALL ".join(
+        f"SELECT {_q(i)} AS intent, {_q(SQL_USED[i])} AS sql_used, {_q(NO_DATA[i])} AS no_data" for i in SQL_USED)}),
+routed AS ({ROUTE_QUESTIONS_SQL})"""
+    body = f"""
+SELECT q.question_id, q.asked_at, q.question, q.intent, q.intent <> 'blocked' AS allowed,
+       CASE WHEN q.intent = 'blocked' THEN {_q(presets.BLOCKED_ANSWER)}
+            ELSE coalesce(texts.answer, meta.no_data) END AS answer,
+       CASE WHEN q.intent = 'blocked' THEN {_q(presets.NO_SQL)} ELSE meta.sql_used END AS sql_used,
+       {TABLES_USED_SQL.replace('CASE intent', 'CASE q.intent')} AS tables_used,
+       CASE WHEN q.intent = 'blocked' THEN {_q(presets.BLOCKED_PRIVACY)} ELSE {_q(presets.ALLOWED_PRIVACY)} END
+         AS privacy_status,
+       {_q(presets.CONFIDENCE)} AS confidence,
+       CASE WHEN q.intent = 'blocked' THEN {_q(presets.BLOCKED_REASON)} ELSE {_q(presets.ALLOWED_REASON)} END
+         AS reason
+FROM routed q LEFT JOIN texts ON q.intent = texts.intent LEFT JOIN meta ON q.intent = meta.intent"""
+    return _with(SAFE_CTES + facts, body)
+
+
+ANSWER_QUESTIONS_SQL = _answers_sql()

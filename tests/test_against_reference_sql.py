@@ -65,6 +65,7 @@ CASES = {
     "enrollment_span_overlaps": R.ENROLLMENT_SPAN_OVERLAPS_SQL,
     "claims_restatement_by_month": R.CLAIMS_RESTATEMENT_BY_MONTH_SQL,
     "pbm_spend_by_plan_current_versions": R.PBM_SPEND_BY_PLAN_CURRENT_VERSIONS_SQL,
+    "answer_questions": R.ANSWER_QUESTIONS_SQL,
 }
 
 
