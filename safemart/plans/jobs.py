@@ -447,14 +447,21 @@ def high_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- the whole run ---------------------------------------------------------------------------------
 
 def governed_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the governed refresh into a fresh folder, with the audit history carried over."""
+    """Run the governed refresh into a fresh folder, with the audit history carried over.
+
+    The run is stamped as of the latest receipt time in the claim extract, so the same
+    extracts always give the same manifest and audit events.
+    """
     from safemart.plans import refresh
     from safemart.sources import append_audit
 
     run = session.new_run_dir(spark, "refresh")
     history = read_sources(spark, source_dir, ["audit_log"], fill_blanks=False)["audit_log"]
     append_audit(history, run + "/audit_log", "history")
-    return refresh.run(spark, source_dir, run + "/published", run + "/audit_log", session.salt(spark))
+    claims = _raw(spark, source_dir, ["pharmacy_claims"])["pharmacy_claims"]
+    latest = claims.agg(F.max("received_at").alias("t")).first()["t"]
+    as_of = F.lit(latest).cast("timestamp_ntz")
+    return refresh.run(spark, source_dir, run + "/published", run + "/audit_log", session.salt(spark), as_of)
 
 
 def members_safe_merge(spark: SparkSession, source_dir: str, batches: int = 10) -> DataFrame:

@@ -618,3 +618,24 @@ FROM routed q LEFT JOIN texts ON q.intent = texts.intent LEFT JOIN meta ON q.int
 
 
 ANSWER_QUESTIONS_SQL = _answers_sql()
+
+
+def _policy_list(action: str) -> str:
+    return (f"coalesce((SELECT list(column_name ORDER BY column_name) FROM column_policy "
+            f"WHERE action = {_q(action)}), [])")
+
+
+GOVERNED_REFRESH_SQL = _with(SAFE_CTES, f"""
+SELECT (SELECT max(received_at) FROM pharmacy_claims) AS generated_at,
+       (SELECT count(*) FROM members) AS raw_members,
+       (SELECT count(*) FROM enrollment) AS raw_enrollment,
+       (SELECT count(*) FROM pharmacy_claims) AS raw_pharmacy_claims,
+       (SELECT count(*) FROM ms) AS members_safe_rows,
+       (SELECT count(*) FROM es) AS enrollment_safe_rows,
+       (SELECT count(*) FROM cs) AS pharmacy_claims_safe_rows,
+       true AS tokenized_member_id,
+       {_policy_list('Mask')} AS masked_columns,
+       {_policy_list('Block')} AS blocked_columns,
+       {_policy_list('Aggregate only')} AS aggregate_only_columns,
+       ['executive_metrics', 'active_members_by_plan', 'pbm_spend_by_plan', 'rx_spend_by_age_group',
+        'claims_trend_by_month'] AS allowed_tables""")

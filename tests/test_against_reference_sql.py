@@ -66,6 +66,7 @@ CASES = {
     "claims_restatement_by_month": R.CLAIMS_RESTATEMENT_BY_MONTH_SQL,
     "pbm_spend_by_plan_current_versions": R.PBM_SPEND_BY_PLAN_CURRENT_VERSIONS_SQL,
     "answer_questions": R.ANSWER_QUESTIONS_SQL,
+    "governed_refresh": R.GOVERNED_REFRESH_SQL,
 }
 
 
