@@ -2,7 +2,8 @@
 
 Claim lines arrive as files in a landing folder (for example one folder per
 received day). The roster is a fixed, static side: each micro-batch is
-semi-joined to its member ids, which Spark broadcasts when they are small.
+semi-joined to its member ids, broadcast when their counted size allows and
+otherwise salted so a hot member spreads over several partitions (``RosterMatch``).
 No watermark is set, so a line however late still counts in its own month or
 day; the aggregation state holds one entry per month (or day and drug class),
 so it stays small however long the stream runs.
