@@ -167,3 +167,20 @@ def test_shown_sql_returns_the_row_each_answer_states(spark):
         assert len(row) == 1
         label = str(row[0][0])
         assert label in r["answer"]
+
+
+def test_command_line_runs_a_job_and_rejects_unknown_names(spark):
+    from safemart.__main__ import main
+
+    out = fresh_dir() + "/trend"
+    assert main(["job", "claims_trend_by_month", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == jobs.claims_trend_by_month(spark, data_dir("sf0.001")).count()
+    assert main(["job", "no_such_job", data_dir("sf0.001"), out]) == 2
+
+
+def test_cluster_settings_scale_with_cores():
+    from safemart.session import cluster_settings
+
+    conf = cluster_settings(1000, 8)
+    assert conf["spark.sql.shuffle.partitions"] == "24000"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
