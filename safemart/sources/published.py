@@ -63,6 +63,11 @@ def write_table(
     """Publish ``df`` as table ``name`` under ``folder``, replacing any earlier version."""
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
+    if fmt == "csv":
+        nested = [f.name for f in df.schema.fields
+                  if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+        if nested:
+            raise ValueError(f"CSV cannot hold nested columns: {', '.join(nested)}; publish {name!r} as Parquet")
     path = table_path(folder, name)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":

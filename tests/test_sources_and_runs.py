@@ -184,3 +184,9 @@ def test_cluster_settings_scale_with_cores():
     conf = cluster_settings(1000, 8)
     assert conf["spark.sql.shuffle.partitions"] == "24000"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_csv_refuses_nested_columns(spark):
+    df = spark.createDataFrame([("a", ["x"])], "t string, checks array<string>")
+    with pytest.raises(ValueError, match="checks"):
+        write_table(df, fresh_dir(), "t", fmt="csv")
