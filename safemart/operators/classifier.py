@@ -45,7 +45,8 @@ def member_features(members_safe: DataFrame, claims_safe: DataFrame,
         F.coalesce("claim_count", F.lit(0)).cast("double").alias("claim_count"),
         F.coalesce("total_paid", F.lit(0.0)).alias("total_paid"),
         F.coalesce("max_paid", F.lit(0.0)).alias("max_paid"),
-        (F.coalesce("total_paid", F.lit(0.0)) / F.greatest(F.coalesce("claim_count", F.lit(0)), F.lit(1))).alias("mean_paid"),
+        (F.coalesce("total_paid", F.lit(0.0))
+         / F.greatest(F.coalesce("claim_count", F.lit(0)), F.lit(1))).alias("mean_paid"),
         F.coalesce("drug_classes", F.lit(0)).cast("double").alias("drug_classes"),
         F.coalesce("paid_share", F.lit(0.0)).alias("paid_share"),
         F.coalesce("classes", F.array().cast("array<string>")).alias("classes"),

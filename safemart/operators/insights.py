@@ -151,7 +151,8 @@ def answer_table(spark: SparkSession, marts: dict[str, DataFrame]) -> DataFrame:
         F.when(blocked, F.lit(presets.BLOCKED_ANSWER)).otherwise(F.coalesce("answer", "no_data")).alias("answer"),
         "sql_used",
         "tables_used",
-        F.when(blocked, F.lit(presets.BLOCKED_PRIVACY)).otherwise(F.lit(presets.ALLOWED_PRIVACY)).alias("privacy_status"),
+        F.when(blocked, F.lit(presets.BLOCKED_PRIVACY))
+        .otherwise(F.lit(presets.ALLOWED_PRIVACY)).alias("privacy_status"),
         F.lit(presets.CONFIDENCE).alias("confidence"),
         F.when(blocked, F.lit(presets.BLOCKED_REASON)).otherwise(F.lit(presets.ALLOWED_REASON)).alias("reason"),
     )
@@ -194,7 +195,8 @@ def question_audit_events(questions: DataFrame) -> DataFrame:
         F.when(blocked, F.lit("Blocked")).otherwise(F.lit("Allowed")).alias("allowed_or_blocked"),
         F.when(blocked, F.lit(presets.BLOCKED_REASON)).otherwise(F.lit(presets.ALLOWED_REASON)).alias("reason"),
         F.element_at(lineage, intent).alias("tables_accessed"),
-        F.when(blocked, F.lit(presets.BLOCKED_PRIVACY)).otherwise(F.lit(presets.ALLOWED_PRIVACY)).alias("privacy_status"),
+        F.when(blocked, F.lit(presets.BLOCKED_PRIVACY))
+        .otherwise(F.lit(presets.ALLOWED_PRIVACY)).alias("privacy_status"),
     )
 
 

@@ -273,7 +273,8 @@ def chronic_condition_prevalence_by_plan(enrollment_safe: DataFrame, members_saf
     ).withColumn("share", F.col("with_condition").cast("double") / F.col("active_members").cast("double"))
 
 
-def marts(safe: dict[str, DataFrame], quality_summary: DataFrame | None, as_of: Column | None = None) -> dict[str, DataFrame]:
+def marts(safe: dict[str, DataFrame], quality_summary: DataFrame | None,
+          as_of: Column | None = None) -> dict[str, DataFrame]:
     """The six published marts from the safe tables."""
     m, e, c = safe["members_safe"], safe["enrollment_safe"], safe["pharmacy_claims_safe"]
     return {

@@ -100,7 +100,8 @@ COUNTERS = ["missing_values", "duplicate_rows", "invalid_dates", "unmatched_memb
 
 def with_issue_status(df: DataFrame, review_at: int = presets.REVIEW_AT) -> DataFrame:
     issues = sum((F.col(c) for c in COUNTERS[1:]), F.col(COUNTERS[0]))
-    return df.withColumn("issue_count", issues.cast("bigint")).withColumn("status", status(F.col("issue_count"), review_at))
+    with_count = df.withColumn("issue_count", issues.cast("bigint"))
+    return with_count.withColumn("status", status(F.col("issue_count"), review_at))
 
 
 def ingestion_quality_summary(raw: dict[str, DataFrame], rules: dict[str, QualityRules] = PAYER_RULES,

@@ -41,7 +41,8 @@ def overlapping_spans(enrollment_safe: DataFrame) -> DataFrame:
 
     starts = sp.select("member_token", F.col("s").alias("d"), F.lit(0).alias("kind"), "g")
     ends = sp.where(F.col("e").isNotNull()).select("member_token", F.col("e").alias("d"), F.lit(1).alias("kind"), "g")
-    events = with_position(starts.unionByName(ends), [F.col("member_token"), F.col("d"), F.col("kind"), F.col("g")], "p")
+    event_order = [F.col("member_token"), F.col("d"), F.col("kind"), F.col("g")]
+    events = with_position(starts.unionByName(ends), event_order, "p")
     end_rank = with_position(ends, [F.col("member_token"), F.col("d"), F.col("g")], "q")
     hi = events.where(F.col("kind") == 1).select("g", "p").join(end_rank.select("g", "q"), "g").select(
         "g", (F.col("p") - F.col("q")).alias("hi"))

@@ -56,6 +56,8 @@ def batch_bounds(roster: DataFrame, batches: int) -> DataFrame:
     """``(batch, lo, hi)`` source_line ranges splitting the roster into equal consecutive ranges."""
     span = roster.agg(F.min("source_line").alias("lo"), F.max("source_line").alias("hi"))
     width = F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(batches))
-    return span.select(F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"), "lo", width.alias("w")).select(
+    numbered = span.select(F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"), "lo",
+                           width.alias("w"))
+    return numbered.select(
         "batch", (F.col("lo") + F.col("batch") * F.col("w")).alias("lo"),
         (F.col("lo") + (F.col("batch") + 1) * F.col("w") - 1).alias("hi"))
