@@ -34,7 +34,7 @@ def read_claim_stream(spark: SparkSession, landing: str, files_per_batch: int =
                        for c in raw.columns])
 
 
-MAX_BROADCAST_IDS = 20_000_000
+MAX_BROADCAST_IDS = 5_000_000
 SALT_BUCKETS = 16
 
 
@@ -52,7 +52,7 @@ class RosterMatch:
 
     Streaming plans are not re-optimised at run time, so the choice is made up front:
     with at most ``max_broadcast`` ids (counted once), the ids are broadcast to every
-    task; above it, each id is replicated into ``buckets`` salt values and each line
+    task (a broadcast is rebuilt for each micro-batch, hence the modest bound); above it, each id is replicated into ``buckets`` salt values and each line
     takes one salt from its extract position, so a member holding a large share of
     the lines is spread over ``buckets`` partitions instead of one. Both are exact.
     """
