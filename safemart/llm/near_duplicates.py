@@ -124,33 +124,37 @@ def _count_shared(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": ids, "shared": count})
 
 
-def _rank_shared(table: pa.Table) -> pa.Table:
-    """Each set's shared n-grams of a fragment as numbers that sort by rarity, then by hash."""
-    owner, grams, count = _frequencies(table)
-    rank = (np.minimum(count, 65535).astype(np.uint64) << np.uint64(48)) | grams
-    order = np.argsort(owner, kind="stable")
-    ids, start = np.unique(owner[order], return_index=True)
-    cuts = zip(start, [*start[1:], len(order)])
-    rank = rank[order]
-    return pa.table({"set_id": ids, "ranks": pa.array([np.unique(rank[a:b]).tobytes() for a, b in cuts], pa.binary())})
-
-
-def _rare_grams(ranked: DataFrame, percent: int) -> DataFrame:
-    """(set_id, gram) for the n-grams of which two linked sets must share one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], []
-            for set_id, n, parts in zip(*(batch.column(c).to_pylist() for c in ("set_id", "n", "ranks"))):
-                ranks = np.frombuffer(b"".join(parts), np.uint64)
-                needed = _spare(n, percent) + 1 - (n - len(ranks))  # n-grams of no other set come first
-                if needed > 0:
-                    rare = np.sort(ranks)[:needed]
-                    ids.append(np.full(len(rare), set_id, np.int64))
-                    found.append((rare & np.uint64((1 << 48) - 1)).astype(np.int64))
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(found))], ["set_id", "gram"])
+def _rank_shared(buckets: int):
+    """Packed shared n-grams of a fragment as numbers that sort by rarity, then by hash; dealt to buckets of sets."""
+    def run(table: pa.Table) -> pa.Table:
+        owner, grams, count = _frequencies(table)
+        rank = (np.minimum(count, 65535).astype(np.uint64) << np.uint64(48)) | grams
+        bucket = (owner % buckets).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        present, start = np.unique(bucket[order], return_index=True)
+        cuts = list(zip(start, [*start[1:], len(order)]))
+        owner, rank = owner[order], rank[order]
+        return pa.table({"bucket": present, "sets": pa.array([owner[a:b].tobytes() for a, b in cuts], pa.binary()),
+                         "ranks": pa.array([rank[a:b].tobytes() for a, b in cuts], pa.binary())})
+
+    return run
+
 
-    return ranked.mapInArrow(run, "set_id long, gram long")
+def _rare_grams(percent: int):
+    """(set_id, gram) for the n-grams of which two linked sets must share one, for a bucket of sets."""
+    def run(ranked: pa.Table, sizes: pa.Table) -> pa.Table:
+        owner = np.frombuffer(b"".join(ranked.column("sets").to_pylist()), np.int64)
+        rank = np.frombuffer(b"".join(ranked.column("ranks").to_pylist()), np.uint64)
+        order = np.lexsort((rank, owner))
+        owner, rank = owner[order], rank[order]
+        ids, start, shared = np.unique(owner, return_index=True, return_counts=True)
+        n = pd.Series(sizes.column("n").to_numpy(), sizes.column("set_id").to_numpy()).reindex(ids).to_numpy()
+        needed = _spare(n, percent) + 1 - (n - shared)  # n-grams of no other set come first
+        kept = np.arange(len(owner)) - np.repeat(start, shared) < np.repeat(needed, shared)
+        grams = rank[kept] & np.uint64((1 << 48) - 1)
+        return pa.table({"set_id": owner[kept], "gram": grams.astype(np.int64)})
+
+    return run
 
 
 def _cells(rare: DataFrame) -> DataFrame:
@@ -276,9 +280,11 @@ def join_ngrams(docs: DataFrame, size: int, percent: int) -> DataFrame:
     one_each.write.parquet(f"{folder}/likely")
     likely = spark.read.parquet(f"{folder}/likely")
 
-    ranked = _dealt(likely, parts, lambda n: n).groupBy("fragment").applyInArrow(_rank_shared, "set_id long, ranks binary")
-    ranked = ranked.groupBy("set_id").agg(F.collect_list("ranks").alias("ranks")).join(likely.select("set_id", "n"), "set_id")
-    cells = stored(_cells(stored(_rare_grams(ranked, percent))))
+    ranked = _dealt(likely, parts, lambda n: n).groupBy("fragment").applyInArrow(
+        _rank_shared(parts), "bucket int, sets binary, ranks binary")
+    sizes = likely.select("set_id", "n", F.pmod("set_id", F.lit(parts)).cast("int").alias("bucket"))
+    rare = ranked.groupBy("bucket").cogroup(sizes.groupBy("bucket")).applyInArrow(_rare_grams(percent), "set_id long, gram long")
+    cells = stored(_cells(stored(rare)))
 
     segments = _segments(likely.join(cells, "set_id")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     paired = segments.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
