@@ -1,7 +1,7 @@
 """A high-risk flag learned from safe attributes and claim history.
 
 The label is ``risk_score >= threshold``; the score itself is never a feature.
-Features per member token: age band, state and county (indexed), the chronic
+Features per member token: age band, state and county (hashed), the chronic
 condition flag, claim count, total and mean paid amount, the number of
 distinct drug classes, the share of paid claims, and which drug classes the
 member had. Per-member claim features are computed by a grouped aggregate
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from safemart import presets
 
 HELD_OUT_DIGITS = ["0", "1"]
+PLACE_FEATURES = 512
+CLASS_FEATURES = 64
 
 
 def member_features(members_safe: DataFrame, claims_safe: DataFrame,
@@ -64,13 +66,13 @@ def high_risk_scores(members_safe: DataFrame, claims_safe: DataFrame, seed: int
     """
     feats = member_features(members_safe, claims_safe).checkpoint()
     stages = [
-        StringIndexer(inputCols=["age_group", "state", "county"], outputCols=["age_i", "state_i", "county_i"],
-                      handleInvalid="keep"),
-        CountVectorizer(inputCol="classes", outputCol="class_vec", binary=True),
-        VectorAssembler(inputCols=["age_i", "state_i", "county_i", "chronic", "claim_count", "total_paid",
+        # Hashed into a fixed number of yes/no features, places and classes may be any number.
+        FeatureHasher(inputCols=["age_group", "state", "county"], outputCol="places", numFeatures=PLACE_FEATURES),
+        HashingTF(inputCol="classes", outputCol="class_vec", binary=True, numFeatures=CLASS_FEATURES),
+        VectorAssembler(inputCols=["places", "chronic", "claim_count", "total_paid",
                                    "max_paid", "mean_paid", "drug_classes", "paid_share", "class_vec"],
                         outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, maxBins=64, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(feats.where(~F.col("in_test")))
     scored = model.transform(feats)

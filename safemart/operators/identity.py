@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from safemart.functions import is_blank, is_valid_ssn, tokenize
 
 
-class NotConverged(RuntimeError):
-    """Raised when label propagation does not settle within the round limit."""
-
-
 def _star_edges(keys: DataFrame) -> DataFrame:
     """``(id, rep)`` edges linking every id holding a value to the smallest id holding it."""
     reps = keys.groupBy("value").agg(F.min("id").alias("rep"))
@@ -37,7 +33,7 @@ def link_edges(members: DataFrame, ssn_placeholders: list[str] | None = None) ->
     return _star_edges(ssn.unionByName(mail).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, label)`` for every id on an edge; label is the smallest id of its component.
 
     Each round every id takes the smallest label among itself and its neighbours and
@@ -48,7 +44,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     both = both.checkpoint()
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
         F.col("src").alias("id"), "label").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
         merged = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
@@ -62,7 +58,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
-    raise NotConverged(f"components did not settle within {max_rounds} rounds")
 
 
 def identity_clusters(members: DataFrame, salt: str, token_length: int = 12) -> DataFrame:

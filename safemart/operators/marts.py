@@ -293,16 +293,18 @@ def restatement_by_month(claims_versions: DataFrame) -> DataFrame:
     ``claims_versions`` holds safe claim lines with ``received_at`` and ``source_line``.
     A claim's current version is its line with the greatest ``(received_at, source_line)``;
     its month is that version's month. The current-version pick is a grouped ``max``
-    (combined map-side), then one more small aggregate per month.
+    (combined map-side), then one more small aggregate per month. A claim is restated when
+    its lines differ in content; an exact re-send is no restatement.
     """
+    content = F.xxhash64("member_token", "drug_class_category", "claim_month", "paid_amount", "claim_status")
     latest = claims_versions.groupBy("claim_id").agg(
         F.max(F.struct("received_at", "source_line", "claim_month", "paid_amount")).alias("v"),
-        F.count("*").alias("lines"),
-    ).select(F.col("v.claim_month").alias("claim_month"), F.col("v.paid_amount").alias("paid_amount"), "lines")
+        (F.min(content) != F.max(content)).alias("restated"),
+    ).select(F.col("v.claim_month").alias("claim_month"), F.col("v.paid_amount").alias("paid_amount"), "restated")
     current = latest.groupBy("claim_month").agg(
         F.count("*").alias("current_claims"),
         _money_sum("paid_amount").alias("current_spend"),
-        F.count_if(F.col("lines") > 1).alias("restated_claims"),
+        F.count_if("restated").alias("restated_claims"),
     )
     lines = claims_versions.groupBy("claim_month").agg(
         F.count("*").alias("line_count"), _money_sum("paid_amount").alias("line_spend"))

@@ -1,8 +1,8 @@
 """Column policy, masked views and checks that published data cannot single anyone out.
 
 The column policy is a small table (one row per governed column). It is read
-as a DataFrame for reports; to build a projection its rows are fetched to the
-driver, which is bounded by the number of columns a schema can have and checked.
+as a DataFrame for reports; to build a projection the rows for the table's own
+columns are fetched to the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from safemart import presets
 from safemart.functions import is_blank, mask_email, mask_name, mask_phone, tokenize
 
 MASKS = {"member_name": mask_name, "email": mask_email, "phone": mask_phone}
-MAX_POLICY_ROWS = 10_000
 
 
 class PolicyViolation(PermissionError):
@@ -32,11 +31,9 @@ class ColumnRule:
     rationale: str
 
 
-def load_policy(policy: DataFrame) -> dict[str, ColumnRule]:
-    """The policy rows keyed by column name (a bounded, per-column configuration table)."""
-    rows = policy.limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError(f"a column policy has at most {MAX_POLICY_ROWS} rows")
+def load_policy(policy: DataFrame, columns: list[str]) -> dict[str, ColumnRule]:
+    """The policy rows of the given columns, keyed by column name."""
+    rows = policy.where(F.col("column_name").isin(columns)).collect()
     return {r["column_name"]: ColumnRule(**r.asDict()) for r in rows}
 
 
@@ -72,14 +69,15 @@ def apply_policy(
     names, masked; ``Allow grouped`` columns are copied. ``Block``, ``Aggregate only``
     and ``Allow aggregated`` columns (fit only for sums, not for a row-level view) and
     columns without a rule are dropped.
-    ``key_columns`` pass through unchanged. ``keep`` restricts the output further;
-    asking for a blocked or aggregate-only column raises :class:`PolicyViolation`.
+    ``key_columns`` pass through unchanged, so the policy may not govern them except by
+    ``Allow grouped``. ``keep`` restricts the output further; asking either way for a
+    column that the policy does not let through raises :class:`PolicyViolation`.
     """
     key_columns = key_columns or []
-    if keep is not None:
-        refused = [c for c in keep if c in policy and policy[c].action in ("Block", "Aggregate only")]
-        if refused:
-            raise PolicyViolation("the column policy forbids emitting: " + ", ".join(refused))
+    refused = [c for c in keep or [] if c in policy and policy[c].action in ("Block", "Aggregate only")]
+    refused += [c for c in key_columns if c in policy and policy[c].action != "Allow grouped"]
+    if refused:
+        raise PolicyViolation("the column policy forbids emitting: " + ", ".join(refused))
     out = [F.col(c) for c in key_columns]
     for c in df.columns:
         if c in key_columns or c not in policy or (keep is not None and c not in keep):
@@ -173,7 +171,7 @@ class ReidentificationRisk(RuntimeError):
 
 def assert_no_identifiers(scan: DataFrame) -> None:
     """Fail the publication when the scan found any raw identifier in published data."""
-    found = scan.limit(20).collect()
+    found = scan.collect()  # one row for each column and kind of identifier at most
     if found:
         listed = ", ".join(f"{r['table_name']}.{r['column_name']} ({r['kind']}: {r['hit_count']})" for r in found)
         raise ReidentificationRisk("raw identifiers found in published tables: " + listed)

@@ -14,7 +14,8 @@ from safemart import presets, session
 from safemart.functions import mask_email, mask_name, mask_phone, tokenize
 from safemart.operators import clean, marts, quality, safe_tables
 from safemart.operators import insights, privacy
-from safemart.sources import read_published, read_sources, write_table
+from safemart.sources import open_sources, read_published, read_sources, write_table
+from safemart.streaming import day_batches
 
 PAYER = ["members", "enrollment", "pharmacy_claims"]
 
@@ -211,15 +212,15 @@ def mask_phones(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     """A masked roster view built from the column policy."""
     raw = read_sources(spark, source_dir, ["members", "column_policy"], fill_blanks=False)
-    policy = privacy.load_policy(raw["column_policy"])
+    policy = privacy.load_policy(raw["column_policy"], raw["members"].columns)
     return privacy.apply_policy(raw["members"], policy, session.salt(spark), key_columns=["source_line"])
 
 
 def phi_pii_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the policy class of every raw column, uncovered columns as Unclassified."""
-    raw = read_sources(spark, source_dir, PAYER + ["column_policy"])
-    tables = {t: raw[t] for t in PAYER}
-    return _publish_and_read(spark, privacy.classify_columns(spark, tables, raw["column_policy"]),
+    policy = read_sources(spark, source_dir, ["column_policy"])["column_policy"]
+    tables = open_sources(spark, source_dir, PAYER)
+    return _publish_and_read(spark, privacy.classify_columns(spark, tables, policy),
                              "phi_pii_classification")
 
 
@@ -491,3 +492,17 @@ def pbm_spend_by_plan_current_versions(spark: SparkSession, source_dir: str) ->
     lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], salt)
     enrollment = safe_tables.enrollment_safe(raw["enrollment"], raw["members"], salt)
     return marts.pbm_spend_by_plan_current_versions(lines, enrollment)
+
+
+def claims_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Safe claims landed in batches of one received day, each exactly once."""
+    raw = read_sources(spark, source_dir, ["members", "pharmacy_claims"])
+    return day_batches.append_safe_claims(raw["pharmacy_claims"], raw["members"], session.salt(spark),
+                                          session.new_run_dir(spark, "claims_incremental_append"))
+
+
+def claims_current_version_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per claim, merged from batches of one received day."""
+    raw = read_sources(spark, source_dir, ["members", "pharmacy_claims"])
+    return day_batches.upsert_current_claims(raw["pharmacy_claims"], raw["members"], session.salt(spark),
+                                             session.new_run_dir(spark, "claims_current_version_upsert"))

@@ -531,11 +531,14 @@ SELECT member_token, min(member_token) OVER (PARTITION BY label) AS cluster_toke
 FROM tok"""
 
 CLAIMS_RESTATEMENT_BY_MONTH_SQL = _with(SAFE_CTES + """,
-cur AS (SELECT claim_id, claim_month, paid_amount, lines FROM (
-          SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC, source_line DESC) AS rn,
-                 count(*) OVER (PARTITION BY claim_id) AS lines FROM cs) WHERE rn = 1),
+contents AS (SELECT claim_id, count(*) AS kinds FROM (
+               SELECT DISTINCT claim_id, member_token, drug_class_category, claim_month, paid_amount, claim_status
+               FROM cs) GROUP BY claim_id),
+cur AS (SELECT claim_id, claim_month, paid_amount, kinds FROM (
+          SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC, source_line DESC) AS rn
+          FROM cs) JOIN contents USING (claim_id) WHERE rn = 1),
 cm AS (SELECT claim_month, count(*) AS current_claims, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS current_spend,
-              count(*) FILTER (WHERE lines > 1) AS restated_claims FROM cur GROUP BY claim_month),
+              count(*) FILTER (WHERE kinds > 1) AS restated_claims FROM cur GROUP BY claim_month),
 lm AS (SELECT claim_month, count(*) AS line_count, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS line_spend
        FROM cs GROUP BY claim_month)""", """
 SELECT coalesce(lm.claim_month, cm.claim_month) AS claim_month, coalesce(line_count, 0) AS line_count,

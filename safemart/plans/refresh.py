@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from safemart import presets
 from safemart.operators import insights, marts, privacy, quality, safe_tables
 from safemart.schemas import PUBLISHED_SCHEMAS
-from safemart.sources import append_audit, read_published, read_sources, write_table
+from safemart.sources import append_audit, open_sources, read_published, read_sources, write_table
+from safemart.session import new_run_dir
 
 SAFE_PARTITIONS = {"pharmacy_claims_safe": ["claim_month"]}
 
@@ -74,14 +75,15 @@ def manifest(counts: DataFrame, policy: DataFrame, as_of: Column,
 
 
 def publish_safe_and_marts(spark: SparkSession, payer: dict[str, DataFrame], out_dir: str, salt: str,
-                           as_of: Column | None = None, token_length: int = 12) -> dict[str, DataFrame]:
+                           as_of: Column | None = None, token_length: int = 12,
+                           summary: DataFrame | None = None) -> dict[str, DataFrame]:
     """Publish the three safe tables, then the six marts computed from them; return the marts read back.
 
     The safe tables are built once and written; the marts start from the written
     tables, so de-identification is not repeated per mart. First-enrollment
     attribution needs each span's extract position, which is not published, so it is
-    kept in an unpublished work table beside them. The quality summary is read from
-    ``out_dir`` when already published there, else profiled here.
+    kept in an unpublished work table beside them. Without a quality summary the raw
+    tables are profiled here.
     """
     built = safe_tables.safe_tables(payer, salt, token_length)
     for name, df in built.items():
@@ -89,9 +91,7 @@ def publish_safe_and_marts(spark: SparkSession, payer: dict[str, DataFrame], out
     write_table(built["enrollment_safe"], out_dir, "_enrollment_with_order")
     safe = {name: read_published(spark, out_dir, name) for name in built}
     safe["enrollment_safe"] = spark.read.parquet(f"{out_dir.rstrip('/')}/_enrollment_with_order")
-    try:
-        summary = read_published(spark, out_dir, "ingestion_quality_summary")
-    except LookupError:
+    if summary is None:
         summary = quality.ingestion_quality_summary(payer)
     for name, df in marts.marts(safe, summary, as_of).items():
         write_table(df, out_dir, name)
@@ -112,6 +112,10 @@ def run(
 
     Without ``as_of``, the session's local time is read once at the start, so the
     audit events, the KPI month label and the manifest all carry the same instant.
+
+    The manifest marks a complete refresh: it is emptied first and written last. Tables are
+    built in a work folder and replace the published ones only after the scan for raw
+    identifiers has passed, so a failed run leaves the earlier tables in place.
     """
     if as_of is None:
         now = spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
@@ -120,17 +124,23 @@ def run(
     raw = read_sources(spark, source_dir, ["members", "enrollment", "pharmacy_claims", "column_policy"])
     payer = {k: raw[k] for k in ("members", "enrollment", "pharmacy_claims")}
 
-    summary = quality.ingestion_quality_summary(payer)
-    write_table(summary, out_dir, "ingestion_quality_summary")
-    write_table(privacy.classify_columns(spark, payer, raw["column_policy"]), out_dir, "phi_pii_classification")
-
-    publish_safe_and_marts(spark, payer, out_dir, salt, as_of, token_length)
+    write_table(spark.createDataFrame([], "generated_at timestamp_ntz"), out_dir, "manifest")
+    staging = new_run_dir(spark, "refresh")
+    write_table(quality.ingestion_quality_summary(payer), staging, "ingestion_quality_summary")
+    sources = open_sources(spark, source_dir, list(payer))
+    write_table(privacy.classify_columns(spark, sources, raw["column_policy"]), staging, "phi_pii_classification")
+    summary = read_published(spark, staging, "ingestion_quality_summary")
+    publish_safe_and_marts(spark, payer, staging, salt, as_of, token_length, summary)
 
-    published = {n: read_published(spark, out_dir, n) for n in PUBLISHED_SCHEMAS
-                 if n not in ("audit_log", "quality_issue_rows")}
+    names = [n for n in PUBLISHED_SCHEMAS if n not in ("audit_log", "quality_issue_rows")]
+    published = {n: read_published(spark, staging, n) for n in names}
     ids = privacy.identifier_values(payer["members"], ["member_id", "member_name", "email", "phone", "ssn"])
     privacy.assert_no_identifiers(privacy.reidentification_scan(published, ids))
 
+    for name, df in published.items():
+        write_table(df, out_dir, name, partition_by=SAFE_PARTITIONS.get(name))
+    published = {n: read_published(spark, out_dir, n) for n in names}
+
     append_audit(insights.run_events(spark, as_of), audit_log, f"refresh-{run_id}")
 
     safe = {n: published[n] for n in ("members_safe", "enrollment_safe", "pharmacy_claims_safe")}

@@ -1,6 +1,6 @@
 """Reading raw extracts and published tables, publishing tables and appending audit rows."""
 
-from safemart.sources.raw import MissingSourceError, read_sources, source_path
+from safemart.sources.raw import MissingSourceError, open_sources, read_sources, source_path
 from safemart.sources.published import (
     NotPublishedError,
     append_audit,
@@ -11,6 +11,7 @@ from safemart.sources.published import (
 
 __all__ = [
     "MissingSourceError",
+    "open_sources",
     "read_sources",
     "source_path",
     "NotPublishedError",

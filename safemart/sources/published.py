@@ -28,6 +28,7 @@ CSV_NULL = "\\N"
 # an unquoted \N reads back as null.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "nullValue": CSV_NULL,

@@ -47,7 +47,7 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
         reader = spark.read.format(fmt)
         if fmt == "csv":
-            reader = reader.options(header=True, escape='"', inferSchema=False, ignoreLeadingWhiteSpace=False,
+            reader = reader.options(header=True, multiLine=True, escape='"', inferSchema=False, ignoreLeadingWhiteSpace=False,
                                     ignoreTrailingWhiteSpace=False)
         return reader.load(path)
     except AnalysisException as exc:
@@ -56,6 +56,15 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
         raise
 
 
+def open_sources(spark: SparkSession, folder: str, tables: Iterable[str], fmt: str = "parquet") -> dict[str, DataFrame]:
+    """``tables`` as they lie in ``folder``, undeclared columns included."""
+    opened = {name: _open(spark, source_path(folder, name, fmt), fmt) for name in tables}
+    missing = [name for name, df in opened.items() if df is None]
+    if missing:
+        raise MissingSourceError(missing, {})
+    return opened
+
+
 def read_sources(
     spark: SparkSession,
     folder: str,

@@ -1,4 +1,4 @@
-"""Claim-stream jobs: incremental landing, current-version upsert, live trend and quality.
+"""Claim-stream jobs: live trend and quality.
 
 Claim lines arrive as files in a landing folder (for example one folder per
 received day). The roster is a fixed, static side: each micro-batch is
@@ -98,59 +98,6 @@ def _run(writer, checkpoint: str, until_done: bool, persisted: RosterMatch | Non
     return q
 
 
-# ---- landing into the safe table ------------------------------------------------------------
-
-def land_safe_claims(stream: DataFrame, members: DataFrame, salt: str, table: str, checkpoint: str,
-                     until_done: bool = True) -> StreamingQuery:
-    """Append each batch's surviving lines, as pharmacy_claims_safe rows, to the Parquet table ``table``.
-
-    Spark's file sink commits each batch once in its log, so a restart resumes after the
-    last committed batch and a replayed batch is not written twice.
-    """
-    ids = RosterMatch(members)
-    safe = safe_tables.pharmacy_claims_safe(ids.keep_known(stream), None, salt).drop("source_line")
-    return _run(safe.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint,
-                until_done, ids)
-
-
-def read_landed(spark: SparkSession, table: str) -> DataFrame:
-    return safe_tables.publishable(spark.read.parquet(table), "pharmacy_claims_safe")
-
-
-# ---- current version per claim -------------------------------------------------------------
-
-def land_claim_versions(stream: DataFrame, members: DataFrame, salt: str, log: str, checkpoint: str,
-                        until_done: bool = True) -> StreamingQuery:
-    """Append each batch's surviving lines, with receipt time and extract position, to a version log."""
-    ids = RosterMatch(members)
-    lines = safe_tables.claims_with_parsed_fields(ids.keep_known(stream), None, salt).drop("claim_date")
-    return _run(lines.writeStream.format("parquet").option("path", log).outputMode("append"), checkpoint,
-                until_done, ids)
-
-
-def current_versions(versions: DataFrame) -> DataFrame:
-    """One row per claim id: its line with the greatest ``(received_at, source_line)``.
-
-    A grouped ``max`` over a struct led by the version order: combined map-side, so a
-    claim restated many times costs no more than any other, and replaying a batch, which
-    only repeats rows already present, changes nothing.
-    """
-    cols = ["member_token", "drug_class_category", "claim_month", "paid_amount", "claim_status"]
-    latest = F.max(F.struct("received_at", "source_line", *cols)).alias("v")
-    return versions.groupBy("claim_id").agg(latest).select(
-        "claim_id", *[F.col(f"v.{c}").alias(c) for c in cols], F.col("v.received_at").alias("received_at"))
-
-
-def compact_versions(spark: SparkSession, log: str, snapshot: str) -> DataFrame:
-    """Write the current versions (one row per claim id) as a snapshot table and return it read back.
-
-    The version log stays the source of truth; a snapshot can be rebuilt from it at any
-    time, so writing one never loses a version that arrives later.
-    """
-    current_versions(spark.read.parquet(log)).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
-
-
 # ---- live aggregates -----------------------------------------------------------------------
 
 def _overwrite_each_batch(path: str):

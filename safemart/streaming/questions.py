@@ -10,6 +10,8 @@ is replayed, so nothing is answered or audited twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,17 +30,22 @@ def read_question_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 def answer_stream(stream: DataFrame, answers_path: str, responses: str, audit_log: str, checkpoint: str,
                   until_done: bool = True) -> StreamingQuery:
-    """Answer each new request id once, appending one audit row per id."""
+    """Answer each new request id once, appending one audit row per id.
+
+    Batches are named for the id that Spark keeps in the stream's checkpoint. A retried
+    batch replaces itself; another stream, or one that starts anew, only adds rows.
+    """
     spark = stream.sparkSession
     answers = spark.read.parquet(answers_path)
     fresh = stream.dropDuplicates(["question_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
         out = insights.answer_questions(batch, answers)
-        path = f"{responses}/epoch={epoch}"
+        path = f"{responses}/stream={stream_id}/epoch={epoch}"
         out.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
-        append_audit(insights.audit_events(written), audit_log, f"stream-{epoch}")
+        append_audit(insights.audit_events(written), audit_log, f"stream-{stream_id}-{epoch}")
 
     q = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if until_done:

@@ -84,7 +84,7 @@ def test_policy_refuses_blocked_columns(spark):
         ("member_id", "Identifier", "Medium", "Tokenize", "r"), ("ssn", "PII", "Critical", "Block", "r"),
         ("email", "PII", "High", "Mask", "r"), ("county", "Geography", "Low", "Allow grouped", "r"),
     ], RAW_SCHEMAS["column_policy"])
-    rules = privacy.load_policy(policy)
+    rules = privacy.load_policy(policy, ["member_id", "ssn", "email", "county", "source_line"])
     m = members_frame(spark, [("M1", "Ann Lee", "a@x.org", "555-0101", "912-11-1111", "18-34", "C", "OR", "0.5",
                                "None", 1)])
     out = privacy.apply_policy(m, rules, "s", key_columns=["source_line"])
@@ -92,6 +92,8 @@ def test_policy_refuses_blocked_columns(spark):
     assert out.collect()[0]["email"] == "m***@x.org"
     with pytest.raises(privacy.PolicyViolation):
         privacy.apply_policy(m, rules, "s", keep=["ssn"])
+    with pytest.raises(privacy.PolicyViolation):
+        privacy.apply_policy(m, rules, "s", key_columns=["ssn"])
 
 
 def test_span_overlaps_match_brute_force(spark):
