@@ -1,7 +1,9 @@
-"""Command line: run the governed refresh, or one job, over a folder of extracts.
+"""Command line: run the governed refresh or one job, answer questions, show the audit log.
 
     python -m safemart refresh SOURCE_DIR OUT_DIR AUDIT_LOG_DIR
     python -m safemart job NAME SOURCE_DIR OUT_DIR
+    python -m safemart answer QUESTIONS_DIR PUBLISHED_DIR AUDIT_LOG_DIR OUT_DIR
+    python -m safemart audit AUDIT_LOG_DIR OUT_DIR
 
 The token salt is read from the SAFEMART_SALT environment variable (or the
 session's ``safemart.token.salt``); the shared work and checkpoint folder from
@@ -13,6 +15,7 @@ from __future__ import annotations
 import argparse
 import os
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,16 +39,36 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("name")
     j.add_argument("source_dir")
     j.add_argument("out_dir")
+    a = sub.add_parser("answer", help="answer questions.parquet from published marts and audit every question")
+    a.add_argument("questions_dir")
+    a.add_argument("published_dir")
+    a.add_argument("audit_log")
+    a.add_argument("out_dir")
+    a.add_argument("--batch-id", default=uuid.uuid4().hex, help="repeat a batch under its id to replace it")
+    g = sub.add_parser("audit", help="write the audit log, newest first and numbered, as Parquet")
+    g.add_argument("audit_log")
+    g.add_argument("out_dir")
     args = parser.parse_args(argv)
 
     spark = _session()
     from safemart import session
-    from safemart.plans import jobs, refresh
+    from safemart.operators import insights
+    from safemart.plans import answers, jobs, refresh
+    from safemart.sources import read_audit_log, read_sources
 
     if args.command == "refresh":
         manifest = refresh.run(spark, args.source_dir, args.out_dir, args.audit_log, session.salt(spark))
         print(manifest.toJSON().first())
         return 0
+    if args.command == "answer":
+        questions = read_sources(spark, args.questions_dir, ["questions"], fill_blanks=False)["questions"]
+        answers.answer_batch(questions, args.published_dir, args.out_dir, args.audit_log, args.batch_id)
+        return 0
+    if args.command == "audit":
+        session.ensure_checkpoint_dir(spark)
+        log = insights.audit_recent(read_audit_log(spark, args.audit_log))
+        log.write.mode("overwrite").parquet(args.out_dir)
+        return 0
     fn = getattr(jobs, args.name, None)
     if fn is None or args.name.startswith("_") or not callable(fn):
         print(f"unknown job {args.name!r}", file=sys.stderr)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safemart.functions.text import parse_date, parse_decimal
+from safemart.session import new_run_dir
 
 
 def keep_first(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
@@ -86,6 +87,17 @@ def drop_matched(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.join(parent.select(key), on=key, how="left_anti")
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """The rows, written to the session's work folder and read back.
+
+    A join with them is planned from their true size: broadcast when small, else shuffled
+    with hot keys split, which Spark cannot do for a side that it is still aggregating.
+    """
+    path = new_run_dir(rows.sparkSession, "set_aside")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on ``key`` with null matching null; the key column appears once."""
     r = right.withColumnRenamed(key, "_rk")

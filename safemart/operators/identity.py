@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safemart.functions import is_blank, is_valid_ssn, tokenize
+from safemart.operators.clean import set_aside
 
 
 def _star_edges(keys: DataFrame) -> DataFrame:
     """``(id, rep)`` edges linking every id holding a value to the smallest id holding it."""
-    reps = keys.groupBy("value").agg(F.min("id").alias("rep"))
+    reps = set_aside(keys.groupBy("value").agg(F.min("id").alias("rep"), F.max("id").alias("last")).where("rep < last"))
     return keys.join(reps, "value").where(F.col("id") != F.col("rep")).select("id", "rep").distinct()
 
 
@@ -65,5 +66,5 @@ def identity_clusters(members: DataFrame, salt: str, token_length: int = 12) ->
     comp = connected_components(link_edges(members))
     tok = comp.select("label", tokenize("id", salt, token_length).alias("member_token"))
     per = tok.groupBy("label").agg(F.min("member_token").alias("cluster_token"), F.count("*").alias("cluster_size"))
-    return tok.join(per, "label").where(F.col("cluster_size") >= 2).select(
+    return tok.join(set_aside(per.where("cluster_size >= 2")), "label").select(
         "member_token", "cluster_token", "cluster_size")

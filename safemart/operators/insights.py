@@ -8,6 +8,8 @@ broadcast join on intent: the broadcast side is bounded by the number of intents
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,33 +49,36 @@ def route_questions(questions: DataFrame) -> DataFrame:
 
 # ---- headline rows -------------------------------------------------------------------------
 
-def _top(df: DataFrame, mart: str, label: Column, value: Column, order: list[Column]) -> DataFrame:
-    return df.orderBy(*order).limit(1).select(F.lit(mart).alias("mart"), label.cast("string").alias("label"),
-                                              value.cast("double").alias("value"))
+def _top_rows(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The row of each given mart that its answer is made from (ties to the smallest key)."""
+    order = {
+        "active_members_by_plan": [F.desc("active_members"), F.asc("plan_name"), F.asc("plan_type")],
+        "pbm_spend_by_plan": [F.desc("total_pbm_spend"), F.asc("plan_name"), F.asc("plan_type")],
+        "rx_spend_by_age_group": [F.desc("avg_rx_spend"), F.asc("age_group")],
+        "claims_trend_by_month": [F.desc("claim_month")],
+        "executive_metrics": [F.desc("month")],
+    }
+    return {name: marts[name].orderBy(*keys).limit(1) for name, keys in order.items() if name in marts}
+
+
+HEADLINES = {  # label and value of each mart's headline
+    "active_members_by_plan": ("plan_name", "active_members"),
+    "pbm_spend_by_plan": ("plan_name", "total_pbm_spend"),
+    "rx_spend_by_age_group": ("age_group", "avg_rx_spend"),
+    "claims_trend_by_month": ("claim_month", "total_pbm_spend"),
+    "executive_metrics": ("month", "total_pbm_spend"),
+}
+
+
+def _headline(mart: str) -> list[Column]:
+    label, value = HEADLINES[mart]
+    return [F.col(label).cast("string").alias("label"), F.col(value).cast("double").alias("value")]
 
 
 def headline_rows(marts: dict[str, DataFrame]) -> DataFrame:
-    """The row each answer is made from: one per non-empty mart (ties to the smallest key)."""
-    a = marts["active_members_by_plan"]
-    p = marts["pbm_spend_by_plan"]
-    r = marts["rx_spend_by_age_group"]
-    t = marts["claims_trend_by_month"]
-    e = marts["executive_metrics"]
-    parts = [
-        _top(a, "active_members_by_plan", F.col("plan_name"), F.col("active_members"),
-             [F.desc("active_members"), F.asc("plan_name"), F.asc("plan_type")]),
-        _top(p, "pbm_spend_by_plan", F.col("plan_name"), F.col("total_pbm_spend"),
-             [F.desc("total_pbm_spend"), F.asc("plan_name"), F.asc("plan_type")]),
-        _top(r, "rx_spend_by_age_group", F.col("age_group"), F.col("avg_rx_spend"),
-             [F.desc("avg_rx_spend"), F.asc("age_group")]),
-        _top(t, "claims_trend_by_month", F.col("claim_month"), F.col("total_pbm_spend"),
-             [F.desc("claim_month")]),
-        _top(e, "executive_metrics", F.col("month"), F.col("total_pbm_spend"), [F.desc("month")]),
-    ]
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out
+    """The row each answer is made from: one per given mart that is not empty."""
+    rows = [df.select(F.lit(name).alias("mart"), *_headline(name)) for name, df in _top_rows(marts).items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 # ---- answers ---------------------------------------------------------------------------------
@@ -108,37 +113,39 @@ NO_DATA = {
 }
 
 
+def _sentence(mart: str) -> Column:
+    """The answer text, from the mart's headline row."""
+    parts = {
+        "active_members_by_plan": [F.col("plan_name"), F.lit(" has the most active members: "), _count(F.col("active_members"))],
+        "pbm_spend_by_plan": [F.col("plan_name"), F.lit(" has the highest pharmacy spend: "), _money(F.col("total_pbm_spend"))],
+        "rx_spend_by_age_group": [F.lit("Spend per claim peaks in age group "), F.col("age_group"), F.lit(", at "),
+                                  _money(F.col("avg_rx_spend")), F.lit(" on average")],
+        "claims_trend_by_month": [F.lit("In "), F.col("claim_month"), F.lit(", the latest month, pharmacy spend was "),
+                                  _money(F.col("total_pbm_spend")), F.lit(" across "), _count(F.col("claim_count")), F.lit(" claims")],
+        "executive_metrics": [F.lit("Pharmacy spend up to "), F.col("month"), F.lit(": "), _money(F.col("total_pbm_spend")),
+                              F.lit(". Members: "), _count(F.col("active_members")), F.lit(" active, "),
+                              _count(F.col("high_risk_members")), F.lit(" high-risk. Compliance score: "),
+                              F.col("compliance_score").cast("string")],
+    }
+    return F.concat(*parts[mart], F.lit("."), F.lit(presets.AGGREGATE_NOTICE))
+
+
+def mart_of(intent: str) -> str:
+    """The mart that answers an intent."""
+    return "executive_metrics" if intent == "executive_summary" else intent
+
+
 def answer_table(spark: SparkSession, marts: dict[str, DataFrame]) -> DataFrame:
-    """One row per intent with its answer text, SQL, lineage and privacy fields."""
-    a = marts["active_members_by_plan"].orderBy(F.desc("active_members"), "plan_name", "plan_type").limit(1)
-    p = marts["pbm_spend_by_plan"].orderBy(F.desc("total_pbm_spend"), "plan_name", "plan_type").limit(1)
-    r = marts["rx_spend_by_age_group"].orderBy(F.desc("avg_rx_spend"), "age_group").limit(1)
-    t = marts["claims_trend_by_month"].orderBy(F.desc("claim_month")).limit(1)
-    e = marts["executive_metrics"].limit(1)
-    notice = F.lit(presets.AGGREGATE_NOTICE)
-    facts = [
-        a.select(F.lit("active_members_by_plan").alias("intent"), F.concat(
-            F.col("plan_name"), F.lit(" has the most active members: "), _count(F.col("active_members")),
-            F.lit("."), notice).alias("answer")),
-        p.select(F.lit("pbm_spend_by_plan").alias("intent"), F.concat(
-            F.col("plan_name"), F.lit(" has the highest pharmacy spend: "), _money(F.col("total_pbm_spend")),
-            F.lit("."), notice).alias("answer")),
-        r.select(F.lit("rx_spend_by_age_group").alias("intent"), F.concat(
-            F.lit("The "), F.col("age_group"), F.lit(" age group has the highest average spend per claim: "),
-            _money(F.col("avg_rx_spend")), F.lit("."), notice).alias("answer")),
-        t.select(F.lit("claims_trend_by_month").alias("intent"), F.concat(
-            F.lit("In "), F.col("claim_month"), F.lit(", the latest month, pharmacy spend was "),
-            _money(F.col("total_pbm_spend")), F.lit(" across "), _count(F.col("claim_count")),
-            F.lit(" claims."), notice).alias("answer")),
-        e.select(F.lit("executive_summary").alias("intent"), F.concat(
-            F.lit("For "), F.col("month"), F.lit(": "), _count(F.col("active_members")),
-            F.lit(" active members, pharmacy spend of "), _money(F.col("total_pbm_spend")), F.lit(", "),
-            _count(F.col("high_risk_members")), F.lit(" high-risk members and a compliance score of "),
-            F.col("compliance_score").cast("string"), F.lit("."), notice).alias("answer")),
-    ]
-    found = facts[0]
-    for f in facts[1:]:
-        found = found.unionByName(f)
+    """One row per intent with its answer text, SQL, lineage and privacy fields.
+
+    An intent whose mart is not given, or is empty, says that there are no figures.
+    """
+    top = _top_rows(marts)
+    found = spark.createDataFrame([], "intent string, label string, value double, answer string")
+    for intent in SQL_USED:
+        mart = mart_of(intent)
+        if mart in top:
+            found = found.unionByName(top[mart].select(F.lit(intent).alias("intent"), *_headline(mart), _sentence(mart).alias("answer")))
     intents = spark.createDataFrame(
         [(i, SQL_USED[i], presets.TABLES_USED[i], NO_DATA[i]) for i in SQL_USED]
         + [(presets.BLOCKED_INTENT, presets.NO_SQL, presets.TABLES_USED[presets.BLOCKED_INTENT], None)],
@@ -155,6 +162,8 @@ def answer_table(spark: SparkSession, marts: dict[str, DataFrame]) -> DataFrame:
         .otherwise(F.lit(presets.ALLOWED_PRIVACY)).alias("privacy_status"),
         F.lit(presets.CONFIDENCE).alias("confidence"),
         F.when(blocked, F.lit(presets.BLOCKED_REASON)).otherwise(F.lit(presets.ALLOWED_REASON)).alias("reason"),
+        "label",
+        "value",
     )
 
 
@@ -165,7 +174,7 @@ ANSWER_COLUMNS = ["question_id", "asked_at", "question", "intent", "allowed", "a
 def answer_questions(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """One response per question row (repeats included), joined to its intent's answer."""
     routed = questions.withColumn("intent", route(F.col("question")))
-    return routed.join(F.broadcast(answers), "intent", "left").select(*ANSWER_COLUMNS, "user_role")
+    return routed.join(F.broadcast(answers), "intent", "left").select(*ANSWER_COLUMNS, "user_role", "label", "value")
 
 
 # ---- audit ---------------------------------------------------------------------------------

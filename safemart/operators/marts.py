@@ -53,6 +53,12 @@ def claims_with_member_attributes(claims_safe: DataFrame, members_safe: DataFram
     return join_null_safe(claims_safe, attrs, "member_token")
 
 
+def enrollment_with_risk(enrollment_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
+    """Enrollment rows joined to every members_safe row of their token (null matching null)."""
+    return join_null_safe(enrollment_safe.select("member_token", "plan_name"),
+                          members_safe.select("member_token", "risk_score"), "member_token")
+
+
 # ---- the six published marts ---------------------------------------------------------------
 
 def active_members_by_plan(enrollment_safe: DataFrame, active: str = presets.ACTIVE_STATUS) -> DataFrame:
@@ -93,9 +99,7 @@ def claims_trend_by_month(claims_safe: DataFrame) -> DataFrame:
 
 def high_risk_members_by_plan(enrollment_safe: DataFrame, members_safe: DataFrame,
                               threshold: str = presets.HIGH_RISK_THRESHOLD) -> DataFrame:
-    joined = join_null_safe(enrollment_safe.select("member_token", "plan_name"),
-                            members_safe.select("member_token", "risk_score"), "member_token")
-    agg = joined.groupBy("plan_name").agg(
+    agg = enrollment_with_risk(enrollment_safe, members_safe).groupBy("plan_name").agg(
         F.count_if(F.col("risk_score") >= F.lit(threshold).cast("decimal(18,9)")).alias("high_risk_members"),
         _mean(F.sum("risk_score"), F.count("*")).alias("avg_risk_score"),
     )
@@ -194,11 +198,12 @@ def claim_status_mix_by_month(claims_safe: DataFrame) -> DataFrame:
 
 
 def member_spend_profile(claims_safe: DataFrame, paid: str = presets.PAID_STATUS) -> DataFrame:
+    month = F.to_date("claim_month", "yyyy-MM")  # a date, unlike text, can be aggregated by hash
     return claims_safe.groupBy("member_token").agg(
         F.count("*").alias("claim_count"),
         _money_sum("paid_amount").alias("total_paid"),
-        F.min("claim_month").alias("first_claim_month"),
-        F.max("claim_month").alias("last_claim_month"),
+        F.date_format(F.min(month), "yyyy-MM").alias("first_claim_month"),
+        F.date_format(F.max(month), "yyyy-MM").alias("last_claim_month"),
         F.count_distinct("drug_class_category").alias("drug_class_count"),
         F.count_if(F.col("claim_status") == paid).alias("paid_claims"),
     )
@@ -217,38 +222,54 @@ def top_spending_members(claims_safe: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def calendar_months(spark, first: str, last: str) -> DataFrame:
-    """One row per month from ``first`` to ``last`` (``yyyy-MM``), with its first and last day."""
-    seq = F.sequence(F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01")), F.expr("interval 1 month"))
-    return (
-        spark.range(1)
-        .select(F.explode(seq).alias("month_start"))
-        .select(F.date_format("month_start", "yyyy-MM").alias("month"), "month_start",
-                F.last_day("month_start").alias("month_end"))
+def member_months_by_plan(enrollment_safe: DataFrame, first: str = presets.MEMBER_MONTHS_FROM,
+                          last: str = presets.MEMBER_MONTHS_TO) -> DataFrame:
+    """Distinct covered tokens per plan and calendar month."""
+    months = _covered_months(enrollment_safe, ["plan_name", "plan_type"], F.to_date(F.lit(first + "-01")),
+                             F.to_date(F.lit(last + "-01")))
+    return months.groupBy("plan_name", "plan_type", F.date_format("_m", "yyyy-MM").alias("month")).agg(
+        F.count_distinct("member_token").alias("member_months")
     )
 
 
-def member_months_by_plan(enrollment_safe: DataFrame, first: str = presets.MEMBER_MONTHS_FROM,
-                          last: str = presets.MEMBER_MONTHS_TO) -> DataFrame:
-    """Distinct covered tokens per plan and calendar month.
+def enrollment_movement_by_plan_month(enrollment_safe: DataFrame, first: str = presets.MEMBER_MONTHS_FROM,
+                                      last: str = presets.MEMBER_MONTHS_TO) -> DataFrame:
+    """Members of each plan and month against the month before: new, switched in or out, left.
 
-    Each span is expanded to the months it covers inside the window (at most the
-    window's length per span), so the work grows with spans, never with pairs.
+    A member's month in a plan counts once for that month and once as the past of the
+    next; grouping the two needs no self-join.
+    """
+    start, end = F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01"))
+    held = _covered_months(enrollment_safe, ["plan_id"], F.add_months(start, -1), end)
+    seen = held.select("plan_id", "member_token", F.explode(F.array(
+        F.struct(F.col("_m").alias("m"), F.lit(True).alias("now")),
+        F.struct(F.add_months("_m", 1).alias("m"), F.lit(False).alias("now")))).alias("x")).select("plan_id", "member_token", "x.*")
+    here = seen.where(F.col("m").between(start, end)).groupBy("member_token", "m", "plan_id").agg(
+        F.max("now").alias("now"), F.max(~F.col("now")).alias("before"))
+    anywhere = Window.partitionBy("member_token", "m")
+    here = here.withColumns({"any_now": F.max("now").over(anywhere), "any_before": F.max("before").over(anywhere)})
+    return here.groupBy("plan_id", F.date_format("m", "yyyy-MM").alias("month")).agg(
+        F.count_if("before").alias("opening_members"),
+        F.count_if(F.expr("now and not before and not any_before")).alias("new_members"),
+        F.count_if(F.expr("now and not before and any_before")).alias("switched_in"),
+        F.count_if(F.expr("before and not now and any_now")).alias("switched_out"),
+        F.count_if(F.expr("before and not now and not any_now")).alias("left_members"),
+        F.count_if("now").alias("closing_members"),
+    )
+
+
+def _covered_months(enrollment_safe: DataFrame, columns: list[str], lo: Column, hi: Column) -> DataFrame:
+    """``columns``, token and first day ``_m`` of each month from ``lo`` to ``hi`` that a span covers.
+
+    A span gives at most one row per month, so the work grows with spans, never with pairs.
     """
-    lo = F.to_date(F.lit(first + "-01"))
-    hi = F.to_date(F.lit(last + "-01"))
     start = F.greatest(F.trunc("effective_date", "month"), lo)
     end = F.least(F.coalesce(F.trunc("termination_date", "month"), hi), hi)
     spans = enrollment_safe.where(F.col("member_token").isNotNull()).select(
-        "plan_name", "plan_type", "member_token", start.alias("_s"), end.alias("_e")
+        *columns, "member_token", start.alias("_s"), end.alias("_e")
     ).where(F.col("_s") <= F.col("_e"))
-    months = spans.select(
-        "plan_name", "plan_type", "member_token",
-        F.explode(F.sequence("_s", "_e", F.expr("interval 1 month"))).alias("_m"),
-    )
-    return months.groupBy("plan_name", "plan_type", F.date_format("_m", "yyyy-MM").alias("month")).agg(
-        F.count_distinct("member_token").alias("member_months")
-    )
+    return spans.select(*columns, "member_token",
+                        F.explode(F.sequence("_s", "_e", F.expr("interval 1 month"))).alias("_m"))
 
 
 def pmpm_by_plan_month(spend_by_plan_month: DataFrame, member_months: DataFrame) -> DataFrame:
@@ -266,10 +287,11 @@ def chronic_condition_prevalence_by_plan(enrollment_safe: DataFrame, members_saf
     act = enrollment_safe.where((F.col("status") == active) & F.col("member_token").isNotNull()).select(
         "plan_name", "member_token")
     flags = members_safe.where(F.col("member_token").isNotNull()).select("member_token", "chronic_condition_flag")
-    joined = act.join(flags, "member_token", "inner")
-    return joined.groupBy("plan_name").agg(
-        F.count_distinct("member_token").alias("active_members"),
-        F.count_distinct(F.when(F.col("chronic_condition_flag"), F.col("member_token"))).alias("with_condition"),
+    per_member = act.join(flags, "member_token").groupBy("plan_name", "member_token").agg(
+        F.max("chronic_condition_flag").alias("with_condition"))
+    return per_member.groupBy("plan_name").agg(
+        F.count("*").alias("active_members"),
+        F.count_if("with_condition").alias("with_condition"),
     ).withColumn("share", F.col("with_condition").cast("double") / F.col("active_members").cast("double"))
 
 

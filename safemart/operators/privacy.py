@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from safemart import presets
 from safemart.functions import is_blank, mask_email, mask_name, mask_phone, tokenize
+from safemart.operators import marts
 
 MASKS = {"member_name": mask_name, "email": mask_email, "phone": mask_phone}
 
@@ -133,6 +134,26 @@ def small_cell_suppression(claims_with_members: DataFrame, cells: list[str],
     )
 
 
+def disclosure_check(safe: dict[str, DataFrame], k: int = presets.MIN_CELL_SIZE,
+                     active: str = presets.ACTIVE_STATUS) -> DataFrame:
+    """Rows of the published marts that rest on fewer than ``k`` distinct members."""
+    m, e, c = safe["members_safe"], safe["enrollment_safe"], safe["pharmacy_claims_safe"]
+    behind = {
+        "active_members_by_plan": (e.where(F.col("status") == active), ["plan_name", "plan_type"]),
+        "pbm_spend_by_plan": (marts.claims_with_first_plan(c, e), ["plan_name", "plan_type"]),
+        "rx_spend_by_age_group": (marts.claims_with_member_attributes(c, m), ["age_group"]),
+        "claims_trend_by_month": (c, ["claim_month"]),
+        "high_risk_members_by_plan": (marts.enrollment_with_risk(e, m), ["plan_name"]),
+    }
+    out = None
+    for name, (rows, keys) in behind.items():
+        small = rows.groupBy(*keys).agg(F.count_distinct("member_token").alias("member_count")).where(F.col("member_count") < k)
+        group_2 = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
+        part = small.select(F.lit(name).alias("mart"), F.col(keys[0]).alias("group_1"), group_2.alias("group_2"), "member_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def identifier_values(members: DataFrame, kinds: list[str]) -> DataFrame:
     """Distinct non-blank raw identifier texts, tagged with their kind."""
     out = None

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from safemart import presets
 from safemart.functions import is_blank, is_valid_date, is_valid_number, is_valid_ssn, row_digest
+from safemart.operators.clean import drop_matched, set_aside
 from safemart.schemas import REQUIRED_COLUMNS, SOURCE_TEXT_COLUMNS
 
 
@@ -50,40 +51,41 @@ def _invalid_date(c: str) -> Column:
     return ~is_blank(c) & ~is_valid_date(c)
 
 
-def with_member_match(child: DataFrame, members: DataFrame, key: str = "member_id") -> DataFrame:
-    """Add boolean ``_matched``: the child's key equals some roster key exactly.
+def unmatched_keys(child: DataFrame, members: DataFrame, by: list[Column] | None = None,
+                   key: str = "member_id") -> DataFrame:
+    """Lines per child key that no roster line holds (and per ``by``).
 
-    Distinct roster keys are joined (left outer) so repeats never multiply rows;
-    adaptive execution broadcasts them when small and splits hot child keys.
+    The lines are counted before the join, so that a member with very many of them is a
+    single row of each task by then.
     """
-    ids = members.select(F.col(key).alias("_mk")).distinct().withColumn("_hit", F.lit(True))
-    joined = child.join(ids, child[key] == ids["_mk"], "left")
-    return joined.withColumn("_matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("_mk", "_hit")
+    return drop_matched(child.groupBy(key, *(by or [])).agg(F.count("*").alias("line_count")), members, key)
 
 
 def profile(df: DataFrame, rules: QualityRules, members: DataFrame | None = None) -> DataFrame:
     """One row of counters for one source table: row count, missing, duplicate, date, key, SSN and amount checks."""
     src = rules.source_columns
-    if rules.check_member_key:
-        if members is None:
-            raise ValueError("the member-key check needs the roster")
-        df = with_member_match(df, members)
+    if rules.check_member_key and members is None:
+        raise ValueError("the member-key check needs the roster")
     zero = F.lit(0).cast("bigint")
     missing = sum((F.count_if(_missing(c)) for c in rules.required), zero)
     dates = sum((F.count_if(_invalid_date(c)) for c in rules.date_columns), zero)
-    unmatched = F.count_if(~F.col("_matched")) if rules.check_member_key else zero
     ssns = F.count_if(~is_valid_ssn(rules.ssn_column)) if rules.ssn_column else zero
     amounts = F.count_if(~is_valid_number(rules.amount_column)) if rules.amount_column else zero
     row = row_digest(src)
-    return df.agg(
+    counts = df.agg(
         F.count("*").alias("row_count"),
         missing.cast("bigint").alias("missing_values"),
         (F.count("*") - F.count_distinct(row)).alias("duplicate_rows"),
         dates.cast("bigint").alias("invalid_dates"),
-        unmatched.cast("bigint").alias("unmatched_member_ids"),
+        zero.alias("unmatched_member_ids"),
         ssns.cast("bigint").alias("invalid_ssns"),
         amounts.cast("bigint").alias("null_paid_amounts"),
     )
+    if not rules.check_member_key:
+        return counts
+    unmatched = unmatched_keys(df, members).agg(F.sum("line_count").alias("unmatched_member_ids"))
+    return counts.unionByName(unmatched, allowMissingColumns=True).agg(
+        *(F.coalesce(F.max(c), zero).alias(c) for c in counts.columns))
 
 
 def status(issue_count: Column, review_at: int = presets.REVIEW_AT) -> Column:
@@ -189,25 +191,28 @@ def invalid_numbers(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
 def quality_issue_rows(raw: dict[str, DataFrame], rules: dict[str, QualityRules] = PAYER_RULES) -> DataFrame:
     """Every raw line failing a row-level check, with the ascending list of checks it fails.
 
-    ``duplicate_row`` marks a line equal in all source columns to an earlier line:
-    the earliest ``source_line`` of each content group is computed as a grouped
-    ``min`` (combined map-side) keyed by the row digest and joined back on it.
+    ``duplicate_row`` marks a line equal in all source columns to an earlier line. The
+    contents that occur more than once and the member ids that the roster lacks are few
+    beside the lines; they are found first, set aside and joined to the lines.
     """
     out = None
     for name, r in rules.items():
         df = raw[name]
         if r.check_member_key:
-            df = with_member_match(df, raw["members"])
-        df = df.withColumn("_row", row_digest(r.source_columns))
-        firsts = df.groupBy("_row").agg(F.min("source_line").alias("_first_line"))
-        df = df.join(firsts, "_row", "inner")
+            unknown = set_aside(unmatched_keys(df, raw["members"]).select(
+                F.col("member_id").alias("_unknown_id"), F.lit(True).alias("_unknown")))
+            df = df.join(unknown, df["member_id"].eqNullSafe(unknown["_unknown_id"]), "left")
+        row = row_digest(r.source_columns)
+        df = df.withColumns({"_h1": row["h1"], "_h2": row["h2"]})
+        repeated = df.groupBy("_h1", "_h2").agg(F.min("source_line").alias("_first_line"), F.count("*").alias("_n"))
+        df = df.join(set_aside(repeated.where("_n > 1").drop("_n")), ["_h1", "_h2"], "left")
         checks = {
             "duplicate_row": F.col("source_line") > F.col("_first_line"),
             "invalid_amount": ~is_valid_number(r.amount_column) if r.amount_column else F.lit(False),
             "invalid_date": _any([_invalid_date(c) for c in r.date_columns]),
             "invalid_ssn": ~is_valid_ssn(r.ssn_column) if r.ssn_column else F.lit(False),
             "missing_value": _any([_missing(c) for c in r.required]),
-            "unmatched_member_id": ~F.col("_matched") if r.check_member_key else F.lit(False),
+            "unmatched_member_id": F.col("_unknown") if r.check_member_key else F.lit(False),
         }
         failed = F.filter(F.array(*[F.when(cond, F.lit(k)) for k, cond in sorted(checks.items())]),
                           lambda x: x.isNotNull())
@@ -238,7 +243,7 @@ def duplicate_claims_report(claims: DataFrame) -> DataFrame:
             F.count_distinct(row).alias("distinct_versions"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
-            (F.count_distinct("claim_status") > 1).alias("status_changed"),
+            (F.min("claim_status") != F.max("claim_status")).alias("status_changed"),
         )
         .where(F.col("line_count") >= 2)
     )
@@ -246,19 +251,22 @@ def duplicate_claims_report(claims: DataFrame) -> DataFrame:
 
 def claims_quality_by_received_day(claims: DataFrame, members: DataFrame,
                                    late_after_days: int = presets.LATE_AFTER_DAYS) -> DataFrame:
-    df = with_member_match(claims, members)
     recv = F.to_date("received_at")
     delay = F.datediff(recv, F.try_to_date(F.col("claim_date"), "yyyy-MM-dd"))
     cols = SOURCE_TEXT_COLUMNS["pharmacy_claims"]
     missing = sum((F.count_if(_missing(c)) for c in cols), F.lit(0).cast("bigint"))
-    return df.groupBy(recv.alias("received_date")).agg(
+    counts = claims.groupBy(recv.alias("received_date")).agg(
         F.count("*").alias("row_count"),
         missing.cast("bigint").alias("missing_values"),
         F.count_if(_invalid_date("claim_date")).alias("invalid_dates"),
-        F.count_if(~F.col("_matched")).alias("unmatched_member_ids"),
+        F.lit(0).cast("bigint").alias("unmatched_member_ids"),
         F.count_if(~is_valid_number("paid_amount")).alias("null_paid_amounts"),
         F.count_if(is_valid_date("claim_date") & (delay > late_after_days)).alias("late_lines"),
     )
+    unmatched = unmatched_keys(claims, members, [recv.alias("received_date")]).select(
+        "received_date", F.col("line_count").alias("unmatched_member_ids"))
+    return counts.unionByName(unmatched, allowMissingColumns=True).groupBy("received_date").agg(
+        *(F.sum(c).alias(c) for c in counts.columns[1:]))
 
 
 def late_claims_by_month(claims: DataFrame, late_after_days: int = presets.LATE_AFTER_DAYS) -> DataFrame:

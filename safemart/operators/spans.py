@@ -9,7 +9,8 @@ without gathering any member's spans into one task:
    global order) is read off a second distributed numbering of start and end
    events: a span's end event at event position ``p`` that is the ``q``-th end
    event has exactly ``p - q`` starts before it. That is the last position
-   ``hi`` whose span starts on or before this span's end.
+   ``hi`` whose span starts on or before this span's end. An open end sorts after
+   every day of its token.
 3. Exploding ``(g, hi]`` and equi-joining on the unique key ``g`` yields exactly
    the candidate pairs; the work is proportional to real overlaps.
 """
@@ -37,18 +38,16 @@ def overlapping_spans(enrollment_safe: DataFrame) -> DataFrame:
     )
     sp = with_position(spans, [F.col("member_token"), F.col("s"), F.col("enrollment_id"), F.col("plan_id"),
                                F.asc_nulls_last("e")], "g")
-    last = sp.groupBy("member_token").agg(F.max("g").alias("g_last"))
 
     starts = sp.select("member_token", F.col("s").alias("d"), F.lit(0).alias("kind"), "g")
-    ends = sp.where(F.col("e").isNotNull()).select("member_token", F.col("e").alias("d"), F.lit(1).alias("kind"), "g")
-    event_order = [F.col("member_token"), F.col("d"), F.col("kind"), F.col("g")]
+    ends = sp.select("member_token", F.col("e").alias("d"), F.lit(1).alias("kind"), "g")
+    event_order = [F.col("member_token"), F.asc_nulls_last("d"), F.col("kind"), F.col("g")]
     events = with_position(starts.unionByName(ends), event_order, "p")
-    end_rank = with_position(ends, [F.col("member_token"), F.col("d"), F.col("g")], "q")
+    end_rank = with_position(ends, [F.col("member_token"), F.asc_nulls_last("d"), F.col("g")], "q")
     hi = events.where(F.col("kind") == 1).select("g", "p").join(end_rank.select("g", "q"), "g").select(
         "g", (F.col("p") - F.col("q")).alias("hi"))
 
-    a = sp.join(hi, "g", "left").join(last, "member_token").withColumn("hi", F.coalesce("hi", "g_last"))
-    cand = a.where(F.col("hi") > F.col("g")).select(
+    cand = sp.join(hi, "g").where(F.col("hi") > F.col("g")).select(
         "member_token",
         F.col("enrollment_id").alias("id_x"), F.col("plan_id").alias("plan_x"),
         F.explode(F.sequence(F.col("g") + 1, F.col("hi"))).alias("g"),

@@ -136,7 +136,10 @@ def executive_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def headline_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The row each mart's answers are made from."""
-    return insights.headline_rows(_marts(spark, source_dir))
+    from safemart.plans.refresh import publish_safe_and_marts
+
+    folder = session.new_run_dir(spark, "headline_rows")
+    return insights.headline_rows(publish_safe_and_marts(spark, _raw(spark, source_dir), folder, session.salt(spark)))
 
 
 def spend_by_plan_and_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,6 +186,32 @@ def chronic_condition_prevalence_by_plan(spark: SparkSession, source_dir: str) -
     return marts.chronic_condition_prevalence_by_plan(s["enrollment_safe"], s["members_safe"])
 
 
+def enrollment_movement_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plan's members per month against the month before: new, switched in or out, left."""
+    return marts.enrollment_movement_by_plan_month(_safe(spark, source_dir)["enrollment_safe"])
+
+
+def claims_completion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated full cost of each claim month as of March 2026, beside what came in the end."""
+    from safemart.operators.completion import completion_forecast
+
+    raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
+    lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], session.salt(spark))
+    return completion_forecast(lines, "2026-03")
+
+
+def claim_reversal_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Match reversal notices to claim lines; those without a clean match also go to a table of their own."""
+    from safemart.operators.reversals import match_reversals
+
+    raw = read_sources(spark, source_dir, ["claim_reversals", "pharmacy_claims"], fill_blanks=False)
+    folder = session.new_run_dir(spark, "claim_reversal_matching")
+    write_table(match_reversals(raw["claim_reversals"], raw["pharmacy_claims"]), folder, "reversals")
+    matched = read_published(spark, folder, "reversals")
+    write_table(matched.where("outcome != 'Matched'"), folder, "reversals_to_review")
+    return matched
+
+
 # ---- privacy -----------------------------------------------------------------------------------
 
 def tokenize_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,6 +272,14 @@ def small_cell_suppression(spark: SparkSession, source_dir: str) -> DataFrame:
     return privacy.small_cell_suppression(joined, ["county", "age_group"], presets.MIN_CELL_SIZE)
 
 
+def marts_disclosure_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart rows that rest on fewer than 11 members."""
+    from safemart.plans.refresh import publish_safe
+
+    folder = session.new_run_dir(spark, "marts_disclosure_check")
+    return privacy.disclosure_check(publish_safe(spark, _raw(spark, source_dir), folder, session.salt(spark)))
+
+
 def reidentification_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cells of the safe tables that equal a raw identifier value (none when correct)."""
     raw = _raw(spark, source_dir)
@@ -370,6 +407,32 @@ def answer_questions(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*insights.ANSWER_COLUMNS)
 
 
+def answer_from_published_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the marts, then answer the question log in a run that reads nothing but them."""
+    from safemart.plans.answers import answer_batch
+    from safemart.plans.refresh import publish_safe_and_marts
+
+    run = session.new_run_dir(spark, "published_answers")
+    publish_safe_and_marts(spark, _raw(spark, source_dir), run + "/published", session.salt(spark))
+    answers = answer_batch(_questions(spark, source_dir), run + "/published", run, run + "/audit_log", "questions")
+    return answers.select("question_id", "asked_at", "user_role", "intent", "allowed", "tables_used", "label", "value", "answer")
+
+
+def audit_live_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit each month's questions in a run of its own, then show the stored log newest first."""
+    from safemart.sources import append_audit, read_audit_log
+
+    session.ensure_checkpoint_dir(spark)
+    log = session.new_run_dir(spark, "audit_live_log")
+    append_audit(read_sources(spark, source_dir, ["audit_log"], fill_blanks=False)["audit_log"], log, "history")
+    month = F.coalesce(F.date_format("asked_at", "yyyy-MM"), F.lit("undated"))
+    questions = _questions(spark, source_dir).withColumn("month", month)
+    for row in questions.select("month").distinct().orderBy("month").collect():
+        events = insights.question_audit_events(questions.where(F.col("month") == row.month))
+        append_audit(events, log, f"questions-{row.month}")
+    return insights.audit_recent(read_audit_log(spark, log))
+
+
 # ---- sources and sinks --------------------------------------------------------------------------
 
 def scan_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -593,15 +593,15 @@ texts AS (
   UNION ALL SELECT 'pbm_spend_by_plan',
          (SELECT plan_name || ' has the highest pharmacy spend: ' || {money('v')} || '.' || {notice} FROM p)
   UNION ALL SELECT 'rx_spend_by_age_group',
-         (SELECT 'The ' || age_group || ' age group has the highest average spend per claim: ' || {money('v')}
-                 || '.' || {notice} FROM r)
+         (SELECT 'Spend per claim peaks in age group ' || age_group || ', at ' || {money('v')} || ' on average.'
+                 || {notice} FROM r)
   UNION ALL SELECT 'claims_trend_by_month',
          (SELECT 'In ' || claim_month || ', the latest month, pharmacy spend was ' || {money('v')} || ' across '
                  || {count('n')} || ' claims.' || {notice} FROM t)
   UNION ALL SELECT 'executive_summary',
-         (SELECT 'For ' || month || ': ' || {count('active')} || ' active members, pharmacy spend of '
-                 || {money('spend')} || ', ' || {count('high')} || ' high-risk members and a compliance score of '
-                 || '{presets.COMPLIANCE_SCORE}' || '.' || {notice} FROM k)),
+         (SELECT 'Pharmacy spend up to ' || month || ': ' || {money('spend')} || '. Members: ' || {count('active')}
+                 || ' active, ' || {count('high')} || ' high-risk. Compliance score: {presets.COMPLIANCE_SCORE}.'
+                 || {notice} FROM k)),
 meta AS ({" UNION ALL ".join(
         f"SELECT {_q(i)} AS intent, {_q(SQL_USED[i])} AS sql_used, {_q(NO_DATA[i])} AS no_data" for i in SQL_USED)}),
 routed AS ({ROUTE_QUESTIONS_SQL})"""
@@ -623,6 +623,86 @@ FROM routed q LEFT JOIN texts ON q.intent = texts.intent LEFT JOIN meta ON q.int
 ANSWER_QUESTIONS_SQL = _answers_sql()
 
 
+ANSWER_FROM_PUBLISHED_MARTS_SQL = f"""
+WITH answers AS ({ANSWER_QUESTIONS_SQL}), headlines AS ({HEADLINE_ROWS_SQL}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY question_id, asked_at, question) AS n FROM answers),
+asked AS (SELECT *, row_number() OVER (PARTITION BY question_id, asked_at, question) AS n FROM questions)
+SELECT asked.question_id, asked.asked_at, asked.user_role, intent, allowed, tables_used, label, value, answer
+FROM asked JOIN numbered ON asked.question_id = numbered.question_id AND asked.n = numbered.n
+     AND asked.asked_at IS NOT DISTINCT FROM numbered.asked_at AND asked.question IS NOT DISTINCT FROM numbered.question
+LEFT JOIN headlines ON mart = CASE intent WHEN 'executive_summary' THEN 'executive_metrics' ELSE intent END"""
+
+AUDIT_LIVE_LOG_SQL = f"""
+WITH log AS (SELECT event_time, user_role, question_or_action, allowed_or_blocked, reason, tables_accessed, privacy_status
+             FROM audit_log UNION ALL
+             SELECT event_time, user_role, question_or_action, allowed_or_blocked, reason, tables_accessed, privacy_status
+             FROM ({AUDIT_EVENTS_SQL}))
+SELECT row_number() OVER (ORDER BY event_time DESC, user_role NULLS FIRST, question_or_action NULLS FIRST,
+                          allowed_or_blocked NULLS FIRST, reason NULLS FIRST, tables_accessed NULLS FIRST,
+                          privacy_status NULLS FIRST) AS position, log.* FROM log"""
+
+CLAIM_REVERSAL_MATCHING_SQL = f"""
+WITH n AS (SELECT DISTINCT reversal_id, claim_id, reversed_amount, reason, reversed_at FROM claim_reversals),
+l AS (SELECT claim_id, received_at, source_line, paid_amount FROM pharmacy_claims WHERE NOT {_blank('claim_id')}),
+t AS (SELECT * FROM (
+        SELECT n.reversal_id, l.source_line AS claim_line, l.paid_amount,
+               row_number() OVER (PARTITION BY n.reversal_id ORDER BY l.received_at DESC, l.source_line DESC) AS rn
+        FROM n JOIN l ON n.claim_id = l.claim_id AND l.received_at <= n.reversed_at) WHERE rn = 1),
+j AS (SELECT n.*, t.claim_line, {_num('n.reversed_amount', 18, 2)} AS a, {_num('t.paid_amount', 18, 2)} AS b,
+             count(t.claim_line) OVER (PARTITION BY n.claim_id ORDER BY n.reversed_at, n.reversal_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+      FROM n LEFT JOIN t ON n.reversal_id = t.reversal_id)
+SELECT reversal_id, claim_id, claim_line, reason, reversed_at,
+       CASE WHEN claim_id IS NULL OR claim_id NOT IN (SELECT claim_id FROM l) THEN 'No claim'
+            WHEN claim_line IS NULL THEN 'Too early' WHEN earlier > 0 THEN 'Repeat'
+            WHEN a IS NULL OR b IS NULL OR abs(a) <> abs(b) THEN 'Amount differs' ELSE 'Matched' END AS outcome FROM j"""
+
+CLAIMS_COMPLETION_FORECAST_SQL = _with(SAFE_CTES + """,
+x AS (SELECT claim_month, year(claim_date) * 12 + month(claim_date) AS m, paid_amount,
+             greatest(year(received_at) * 12 + month(received_at) - year(claim_date) * 12 - month(claim_date), 0) AS lag
+      FROM cs WHERE claim_month <= '2026-03'),
+ks AS (SELECT unnest(range(0, 60)) AS k),
+p AS (SELECT x.m, k, sum(CASE WHEN lag <= k THEN paid_amount ELSE 0 END) AS now,
+             sum(CASE WHEN lag <= k + 1 THEN paid_amount ELSE 0 END) AS later FROM x, ks GROUP BY x.m, k),
+f AS (SELECT k, CASE WHEN sum(now) > 0 THEN CAST(sum(later) AS DOUBLE) / CAST(sum(now) AS DOUBLE) ELSE 1 END AS f
+      FROM p WHERE m + k + 1 <= 2026 * 12 + 3 GROUP BY k)""", """
+SELECT claim_month, CAST(sum(CASE WHEN lag <= 2026 * 12 + 3 - m THEN paid_amount ELSE 0 END) AS DECIMAL(38,2)) AS paid_to_date,
+       CAST(sum(CASE WHEN lag <= 2026 * 12 + 3 - m THEN paid_amount ELSE 0 END) AS DOUBLE)
+         * coalesce((SELECT product(f) FROM f WHERE k >= 2026 * 12 + 3 - x.m), 1) AS estimated_total,
+       CAST(sum(paid_amount) AS DECIMAL(38,2)) AS actual_total
+FROM x GROUP BY claim_month, m""")
+
+ENROLLMENT_MOVEMENT_BY_PLAN_MONTH_SQL = _with(SAFE_CTES + """,
+d AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2024-12-01', DATE '2026-07-01', INTERVAL 1 MONTH) t(d)),
+p AS (SELECT DISTINCT member_token AS t, plan_id, d FROM es JOIN d ON effective_date <= last_day(d)
+      AND (termination_date IS NULL OR termination_date >= d) WHERE member_token IS NOT NULL),
+b AS (SELECT t, plan_id, CAST(d + INTERVAL 1 MONTH AS DATE) AS d FROM p),
+g AS (SELECT t, plan_id, d FROM p UNION SELECT t, plan_id, d FROM b),
+s AS (SELECT g.plan_id, g.d, p.t IS NOT NULL AS now, b.t IS NOT NULL AS before,
+             (g.t, g.d) IN (SELECT (t, d) FROM p) AS any_now, (g.t, g.d) IN (SELECT (t, d) FROM b) AS any_before
+      FROM g LEFT JOIN p ON g.t = p.t AND g.plan_id = p.plan_id AND g.d = p.d
+             LEFT JOIN b ON g.t = b.t AND g.plan_id = b.plan_id AND g.d = b.d
+      WHERE g.d BETWEEN DATE '2025-01-01' AND DATE '2026-06-01')""", """
+SELECT plan_id, strftime(d, '%Y-%m') AS month, count(*) FILTER (WHERE before) AS opening_members,
+       count(*) FILTER (WHERE now AND NOT before AND NOT any_before) AS new_members,
+       count(*) FILTER (WHERE now AND NOT before AND any_before) AS switched_in,
+       count(*) FILTER (WHERE before AND NOT now AND any_now) AS switched_out,
+       count(*) FILTER (WHERE before AND NOT now AND NOT any_now) AS left_members,
+       count(*) FILTER (WHERE now) AS closing_members
+FROM s GROUP BY plan_id, d""")
+
+MARTS_DISCLOSURE_CHECK_SQL = _with(SAFE_CTES, """
+SELECT * FROM (
+  SELECT 'active_members_by_plan' AS mart, plan_name AS group_1, plan_type AS group_2, count(DISTINCT member_token) AS member_count
+  FROM es WHERE status = 'Active' GROUP BY plan_name, plan_type
+  UNION ALL SELECT 'pbm_spend_by_plan', plan_name, plan_type, count(DISTINCT member_token) FROM c_plan GROUP BY plan_name, plan_type
+  UNION ALL SELECT 'rx_spend_by_age_group', age_group, NULL, count(DISTINCT member_token) FROM c_mem GROUP BY age_group
+  UNION ALL SELECT 'claims_trend_by_month', claim_month, NULL, count(DISTINCT member_token) FROM cs GROUP BY claim_month
+  UNION ALL SELECT 'high_risk_members_by_plan', plan_name, NULL, count(DISTINCT es.member_token)
+  FROM es JOIN ms ON es.member_token IS NOT DISTINCT FROM ms.member_token GROUP BY plan_name)
+WHERE member_count < 11""")
+
+
 def _policy_list(action: str) -> str:
     return (f"coalesce((SELECT list(column_name ORDER BY column_name) FROM column_policy "
             f"WHERE action = {_q(action)}), [])")

@@ -74,23 +74,31 @@ def manifest(counts: DataFrame, policy: DataFrame, as_of: Column,
     )
 
 
+def publish_safe(spark: SparkSession, payer: dict[str, DataFrame], out_dir: str, salt: str,
+                 token_length: int = 12) -> dict[str, DataFrame]:
+    """Publish the three safe tables and return them read back.
+
+    First-enrollment attribution needs each span's extract position, which is not
+    published; the returned enrollment comes from an unpublished work table that has it.
+    """
+    built = safe_tables.safe_tables(payer, salt, token_length)
+    ordered = spark.read.parquet(write_table(built["enrollment_safe"], out_dir, "_enrollment_with_order"))
+    built["enrollment_safe"] = ordered
+    for name, df in built.items():
+        write_table(safe_tables.publishable(df, name), out_dir, name, partition_by=SAFE_PARTITIONS.get(name))
+    return {name: read_published(spark, out_dir, name) for name in built} | {"enrollment_safe": ordered}
+
+
 def publish_safe_and_marts(spark: SparkSession, payer: dict[str, DataFrame], out_dir: str, salt: str,
                            as_of: Column | None = None, token_length: int = 12,
                            summary: DataFrame | None = None) -> dict[str, DataFrame]:
     """Publish the three safe tables, then the six marts computed from them; return the marts read back.
 
     The safe tables are built once and written; the marts start from the written
-    tables, so de-identification is not repeated per mart. First-enrollment
-    attribution needs each span's extract position, which is not published, so it is
-    kept in an unpublished work table beside them. Without a quality summary the raw
-    tables are profiled here.
+    tables, so de-identification is not repeated per mart. Without a quality
+    summary the raw tables are profiled here.
     """
-    built = safe_tables.safe_tables(payer, salt, token_length)
-    for name, df in built.items():
-        write_table(safe_tables.publishable(df, name), out_dir, name, partition_by=SAFE_PARTITIONS.get(name))
-    write_table(built["enrollment_safe"], out_dir, "_enrollment_with_order")
-    safe = {name: read_published(spark, out_dir, name) for name in built}
-    safe["enrollment_safe"] = spark.read.parquet(f"{out_dir.rstrip('/')}/_enrollment_with_order")
+    safe = publish_safe(spark, payer, out_dir, salt, token_length)
     if summary is None:
         summary = quality.ingestion_quality_summary(payer)
     for name, df in marts.marts(safe, summary, as_of).items():

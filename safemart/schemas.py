@@ -42,6 +42,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "members": _schema(*[(c, S) for c in MEMBER_COLUMNS], ("source_line", L)),
     "enrollment": _schema(*[(c, S) for c in ENROLLMENT_COLUMNS], ("source_line", L)),
     "pharmacy_claims": _schema(*[(c, S) for c in CLAIM_COLUMNS], ("received_at", TS), ("source_line", L)),
+    "claim_reversals": _schema(
+        ("reversal_id", L), ("claim_id", S), ("reversed_amount", S), ("reason", S), ("reversed_at", TS),
+    ),
     "questions": _schema(("question_id", L), ("asked_at", TS), ("user_role", S), ("question", S)),
     "audit_log": _schema(
         ("event_time", TS), ("user_role", S), ("question_or_action", S), ("allowed_or_blocked", S),

@@ -15,7 +15,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["members", "enrollment", "pharmacy_claims", "questions", "audit_log", "column_policy"]
+TABLES = ["members", "enrollment", "pharmacy_claims", "claim_reversals", "questions", "audit_log",
+          "column_policy"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -67,6 +67,12 @@ CASES = {
     "pbm_spend_by_plan_current_versions": R.PBM_SPEND_BY_PLAN_CURRENT_VERSIONS_SQL,
     "answer_questions": R.ANSWER_QUESTIONS_SQL,
     "governed_refresh": R.GOVERNED_REFRESH_SQL,
+    "answer_from_published_marts": R.ANSWER_FROM_PUBLISHED_MARTS_SQL,
+    "audit_live_log": R.AUDIT_LIVE_LOG_SQL,
+    "claim_reversal_matching": R.CLAIM_REVERSAL_MATCHING_SQL,
+    "claims_completion_forecast": R.CLAIMS_COMPLETION_FORECAST_SQL,
+    "enrollment_movement_by_plan_month": R.ENROLLMENT_MOVEMENT_BY_PLAN_MONTH_SQL,
+    "marts_disclosure_check": R.MARTS_DISCLOSURE_CHECK_SQL,
 }
 
 
