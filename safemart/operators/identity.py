@@ -47,17 +47,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.col("src").alias("id"), "label").checkpoint()
     while True:
         from_neighbours = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        merged = merged.checkpoint()
+            F.col("dst").alias("id"), "label", F.lit(None).alias("old"))
+        merged = labels.withColumn("old", F.col("label")).unionByName(from_neighbours).groupBy("id").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")).checkpoint()
         parents = merged.select(F.col("id").alias("label"), F.col("label").alias("parent"))
         jumped = merged.join(parents, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            "id", F.least(F.col("label"), F.coalesce(F.col("parent"), F.col("label"))).alias("label"), "old").checkpoint()
+        labels = jumped.drop("old")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return labels
 
 

@@ -247,6 +247,13 @@ def blocked_questions_by_role_day(audit_log: DataFrame) -> DataFrame:
     )
 
 
+def requests_by_role_day(audit_log: DataFrame) -> DataFrame:
+    """Audited requests per day and role, and how many of them were allowed and blocked."""
+    return blocked_questions_by_role_day(audit_log).select(
+        "event_date", "user_role", (F.col("allowed_events") + F.col("blocked_events")).alias("requests"),
+        F.col("allowed_events").alias("allowed_requests"), F.col("blocked_events").alias("blocked_requests"))
+
+
 def question_intent_mix_by_day(questions: DataFrame) -> DataFrame:
     return questions.groupBy(F.to_date("asked_at").alias("asked_date"),
                              route(F.col("question")).alias("intent")).agg(

@@ -71,30 +71,37 @@ def active_members_by_plan(enrollment_safe: DataFrame, active: str = presets.ACT
 
 
 def pbm_spend_by_plan(claims_safe: DataFrame, enrollment_safe: DataFrame) -> DataFrame:
-    agg = (
+    return ranked_plan_spend(
         claims_with_first_plan(claims_safe, enrollment_safe)
         .groupBy("plan_name", "plan_type")
         .agg(_money_sum("paid_amount").alias("total_pbm_spend"), F.count("*").alias("claim_count"))
     )
-    return _ranked(agg, [F.desc("total_pbm_spend"), F.asc("plan_name"), F.asc("plan_type")])
+
+
+def ranked_plan_spend(totals: DataFrame) -> DataFrame:
+    return _ranked(totals, [F.desc("total_pbm_spend"), F.asc("plan_name"), F.asc("plan_type")])
 
 
 def rx_spend_by_age_group(claims_safe: DataFrame, members_safe: DataFrame) -> DataFrame:
-    agg = (
+    return ranked_age_group_spend(
         claims_with_member_attributes(claims_safe, members_safe)
         .groupBy("age_group")
         .agg(_money_sum("paid_amount").alias("total_rx_spend"), F.count("*").alias("claim_count"))
-        .select("age_group", _mean(F.col("total_rx_spend"), F.col("claim_count")).alias("avg_rx_spend"),
-                "total_rx_spend", "claim_count")
     )
-    return _ranked(agg, [F.asc("age_group")])
+
+
+def ranked_age_group_spend(totals: DataFrame) -> DataFrame:
+    mean = _mean(F.col("total_rx_spend"), F.col("claim_count")).alias("avg_rx_spend")
+    return _ranked(totals.select("age_group", mean, "total_rx_spend", "claim_count"), [F.asc("age_group")])
 
 
 def claims_trend_by_month(claims_safe: DataFrame) -> DataFrame:
-    agg = claims_safe.groupBy("claim_month").agg(
-        _money_sum("paid_amount").alias("total_pbm_spend"), F.count("*").alias("claim_count")
-    )
-    return _ranked(agg, [F.asc("claim_month")])
+    return ranked_months(claims_safe.groupBy("claim_month").agg(
+        _money_sum("paid_amount").alias("total_pbm_spend"), F.count("*").alias("claim_count")))
+
+
+def ranked_months(totals: DataFrame) -> DataFrame:
+    return _ranked(totals, [F.asc("claim_month")])
 
 
 def high_risk_members_by_plan(enrollment_safe: DataFrame, members_safe: DataFrame,

@@ -17,10 +17,12 @@ without gathering any member's spans into one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from safemart.operators.clean import with_position
+from safemart.operators.clean import set_aside, with_position
+
+OPEN_END = "9999-12-31"
 
 
 def overlapping_spans(enrollment_safe: DataFrame) -> DataFrame:
@@ -71,3 +73,36 @@ def overlapping_spans(enrollment_safe: DataFrame) -> DataFrame:
     key = ["member_token", "enrollment_id_a", "enrollment_id_b"]
     best = F.min(F.struct("overlap_start", "plan_id_a", "plan_id_b")).alias("f")
     return out.groupBy(*key).agg(best).select(*key, "f.plan_id_a", "f.plan_id_b", "f.overlap_start")
+
+
+def _with_overlap_count(spans: DataFrame, group: Column, name: str) -> DataFrame:
+    """Add how many other spans of its group each span meets, counted by calendar day.
+
+    A span meets all spans of its group but those that end before it starts and those that
+    start after it ends. So two running totals per day are enough, and no pair is formed.
+    """
+    spans = spans.withColumn("_group", group)
+    events = spans.select("_group", F.col("first").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")).unionByName(
+        spans.select("_group", F.col("last").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
+    by_day = Window.partitionBy("_group").orderBy("day")
+    days = set_aside(events.groupBy("_group", "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")).select(
+        "_group", "day", F.sum("starts").over(by_day).alias("_begun"), (F.sum("ends").over(by_day) - F.col("ends")).alias("_over")))
+    begun = days.select("_group", F.col("day").alias("last"), "_begun")
+    over = days.select("_group", F.col("day").alias("first"), "_over")
+    counted = spans.join(begun, ["_group", "last"]).join(over, ["_group", "first"])
+    return counted.withColumn(name, F.col("_begun") - F.col("_over") - 1).drop("_group", "_begun", "_over")
+
+
+def overlapping_unowned_spans(enrollment_safe: DataFrame) -> DataFrame:
+    """Spans without a member token that overlap others without one, with how many they overlap.
+
+    Repeated lines are one span; an open end is later than any date; a span that ends
+    before it starts overlaps nothing.
+    """
+    columns = ["enrollment_id", "plan_id", "effective_date", "termination_date"]
+    spans = enrollment_safe.where(F.col("member_token").isNull()).select(*columns).distinct().withColumns({
+        "first": F.col("effective_date"), "last": F.coalesce("termination_date", F.lit(OPEN_END).cast("date"))})
+    spans = spans.where(F.col("first") <= F.col("last"))
+    counted = _with_overlap_count(spans, F.struct(F.lit(0)), "overlapping_spans")
+    counted = _with_overlap_count(counted.where("overlapping_spans > 0"), F.struct("plan_id"), "same_plan_spans")
+    return counted.select(*columns, "overlapping_spans", "same_plan_spans")

@@ -476,6 +476,13 @@ def enrollment_span_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return overlapping_spans(_safe(spark, source_dir)["enrollment_safe"])
 
 
+def enrollment_span_overlaps_blank_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrollment spans without a member id that overlap others of their kind."""
+    from safemart.operators.spans import overlapping_unowned_spans
+
+    return overlapping_unowned_spans(_safe(spark, source_dir)["enrollment_safe"])
+
+
 def approx_distinct_members_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct active members per plan."""
     from safemart.operators.approx import approx_active_members_by_plan
@@ -508,6 +515,16 @@ def high_risk_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return high_risk_scores(s["members_safe"], s["pharmacy_claims_safe"])
 
 
+def member_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast pharmacy spend per member for the second quarter of 2026, beside what it came to."""
+    from safemart.operators.forecast import spend_forecast
+
+    raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
+    salt = session.salt(spark)
+    lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], salt)
+    return spend_forecast(safe_tables.members_safe(raw["members"], salt), lines, "2026-04-01")
+
+
 # ---- the whole run ---------------------------------------------------------------------------------
 
 def governed_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -528,6 +545,15 @@ def governed_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.run(spark, source_dir, run + "/published", run + "/audit_log", session.salt(spark), as_of)
 
 
+def marts_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three claim marts, kept current by folding in one month of received lines after another."""
+    from safemart.plans import mart_loads
+
+    folder = session.new_run_dir(spark, "marts_incremental_refresh")
+    mart_loads.fold_in_loads(_raw(spark, source_dir), session.salt(spark), folder)
+    return mart_loads.published_spend(spark, folder)
+
+
 def members_safe_merge(spark: SparkSession, source_dir: str, batches: int = 10) -> DataFrame:
     """Merge the roster into members_safe in consecutive source_line batches, insert-only."""
     from safemart.streaming import members_merge

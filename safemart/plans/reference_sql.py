@@ -722,3 +722,24 @@ SELECT (SELECT max(received_at) FROM pharmacy_claims) AS generated_at,
        {_policy_list('Aggregate only')} AS aggregate_only_columns,
        ['executive_metrics', 'active_members_by_plan', 'pbm_spend_by_plan', 'rx_spend_by_age_group',
         'claims_trend_by_month'] AS allowed_tables""")
+
+ENROLLMENT_SPAN_OVERLAPS_BLANK_IDS_SQL = _with(SAFE_CTES + """,
+sp AS (SELECT row_number() OVER () AS i, *, coalesce(termination_date, DATE '9999-12-31') AS last FROM (
+         SELECT DISTINCT enrollment_id, plan_id, effective_date, termination_date FROM es WHERE member_token IS NULL)),
+ok AS (SELECT * FROM sp WHERE effective_date <= last)""", """
+SELECT x.enrollment_id, x.plan_id, x.effective_date, x.termination_date, count(*) AS overlapping_spans,
+       count(*) FILTER (WHERE x.plan_id = y.plan_id) AS same_plan_spans
+FROM ok x JOIN ok y ON x.i <> y.i AND greatest(x.effective_date, y.effective_date) <= least(x.last, y.last)
+GROUP BY ALL""")
+
+MARTS_INCREMENTAL_REFRESH_SQL = _with(SAFE_CTES, """
+SELECT 'pbm_spend_by_plan' AS mart, plan_name AS group_1, plan_type AS group_2,
+       CAST(sum(paid_amount) AS DECIMAL(38,2)) AS total_spend, count(*) AS claim_count FROM c_plan GROUP BY ALL
+UNION ALL SELECT 'rx_spend_by_age_group', age_group, NULL, CAST(sum(paid_amount) AS DECIMAL(38,2)), count(*) FROM c_mem GROUP BY ALL
+UNION ALL SELECT 'claims_trend_by_month', claim_month, NULL, CAST(sum(paid_amount) AS DECIMAL(38,2)), count(*) FROM cs GROUP BY ALL""")
+
+QUESTIONS_ANSWERED_PER_ROLE_DAY_SQL = f"""
+SELECT CAST(asked_at AS DATE) AS event_date, user_role, count(*) AS requests,
+       count(*) FILTER (WHERE intent <> 'blocked') AS allowed_requests,
+       count(*) FILTER (WHERE intent = 'blocked') AS blocked_requests
+FROM (SELECT DISTINCT question_id, asked_at, user_role, intent FROM ({ROUTE_QUESTIONS_SQL})) GROUP BY 1, 2"""

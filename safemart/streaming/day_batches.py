@@ -22,7 +22,7 @@ DAYS_AT_ONCE = 8
 _DAY = re.compile(r"day=([^/]*)-[0-9a-f]{32}/_SUCCESS$")
 
 
-def _complete(spark: SparkSession, pattern: str) -> list[str]:
+def complete(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the success marks that match a file pattern, in order."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
@@ -31,7 +31,7 @@ def _complete(spark: SparkSession, pattern: str) -> list[str]:
 
 def landed_days(spark: SparkSession, folder: str) -> dict[str, str]:
     """The folder of each complete day under ``folder``."""
-    return {_DAY.search(p)[1]: p.removesuffix("/_SUCCESS") for p in _complete(spark, f"{folder}/day=*/_SUCCESS")}
+    return {_DAY.search(p)[1]: p.removesuffix("/_SUCCESS") for p in complete(spark, f"{folder}/day=*/_SUCCESS")}
 
 
 def land_days(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], folder: str) -> dict[str, str]:
@@ -80,7 +80,7 @@ def upsert_current_claims(claims: DataFrame, members: DataFrame, salt: str, fold
     land_days(claims, lambda batch: latest_lines(
         safe_tables.claims_with_parsed_fields(batch, roster, salt).drop("claim_date")), f"{folder}/days")
     roster.unpersist()
-    versions = [p.removesuffix("/_SUCCESS") for p in _complete(spark, f"{folder}/current/version=*/_SUCCESS")]
+    versions = [p.removesuffix("/_SUCCESS") for p in complete(spark, f"{folder}/current/version=*/_SUCCESS")]
     days = landed_days(spark, f"{folder}/days")
     merged = {r.day for r in spark.read.parquet(_merged_days(versions[-1])).collect()} if versions else set()
     new = sorted(set(days) - merged)

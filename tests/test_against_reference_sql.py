@@ -73,6 +73,8 @@ CASES = {
     "claims_completion_forecast": R.CLAIMS_COMPLETION_FORECAST_SQL,
     "enrollment_movement_by_plan_month": R.ENROLLMENT_MOVEMENT_BY_PLAN_MONTH_SQL,
     "marts_disclosure_check": R.MARTS_DISCLOSURE_CHECK_SQL,
+    "marts_incremental_refresh": R.MARTS_INCREMENTAL_REFRESH_SQL,
+    "enrollment_span_overlaps_blank_ids": R.ENROLLMENT_SPAN_OVERLAPS_BLANK_IDS_SQL,
 }
 
 

@@ -12,6 +12,7 @@ from safemart.operators import clean, insights, marts, privacy, quality, safe_ta
 from safemart.operators.spans import overlapping_spans
 from safemart.operators.identity import identity_clusters
 from safemart.schemas import RAW_SCHEMAS
+from tests.conftest import data_dir
 
 
 def members_frame(spark, rows):
@@ -257,3 +258,21 @@ def test_roster_match_broadcast_and_salted_agree(spark, max_broadcast):
     flags = {r["source_line"]: r["_matched"] for r in match.flag_known(lines).collect()}
     assert len(flags) == 54 and flags[61] is False and flags[63] is False and flags[0] is True
     match.release()
+
+
+def test_spend_forecast_ranks_members_and_ignores_late_knowledge(spark):
+    """The forecast orders members well, is near in sum, and does not move with later lines."""
+    from safemart.operators.forecast import spend_forecast
+    from safemart.plans import jobs
+
+    raw = jobs._raw(spark, data_dir("sf0.01"), ["members", "pharmacy_claims"])
+    members = safe_tables.members_safe(raw["members"], "salt")
+    lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], "salt")
+    got = spend_forecast(members, lines, "2026-04-01").toPandas().set_index("member_token").sort_index()
+    actual = got.actual_spend.astype(float)
+    assert got.forecast_spend.rank().corr(actual.rank()) >= 0.5
+    assert abs(got.forecast_spend.sum() / actual.sum() - 1) <= 0.4
+    known = spend_forecast(members, lines.where("received_at < '2026-04-01'"), "2026-04-01").toPandas()
+    known = known.set_index("member_token").sort_index()
+    assert (known.forecast_spend - got.forecast_spend).abs().max() < 1e-9
+    assert (known.actual_spend == 0).all()
