@@ -312,8 +312,8 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     members = stored(join_ngrams(docs, size, percent).where("group is not null").groupBy("group", "doc_id", "text_key").agg(
         F.count(F.lit(1)).alias("times")))
     key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
-    best = members.groupBy("group").agg(F.min(key).alias("best"), F.sum("times").alias("rows")).where("rows > 1")
-    marked = members.join(best, "group").select(
+    best = stored(members.groupBy("group").agg(F.min(key).alias("best"), F.sum("times").alias("rows")).where("rows > 1"))
+    marked = members.join(broadcast_if_small(best), "group").select(
         F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "times", (key == F.col("best")).alias("stays"))
     marked = stored(marked.where("not stays or times > 1"))
     keyed = docs.withColumn("_key", F.xxhash64("text"))
