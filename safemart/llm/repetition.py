@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safemart.llm.words import RangeHash, mix, ngrams, slices, split_words, text_bytes
+from safemart.llm.words import RangeHash, Words, mix, ngrams, slices, split_words, text_bytes
 
 BASE_NGRAM = 5
 COLUMN = "repetition"
@@ -33,6 +33,10 @@ class RepetitionRules:
     n-gram length, the largest share of word characters inside n-grams found twice or
     more; max_line_chars the share inside lines equal to an earlier one; max_symbols the
     symbols for each word.
+
+    Any long text repeats most of its short n-grams. So those of up to max_windowed_ngram
+    words count as repeated only within the same window_words words, and the share is the
+    mean of all these windows, each weighted by its characters.
     """
 
     min_words: int = 10
@@ -40,6 +44,8 @@ class RepetitionRules:
     max_ngram_chars: dict[int, float] = field(default_factory=lambda: {2: 0.65, 3: 0.4, 8: 0.25, 12: 0.22})
     max_line_chars: float = 0.4
     max_symbols: float = 0.3
+    max_windowed_ngram: int = 3
+    window_words: int = 10_000
 
 
 def _repeated(text: np.ndarray, hashed: np.ndarray) -> np.ndarray:
@@ -89,13 +95,17 @@ def _measure(column: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
     whole = np.maximum(out["word_chars"], 1)
     rejected = per_text(line_text, again * (points[end] - points[start])) > rules.max_line_chars * whole
     rejected |= out["n_symbols"] > rules.max_symbols * out["n_words"]
-    for length in sorted({BASE_NGRAM, *rules.max_ngram_chars}):
-        first, hashed = ngrams(words, length)
-        covered = _covered(first[_repeated(words.text[first], hashed)], length, len(words.text))
-        if length == BASE_NGRAM:
-            out["n_repeat_words"] = per_text(words.text, covered)
-        if length in rules.max_ngram_chars:
-            rejected |= per_text(words.text, covered * chars) > rules.max_ngram_chars[length] * whole
+    place = np.arange(len(words.text)) - (np.cumsum(out["n_words"]) - out["n_words"])[words.text]
+    windowed = words._replace(text=np.cumsum(place % rules.window_words == 0))
+
+    def covered(parts: Words, length: int) -> np.ndarray:
+        first, hashed = ngrams(parts, length)
+        return _covered(first[_repeated(parts.text[first], hashed)], length, len(parts.text))
+
+    out["n_repeat_words"] = per_text(words.text, covered(words, BASE_NGRAM))
+    for length, share in rules.max_ngram_chars.items():
+        parts = windowed if length <= rules.max_windowed_ngram else words
+        rejected |= per_text(words.text, covered(parts, length) * chars) > share * whole
     out["base_failed"] = (out["n_words"] < rules.min_words) | (
         100 * out["n_repeat_words"] > rules.max_repeat_percent * out["n_words"]
     )

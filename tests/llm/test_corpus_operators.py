@@ -130,6 +130,17 @@ def test_repetition_counts(docs, nothing):
     assert repetition.measure_repetition(nothing).count() == 0
 
 
+def test_long_natural_texts_are_kept(docs):
+    """Word frequencies fall as in natural prose; the words are numbers."""
+    draw = np.random.default_rng(4)
+    book = " ".join(map(str, (draw.pareto(0.9, 400_000) * 20).astype(np.int64)))
+    few_words = " ".join(map(str, draw.integers(0, 60, 30_000)))
+    rows = docs.sparkSession.createDataFrame([(1, book), (2, few_words)], "doc_id long, text string")
+    found = {r.doc_id: r.repetition for r in repetition.measure_repetition(rows).collect()}
+    assert not found[1].base_failed and not found[2].base_failed
+    assert found[1].kept and not found[2].kept
+
+
 def test_contained_items_are_found_in_long_documents(spark, docs, nothing):
     item = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (4, item + " other words that are nowhere " * 3)],
