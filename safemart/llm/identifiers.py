@@ -2,28 +2,34 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These
 seeds mark the words around them as contexts. Spark then scores the graph of contexts and
-values in turns: a context is trusted when most of the values it holds are known
-identifiers of one kind, and an unknown value becomes an identifier when trusted contexts
-hold it. Newly found values count as known in the next turn.
+values in turns: a context is trusted when most of the different words it holds are known
+identifiers of one kind, and any other word is an identifier where trusted contexts hold it.
+Newly found values are identifiers wherever they stand and count as known in the next turn,
+except words that may be ordinary ones: no digit or at sign, and mostly in other contexts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from safemart.llm.joins import broadcast_if_small, stored
 from safemart.session import ensure_checkpoint_dir
 
 KINDS = ["email", "ip", "card", "phone"]
 TURNS = 3
 MIN_KNOWN = 5
 MIN_TRUST = 0.8
+FILTER_SIZE = 1 << 22
+REMEMBERED_WORDS = 500_000
 
 _MAYBE = re.compile("[0-9@]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -32,13 +38,15 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_VALUE = re.compile(r"[0-9@][^\s]*")
+_VALUE = re.compile(r"\S+")
 _WORD = re.compile(r"\w+")
 
 SPAN = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")
 SPANS = T.ArrayType(SPAN)
 _VALUES = T.ArrayType(T.StructType([*SPAN, T.StructField("value", T.StringType()),
                                     T.StructField("contexts", T.ArrayType(T.StringType()))]))
+_PLACE = {"text_key": pa.int64(), "start": pa.int32(), "end": pa.int32(), "value": pa.string(), "formed": pa.bool_(),
+          "contexts": pa.list_(pa.string())}
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,25 +93,78 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return [" ".join(before) + " _"] * (len(before) == 2) + [f"{w} _ {after[0]}" for w in before[-1:] if after]
 
 
-def _values(text: str | None, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Known identifiers, and all other words with a digit or at sign, with their contexts."""
-    if not text or not _MAYBE.search(text):
-        return []
-    found, free, taken = list(spans), 0, sorted((a, b) for _, a, b in spans)
-    for match in _VALUE.finditer(text):
-        start, end = match.span()
-        while start > free and not text[start - 1].isspace():
-            start -= 1
-        free = end
-        word = text[start:end]
-        end = start + len(word.rstrip(".,;:!?\"')]}#*$%&"))
-        start += len(word) - len(word.lstrip("\"'([{#*$%&"))
-        while taken and taken[0][1] <= start:
-            taken.pop(0)
-        if end - start >= 5 and not (taken and taken[0][0] < end):
-            found.append((None, start, end))
-    return [{"kind": k, "start": a, "end": b, "value": hashlib.md5(text[a:b].encode()).hexdigest(),
-             "contexts": _contexts(text, a, b)} for k, a, b in found]
+def _digest(value: str) -> str:
+    return hashlib.md5(value.encode()).hexdigest()
+
+
+def _trimmed(word: str) -> tuple[int, int]:
+    """Where a word begins and ends without the marks around it."""
+    return len(word) - len(word.lstrip("\"'([{#*$%&")), len(word.rstrip(".,;:!?\"')]}#*$%&"))
+
+
+class _Wanted(dict):
+    """For a word as written: 1 if a wanted context may follow it, plus 2 if it may be a wanted value.
+
+    marks has one byte for each CRC-32 modulo its length. Other keys can share a byte with a
+    wanted one, so what passes is joined with the wanted keys afterwards.
+    """
+
+    def __init__(self, marks: bytes):
+        super().__init__()
+        self.marks = marks
+
+    def has(self, key: str) -> bool:
+        return self.marks[zlib.crc32(key.encode()) % len(self.marks)] > 0
+
+    def __missing__(self, word: str) -> int:
+        inner = _WORD.findall(word)
+        start, end = _trimmed(word)
+        found = int(not inner or len(word) > 40 or self.has(inner[-1].lower())) + 2 * (bool(inner) and self.has(_digest(word[start:end])))
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
+def _places(text: str | None, wanted: _Wanted) -> Iterator[tuple[int, int, str, bool, list[str]]]:
+    """(start, end, value, whether it has a digit or at sign, contexts) of the words outside the
+    patterns' spans that are wanted or stand in a wanted context."""
+    flags = list(map(wanted.__getitem__, (text or "").split()))
+    if not any(flags):
+        return
+    taken = sorted((a, b) for _, a, b in pattern_spans(text))
+    follows, i = 0, 0
+    for match, flag in zip(_VALUE.finditer(text), flags):
+        if follows or flag > 1:
+            word = match[0]
+            first, last = _trimmed(word)
+            start, end = match.start() + first, match.start() + last
+            while i < len(taken) and taken[i][1] <= start:
+                i += 1
+            if _WORD.search(word) and not (i < len(taken) and taken[i][0] < end):
+                contexts = _contexts(text, start, end)
+                if flag > 1 or any(map(wanted.has, contexts)):
+                    value = text[start:end]
+                    yield start, end, _digest(value), bool(_MAYBE.search(value)), contexts
+        follows = flag & 1
+
+
+def _find_places(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Places of the words that may have one of keys (a column ``key``) as value or context."""
+    marks = np.zeros(FILTER_SIZE, np.uint8)
+    # At most FILTER_SIZE numbers, however many keys there are.
+    marks[keys.select((F.crc32("key") % FILTER_SIZE).cast("int").alias("at")).distinct().toArrow()["at"].to_numpy()] = 1
+    shared = texts.sparkSession.sparkContext.broadcast(marks.tobytes())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = _Wanted(shared.value)
+        for batch in batches:
+            rows = [(key.as_py(), *place) for key, text in zip(batch.column("text_key"), batch.column("text"))
+                    for place in _places(text.as_py(), wanted)]
+            columns = zip(*rows) if rows else [[]] * len(_PLACE)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PLACE.values())], list(_PLACE))
+
+    return texts.mapInArrow(run, "text_key long, start int, end int, value string, formed boolean, contexts array<string>")
 
 
 def scan_identifiers(docs: DataFrame) -> DataFrame:
@@ -118,7 +179,8 @@ def scan_identifiers(docs: DataFrame) -> DataFrame:
             for text in batch.column("text"):
                 text = text.as_py()
                 spans.append(pattern_spans(text))
-                values.append(_values(text, spans[-1]))
+                values.append([{"kind": k, "start": a, "end": b, "value": _digest(text[a:b]), "contexts": _contexts(text, a, b)}
+                               for k, a, b in spans[-1]])
             as_dicts = [[dict(zip(SPAN.names, s)) for s in row] for row in spans]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(as_dicts, to_arrow_type(SPANS)),
@@ -127,35 +189,64 @@ def scan_identifiers(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, schema)
 
 
-def learned_spans(scanned: DataFrame, turns: int = TURNS, min_known: int = MIN_KNOWN,
+def _context_keys(contexts: DataFrame) -> DataFrame:
+    """The contexts and the words that stand right before their values, as ``key``."""
+    parts = F.split("context", " ")  # "a b _" or "b _ c"; a word can itself be "_"
+    before = F.when(parts[1] == "_", F.slice(parts, 1, 2)).otherwise(F.slice(parts, 2, 1))
+    return contexts.select(F.explode(F.concat(F.array("context"), before)).alias("key"))
+
+
+def _trusted_contexts(texts: DataFrame, known: DataFrame, min_known: int, min_trust: float) -> DataFrame:
+    """context, kind and trust of the contexts in which known values of one kind prevail over all other words."""
+    counts = known.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"))
+    likely = stored(counts.groupBy("context").agg(F.max(F.struct("n", "kind")).alias("best"))
+                    .where(F.col("best.n") >= min_known).select("context", "best.*"))
+    if likely.isEmpty():
+        return likely.withColumn("trust", F.lit(0.0))
+    words = _find_places(texts, _context_keys(likely)).select("value", F.explode("contexts").alias("context"))
+    held = words.join(broadcast_if_small(likely.select("context")), "context", "left_semi").select("value", "context")
+    whole = held.unionByName(known.select("value", "context")).distinct().groupBy("context").agg(F.count(F.lit(1)).alias("all"))
+    return stored(likely.join(whole, "context").where(F.col("n") >= min_trust * F.col("all"))
+                  .select("context", "kind", (F.col("n") / (F.col("all") + 1)).alias("trust")))
+
+
+def learned_spans(docs: DataFrame, scanned: DataFrame, turns: int = TURNS, min_known: int = MIN_KNOWN,
                   min_trust: float = MIN_TRUST) -> DataFrame:
-    """text_key with the spans that contexts add to those of the fixed patterns.
+    """text_key with the spans that contexts add to those of the fixed patterns, which scanned has for docs.
 
     A context is trusted for a kind when it holds at least min_known different known values
-    of that kind and they make up min_trust of all values it holds.
+    of that kind and they make up min_trust of all different words it holds. docs is read
+    again for every question about its words, as their contexts are far larger than the texts.
     """
-    ensure_checkpoint_dir(scanned.sparkSession)
-    seen = scanned.where(F.size("values") > 0).select("text_key", F.explode("values").alias("v")).select("text_key", "v.*")
-    edges = seen.select("value", "kind", F.explode("contexts").alias("context")).distinct().checkpoint()
-    known = edges.where("kind is not null").select("value", "kind").distinct()
-    unknown = edges.where("kind is null").select("value", "context")
-    found = None
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    seeds = scanned.select(F.explode("values").alias("v")).select("v.value", "v.kind", F.explode("v.contexts").alias("context"))
+    known = stored(seeds.distinct())
+    span = ["text_key", *SPAN.names]
+    here = everywhere = docs.sparkSession.createDataFrame([], T.StructType([T.StructField("text_key", T.LongType()), *SPAN]))
     for _ in range(turns):
-        held = edges.select("value", "context").distinct().join(known, "value", "left")
-        whole = held.groupBy("context").agg(*(F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in KINDS),
-                                            F.count(F.lit(1)).alias("all"))
-        best = F.greatest(*(F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS))
-        trusted = whole.select("context", "all", best.alias("best")).where(
-            (F.col("best.n") >= min_known) & (F.col("best.n") >= min_trust * F.col("all"))
-        ).select("context", F.col("best.kind").alias("kind"), (F.col("best.n") / (F.col("all") + 1)).alias("trust"))
+        trusted = _trusted_contexts(texts, known, min_known, min_trust)
+        if trusted.isEmpty():
+            break
+        held = _find_places(texts, _context_keys(trusted)).withColumn("context", F.explode("contexts")).drop("contexts")
+        held = stored(held.join(broadcast_if_small(trusted), "context").join(known.select("value"), "value", "left_anti").distinct())
         doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
-        scored = unknown.join(trusted, "context").groupBy("value", "kind").agg(doubt.alias("doubt"))
-        found = scored.groupBy("value").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("kind"),
-                                            F.min("doubt").alias("doubt")).where(F.col("doubt") <= 1 - min_trust)
-        found = found.select("value", "kind").checkpoint()
-        known = edges.where("kind is not null").select("value", "kind").distinct().unionByName(found)
-    new = seen.where("kind is null").drop("kind").join(found, "value")
-    return new.groupBy("text_key").agg(F.collect_set(F.struct(*SPAN.names)).alias("learned"))
+        scored = held.select("value", "kind", "context", "trust").distinct().groupBy("value", "kind").agg(doubt.alias("doubt"))
+        found = stored(scored.groupBy("value").agg(F.min_by("kind", F.struct("doubt", "kind")).alias("kind"), F.min("doubt").alias("doubt"))
+                       .where(F.col("doubt") <= 1 - min_trust).select("value", "kind"))
+        if found.isEmpty():
+            break
+        places = stored(held.select("text_key", "start", "end", "value", "formed").distinct().join(found, "value"))
+        here = places.select(span)
+        uses = _find_places(texts, found.select(F.col("value").alias("key"))).select("value", "text_key", "start").distinct()
+        new = stored(places.groupBy("value", "kind", "formed").agg(F.count(F.lit(1)).alias("n"))
+                     .join(uses.groupBy("value").agg(F.count(F.lit(1)).alias("all")), "value")
+                     .where(F.col("formed") | (2 * F.col("n") >= F.col("all"))).select("value", "kind"))
+        if new.isEmpty():
+            break
+        more = stored(_find_places(texts, new.select(F.col("value").alias("key"))).join(new, "value").distinct())
+        everywhere = everywhere.unionByName(more.select(span))
+        known = stored(known.unionByName(more.select("value", "kind", F.explode("contexts").alias("context")).distinct()))
+    return here.unionByName(everywhere).groupBy("text_key").agg(F.collect_set(F.struct(*SPAN.names)).alias("learned"))
 
 
 def _by_kind(spans):
@@ -175,13 +266,13 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     scanned = scan_identifiers(docs).checkpoint()
     every = F.concat("spans", F.coalesce("learned", F.expr("array()").cast(SPANS)))
-    return scanned.join(learned_spans(scanned), "text_key", "left").select("doc_id", "spans", _by_kind(every).alias("all_spans"))
+    return scanned.join(learned_spans(docs, scanned), "text_key", "left").select("doc_id", "spans", _by_kind(every).alias("all_spans"))
 
 
 def redact_identifiers(docs: DataFrame) -> DataFrame:
     """All rows and columns of docs, each identifier in text replaced by its kind in angle brackets."""
     ensure_checkpoint_dir(docs.sparkSession)
-    learned = learned_spans(scan_identifiers(docs.select(F.lit(0).alias("doc_id"), "text")).checkpoint())
+    learned = learned_spans(docs, scan_identifiers(docs.select(F.lit(0).alias("doc_id"), "text")))
     names = docs.columns
     rows = docs.select(*(F.col(f"`{c}`") for c in names), F.xxhash64("text").alias("_text_key")).join(
         learned.select(F.col("text_key").alias("_text_key"), F.col("learned").alias("_learned")), "_text_key", "left")

@@ -166,6 +166,21 @@ def test_contexts_teach_identifiers_without_a_fixed_form(spark):
     assert redacted[12] == redacted[0] == "please write to <email> today" and redacted[13] is None
 
 
+def test_contexts_teach_identifiers_without_digits(spark):
+    """Addresses and names are made up for the test."""
+    texts = [f"please write to user{i}@mail.example today" for i in range(20)]
+    texts += [f"of all {w} things" for w in ("office", "small", "other")]
+    cases = ["please write to jane[at]mail today", "ask jane[at]mail first", "please write to office today"]
+    mixed = [f"sent from user{i}@mail.example again" for i in range(6)] + [f"sent from {w} again" for w in ("here", "home", "work")]
+    docs = spark.createDataFrame(list(enumerate([*cases, *texts, *mixed])), "doc_id long, text string")
+    redacted = [r.text for r in identifiers.redact_identifiers(docs).orderBy("doc_id").collect()]
+    assert redacted[:2] == ["please write to <email> today", "ask <email> first"]
+    assert redacted[-3:] == [f"sent from {w} again" for w in ("here", "home", "work")]
+    office = spark.createDataFrame([(i, f"the office {i} opens") for i in range(100, 105)], docs.schema)
+    redacted = {r.doc_id: r.text for r in identifiers.redact_identifiers(docs.unionByName(office)).collect()}
+    assert redacted[2] == "please write to <email> today" and redacted[100] == "the office 100 opens"
+
+
 def test_url_rules_prefer_the_longest_host(spark):
     urls = [None, "example.org/es/1", "http://A.example.org/es/1?x", "http://badexample.org/es/1", "ftp://org", "http://x.org/#a"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, rule string")
