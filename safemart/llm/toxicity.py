@@ -5,11 +5,16 @@ how far its letters lie apart, so an insult keeps its likeness when letters are
 marks are put between them or an ending is added. A Nystroem map over landmark words turns
 the kernel into a few numbers, on which a linear machine is trained: in each sentence of a
 toxic text the word that it finds most toxic is the example, in other texts every word is.
+
+Abuse can also be made of ordinary words. So a second machine compares runs of a few words by
+the pairs of words they share in order, weighted by their distance in the same way. Its
+examples are the run of each text that it finds most toxic.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -34,6 +39,8 @@ WINDOW = 20
 TURNS = 4
 THRESHOLD = 0.3
 REMEMBERED_WORDS = 2_000_000
+RUN = 6
+PAIRS = 128
 
 _CODES = 32
 _CHUNK = 4000
@@ -44,12 +51,19 @@ _MARKS = re.compile(r"[\W_]+")
 
 
 class Model(NamedTuple):
-    """weights of all letter triples, and the machine's offset, slope and shift to a probability."""
+    """weights of all letter triples and the machine's offset; the same for telling word pairs, given
+    by sorted keys; and the slopes and shift that make a probability of both machines' scores."""
 
     weights: np.ndarray
     offset: float
-    slope: float
-    shift: float
+    pairs: np.ndarray
+    pair_weights: np.ndarray
+    run_offset: float
+    slopes: np.ndarray
+
+    def probability(self, word_score: np.ndarray, run_score: np.ndarray) -> np.ndarray:
+        logit = np.stack([word_score, run_score, np.ones(len(word_score))], 1) @ self.slopes
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
 @cache
@@ -124,14 +138,92 @@ def _machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 20.
     return w
 
 
-def _logistic(score: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that turn scores into probabilities of y."""
-    x, w = np.stack([score, np.ones(len(score))], 1), np.zeros(2)
+def _logistic(scores: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+    """A slope for each kind of score, and the shift, that turn scores into probabilities of y."""
+    x = np.stack([*scores, np.ones(len(y))], 1)
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (y - p) - 1e-3 * w)
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 1e-3 * np.eye(len(w)), x.T @ (y - p) - 1e-3 * w)
         w += step
-    return float(w[0]), float(w[1])
+    return w
+
+
+def _codes(words: list[str]) -> np.ndarray:
+    return np.array([zlib.crc32(w.encode()) for w in words], np.uint64)
+
+
+def _pair_keys(text: np.ndarray, code: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word's index and key of all pairs of words of one text that lie gap words apart."""
+    first = np.flatnonzero(text[:-gap] == text[gap:])
+    return first, code[first] << np.uint64(32) | code[first + gap]
+
+
+def _run_entries(text: np.ndarray, code: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, run, pair, weight) of the given pairs in all runs of RUN words; runs are numbered across the texts."""
+    parts = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
+    # Most words begin none of the pairs; a table of half a code finds the few that may.
+    begins = np.zeros(1 << 16, bool)
+    begins[pairs >> np.uint64(32) & np.uint64(0xFFFF)] = True
+    may_begin = np.flatnonzero(begins[code & np.uint64(0xFFFF)])
+    for gap in range(1, RUN) if len(pairs) else ():
+        first = may_begin[may_begin + gap < len(text)]
+        first = first[text[first] == text[first + gap]]
+        key = code[first] << np.uint64(32) | code[first + gap]
+        pair = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        found = pairs[pair] == key
+        first, pair = first[found], pair[found]
+        for before in range(RUN - gap):
+            parts.append((text[first], first + (text[first] + 1) * RUN - before, pair, np.full(len(first), DECAY ** (gap - 1.0))))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _worst_runs(entries: tuple[np.ndarray, ...], weights: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's highest sum of weights in a run, 0 at least, and whether an entry lies in the run that has it."""
+    text, run, pair, weight = entries
+    which, runs = pd.factorize(run)
+    total = np.bincount(which, weight * weights[pair], len(runs))
+    best, owner = np.zeros(n_texts), np.zeros(len(runs), np.int64)
+    owner[which] = text
+    np.maximum.at(best, owner, total)
+    chosen = np.full(n_texts, -1)
+    top = np.flatnonzero((total == best[owner]) & (total > 0))
+    chosen[owner[top]] = top
+    return best, chosen[text] == which
+
+
+def _train_runs(texts: pd.Series, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
+    """Telling word pairs with their weights, the offset, and the score of every text."""
+    codes = [_codes([_plain(w) for w in t.split()]) for t in texts]
+    text, code = np.repeat(np.arange(len(codes)), [len(c) for c in codes]), np.concatenate(codes)
+    held = [np.unique(np.concatenate([_pair_keys(np.zeros(len(c)), c, gap)[1] for gap in range(1, RUN)])) for c in codes]
+
+    def telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        none = [np.zeros(0, np.uint64)]
+        keys, count = np.unique(np.concatenate(none + toxic), return_counts=True)
+        keys, count = keys[count > 2], count[count > 2]
+        others = np.sort(np.concatenate(none + clean))
+        in_clean = np.searchsorted(others, keys, "right") - np.searchsorted(others, keys)
+        odds = np.log(count + 0.1) - np.log(in_clean + 0.5) + np.log(max(len(clean), 1)) - np.log(max(len(toxic), 1))
+        return keys, odds * np.sqrt(count)
+
+    toxic, clean = ([h for h, label in zip(held, y) if label == k] for k in (1, 0))
+    part = min(len(toxic), len(clean) // 2)
+    chance = telling(clean[:part], clean[part:])[1].max(initial=0.0)
+    keys, score = telling(toxic, clean)
+    best = np.argsort(-score, kind="stable")[:PAIRS]
+    best = np.sort(best[score[best] > chance])
+    pairs, weights, offset = keys[best], score[best], 0.0
+    entries = _run_entries(text, code, pairs)
+    for _ in range(TURNS if len(pairs) else 0):
+        _, inside = _worst_runs(entries, weights, len(y))
+        x = np.zeros((len(y), len(pairs) + 1))
+        np.add.at(x, (entries[0][inside], entries[2][inside]), entries[3][inside])
+        x[:, -1] = 1
+        share = np.where(y == 1, y.mean(), 1 - y.mean())
+        w = _machine(x, 2.0 * y - 1, 1 / share / len(y), cost=100.0)
+        weights, offset = w[:-1], float(w[-1])
+    return pairs, weights, offset, _worst_runs(entries, weights, len(y))[0] + offset
 
 
 def _telling(toxic: list[set[str]], clean: list[set[str]]) -> tuple[dict[str, float], Counter, Counter]:
@@ -148,7 +240,8 @@ def train(texts: pd.Series, toxic: pd.Series) -> Model:
     bags = [_sentences(t) for t in texts]
     if len(set(y)) < 2:
         share = (y.sum() + 1) / (len(y) + 2)
-        return Model(np.zeros(_CODES**3), 0.0, 0.0, float(np.log(share / (1 - share))))
+        return Model(np.zeros(_CODES**3), 0.0, np.zeros(0, np.uint64), np.zeros(0), 0.0,
+                     np.array([0.0, 0.0, np.log(share / (1 - share))]))
     bag_words = [{w for s in bag for w in s} for bag in bags]
     toxic_bags, clean_bags = ([b for b, label in zip(bag_words, y) if label == k] for k in (1, 0))
     telling_score, in_toxic, in_clean = _telling(toxic_bags, clean_bags)
@@ -203,8 +296,8 @@ def train(texts: pd.Series, toxic: pd.Series) -> Model:
         score, limit = features @ w, 0.0
     weights = table.astype(float) @ w[:-1]
     best = [max((s for s in _word_scores([w for p in bag for w in p], weights, w[-1])), default=-1.0) for bag in bags]
-    slope, shift = _logistic(np.array(best), y)
-    return Model(weights, float(w[-1]), slope, shift)
+    pairs, pair_weights, run_offset, run_score = _train_runs(texts, y)
+    return Model(weights, float(w[-1]), pairs, pair_weights, run_offset, _logistic([np.array(best), run_score], y))
 
 
 class _Scorer:
@@ -212,7 +305,7 @@ class _Scorer:
 
     def __init__(self, model: Model):
         self.model = model
-        self.known = pd.Series(dtype=float, index=pd.Index([], dtype=np.uint64))
+        self.known = pd.DataFrame({"score": np.zeros(0), "code": np.zeros(0, np.uint64)}, pd.Index([], dtype=np.uint64))
 
     def __call__(self, column: pa.Array) -> np.ndarray:
         texts, model = text_bytes(column), self.model
@@ -226,8 +319,10 @@ class _Scorer:
             anywhere[which] = np.arange(len(which))
             raw, where = texts.data.tobytes(), anywhere[new]
             plain = [_plain(raw[a:b].decode()) for a, b in zip(words.start[where], words.end[where])]
-            self.known = pd.concat([self.known, pd.Series(_word_scores(plain, model.weights, model.offset), keys[new])])
-        score = self.known.to_numpy()[self.known.index.get_indexer(keys)][which]
+            scored = pd.DataFrame({"score": _word_scores(plain, model.weights, model.offset), "code": _codes(plain)}, keys[new])
+            self.known = pd.concat([self.known, scored])
+        rows = self.known.index.get_indexer(keys)
+        score, code = (self.known[c].to_numpy()[rows][which] for c in ("score", "code"))
         best = np.full(len(column), model.offset)
         np.maximum.at(best, words.text, score)
         short = (words.end - words.start) == 1
@@ -236,13 +331,14 @@ class _Scorer:
             found = _spelled(texts.data[texts.bounds[i] : texts.bounds[i + 1]].tobytes())
             if found:
                 best[i] = max(best[i], _word_scores(found, model.weights, model.offset).max())
-        return 1 / (1 + np.exp(-np.clip(model.slope * best + model.shift, -30, 30)))
+        run_score, _ = _worst_runs(_run_entries(words.text, code, model.pairs), model.pair_weights, len(column))
+        return model.probability(best, run_score + model.run_offset)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """All rows and columns of docs with score (0 to 1) and predicted; columns of those names are replaced.
 
-    A text is as toxic as its most toxic word. Null and empty texts get the score of a text
+    A text is as toxic as its most toxic word and its most toxic run of words make it. Null and empty texts get the score of a text
     in which nothing is found.
     """
     names = [c for c in docs.columns if c not in ("score", "predicted")]

@@ -213,6 +213,19 @@ def test_toxicity_tolerates_inserted_letters(docs, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def test_toxicity_finds_abuse_made_of_ordinary_words(docs):
+    """The texts are made up for the test; every word of the phrase is as common in harmless texts."""
+    draw = random.Random(8)
+    phrase = "you people should not exist".split()
+    plain = ["".join(draw.choices("etaoinshr", k=draw.randint(2, 7))) for _ in range(300)] + phrase * 12
+    labels = [int(i % 4 == 0) for i in range(600)]
+    texts = [" ".join([*draw.choices(plain, k=15), *phrase * label, *draw.choices(plain, k=15)]) for label in labels]
+    model = toxicity.train(pd.Series(texts), pd.Series(labels))
+    cases = ["you people should not exist", "you people should really not exist", "exist not should people you", "people should exist", ""]
+    rows = docs.sparkSession.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert [r.predicted for r in toxicity.score_toxicity(rows, model).orderBy("doc_id").collect()] == [1, 1, 0, 0, 0]
+
+
 def test_quality_learns_from_document_labels(docs, nothing):
     draw = random.Random(6)
     good = [" ".join(draw.choices(["plain", "words", "make", "a", "text."], k=90)) for _ in range(40)]
