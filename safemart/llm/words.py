@@ -6,16 +6,20 @@ feed and carriage return. Words and n-grams are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+# Python workers keep the memory that their largest slice took, from one job to the next.
+SLICE_BYTES = 1 << 20
+# Sums of powers modulo 2**64 can be equal for different ranges of some thousand bytes.
+_LONG_RANGE = 255
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -95,21 +99,39 @@ class RangeHash:
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         code = _BYTE_CODE[_LOWER] if lower else _BYTE_CODE
+        self._data, self._lower = data, lower
         self._total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(code[data] * _power_table(_BASE, len(data)), out=self._total[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         shift = _power_table(_INVERSE, len(self._total))[start]
-        return mix((self._total[end] - self._total[start]) * shift)
+        hashed = mix((self._total[end] - self._total[start]) * shift)
+        for i in np.flatnonzero(end - start > _LONG_RANGE):
+            part = self._data[start[i] : end[i]]
+            digest = hashlib.blake2b(_LOWER[part] if self._lower else part, digest_size=8)
+            hashed[i] = int.from_bytes(digest.digest(), "little")
+        return hashed
 
 
 def split_words(texts: TextBytes, lower: bool = False, hasher: RangeHash | None = None) -> Words:
     """All words of all texts in order. lower folds A-Z before hashing."""
-    start, end = runs(~_IS_SPACE[texts.data], texts.bounds)
+    start, end = runs(~IS_SPACE[texts.data], texts.bounds)
     text = np.searchsorted(texts.bounds, start, "right") - 1
     return Words(text.astype(np.int64), start, end, (hasher or RangeHash(texts.data, lower))(start, end))
 
 
+def numbered(data: np.ndarray, inside: np.ndarray, size: np.ndarray, lower: bool = False) -> tuple[np.ndarray, pa.Array]:
+    """A number for each of the words that the bytes marked as inside make up, and the different words.
+
+    size has the words' lengths. Words have equal numbers only if all their bytes are equal.
+    """
+    raw = data[inside]
+    bounds = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(_LOWER[raw] if lower else raw)])
+    encoded = words.dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
 def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """First word's index and hash of every n-word window that lies within one text."""
     last = len(words.hash) - n + 1
