@@ -21,7 +21,8 @@ NUMBER_SHAPE = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)
 # Three, two and four ASCII digits joined by hyphens, nothing before or after.
 SSN_SHAPE = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 
-BLANK_SHAPE = r"^\s*\z"
+# White space of any script, such as a no-break space.
+BLANK_SHAPE = r"(?U)^\s*\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -212,6 +212,23 @@ def claim_reversal_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     return matched
 
 
+def claim_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plan in force on the date of each claim; claims without cover also go to a table of their own."""
+    from safemart.operators.coverage import plans_on_claim_dates
+
+    raw = _raw(spark, source_dir)
+    salt = session.salt(spark)
+    lines = safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], salt)
+    lines = lines.select("source_line", "claim_id", "member_token", "claim_month", "paid_amount", "claim_date")
+    checked = plans_on_claim_dates(lines, safe_tables.enrollment_safe(raw["enrollment"], raw["members"], salt)).select(
+        "source_line", "claim_id", "member_token", "claim_month", "paid_amount", "plan_id", "plans_in_force")
+    folder = session.new_run_dir(spark, "claim_coverage_check")
+    write_table(checked, folder, "claim_coverage")
+    covered = read_published(spark, folder, "claim_coverage")
+    write_table(covered.where("plans_in_force = 0"), folder, "claims_without_cover")
+    return covered
+
+
 # ---- privacy -----------------------------------------------------------------------------------
 
 def tokenize_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,6 +289,17 @@ def small_cell_suppression(spark: SparkSession, source_dir: str) -> DataFrame:
     return privacy.small_cell_suppression(joined, ["county", "age_group"], presets.MIN_CELL_SIZE)
 
 
+def protected_spend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish spend by county and age group with totals from which no hidden figure can be worked out."""
+    from safemart.operators.protection import protected_report
+
+    session.ensure_checkpoint_dir(spark)
+    s = _safe(spark, source_dir)
+    joined = marts.claims_with_member_attributes(s["pharmacy_claims_safe"], s["members_safe"])
+    report = protected_report(joined, "county", "age_group", presets.MIN_CELL_SIZE)
+    return _publish_and_read(spark, report, "protected_spend_report")
+
+
 def marts_disclosure_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart rows that rest on fewer than 11 members."""
     from safemart.plans.refresh import publish_safe
@@ -554,6 +582,15 @@ def marts_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     return mart_loads.published_spend(spark, folder)
 
 
+def members_served_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members using each drug class after every month of received claims."""
+    from safemart.plans import served_members
+
+    raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
+    return served_members.fold_in_loads(raw["pharmacy_claims"], raw["members"], session.salt(spark),
+                                        session.new_run_dir(spark, "members_served_by_load"))
+
+
 def members_safe_merge(spark: SparkSession, source_dir: str, batches: int = 10) -> DataFrame:
     """Merge the roster into members_safe in consecutive source_line batches, insert-only."""
     from safemart.streaming import members_merge

@@ -4,22 +4,18 @@ Each load is one calendar month of received claim lines. Its lines are read once
 to a few sums per mart row, which are stored as that load's share. A load counts once Spark
 has marked its share as complete; the published marts are the sums of all complete shares.
 So a stopped or repeated load neither loses nor doubles a line, and a late line adds to its
-own claim month.
+own claim month. A month may be loaded before it is over; the rest becomes a further load.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safemart.operators import marts, safe_tables
 from safemart.operators.clean import set_aside
 from safemart.sources import read_published, write_table
-from safemart.streaming.day_batches import complete
-
-UNDATED = "undated"
+from safemart.streaming import progress
 
 
 def _share(mart: str, spend: DataFrame, group_1: str, group_2: str | None = None) -> DataFrame:
@@ -28,10 +24,9 @@ def _share(mart: str, spend: DataFrame, group_1: str, group_2: str | None = None
         F.sum("paid").cast(marts.MONEY_SUM).alias("total_spend"), F.sum("lines").alias("claim_count"))
 
 
-def finished_loads(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The stored share of each finished load by month."""
-    paths = [p.removesuffix("/_SUCCESS") for p in complete(spark, f"{folder}/shares/load=*/_SUCCESS")]
-    return {p.rpartition("/load=")[2].partition(".")[0]: p for p in paths}
+def finished_loads(spark: SparkSession, folder: str) -> dict[progress.Load, str]:
+    """The stored share of each finished load."""
+    return progress.finished(spark, f"{folder}/shares")
 
 
 def publish_marts(spark: SparkSession, folder: str) -> None:
@@ -52,17 +47,15 @@ def publish_marts(spark: SparkSession, folder: str) -> None:
 
 
 def fold_in_loads(raw: dict[str, DataFrame], salt: str, folder: str) -> list[str]:
-    """Fold every received month that is not finished yet into the marts, in order; returns these months.
+    """Fold the new lines of every received month into the marts, in order; returns these months.
 
     The marts in ``folder`` are published again after each load. Lines without a receipt
     time are one load, the last.
     """
     claims = raw["pharmacy_claims"]
     spark = claims.sparkSession
-    month = F.coalesce(F.date_format("received_at", "yyyy-MM"), F.lit(UNDATED))
-    loads = [r.month for r in claims.select(month.alias("month")).distinct().orderBy("month").collect()]
     before = finished_loads(spark, folder)
-    new = [load for load in loads if load not in before]
+    new = progress.open_loads(claims, "yyyy-MM", before)
     if not new:
         if before:
             publish_marts(spark, folder)
@@ -72,20 +65,15 @@ def fold_in_loads(raw: dict[str, DataFrame], salt: str, folder: str) -> list[str
     enrollment = safe_tables.enrollment_safe(raw["enrollment"], raw["members"], salt)
     first = set_aside(marts.first_enrollment(enrollment))
     for load in new:
-        if load == UNDATED:
-            received = F.col("received_at").isNull()
-        else:
-            start = F.lit(f"{load}-01").cast("date")
-            received = (F.col("received_at") >= start) & (F.col("received_at") < F.add_months(start, 1))
-        lines = safe_tables.pharmacy_claims_safe(claims.where(received), roster, salt)
+        lines = safe_tables.pharmacy_claims_safe(progress.lines_of(claims, load), roster, salt)
         spend = set_aside(lines.groupBy("member_token", "claim_month").agg(
             F.sum("paid_amount").cast(marts.MONEY_SUM).alias("paid"), F.count("*").alias("lines")))
         share = _share("claims_trend_by_month", spend, "claim_month").unionByName(
             _share("pbm_spend_by_plan", marts.join_null_safe(spend, first, "member_token"), "plan_name", "plan_type")).unionByName(
             _share("rx_spend_by_age_group", marts.claims_with_member_attributes(spend, members), "age_group"))
-        share.coalesce(1).write.parquet(f"{folder}/shares/load={load}.{uuid.uuid4().hex}")
+        share.coalesce(1).write.parquet(progress.new_folder(f"{folder}/shares", load))
         publish_marts(spark, folder)
-    return new
+    return [load.period for load in new]
 
 
 def published_spend(spark: SparkSession, folder: str) -> DataFrame:

@@ -743,3 +743,32 @@ SELECT CAST(asked_at AS DATE) AS event_date, user_role, count(*) AS requests,
        count(*) FILTER (WHERE intent <> 'blocked') AS allowed_requests,
        count(*) FILTER (WHERE intent = 'blocked') AS blocked_requests
 FROM (SELECT DISTINCT question_id, asked_at, user_role, intent FROM ({ROUTE_QUESTIONS_SQL})) GROUP BY 1, 2"""
+
+CLAIM_COVERAGE_CHECK_SQL = _with(SAFE_CTES, """
+SELECT c.source_line, c.claim_id, c.member_token, c.claim_month, c.paid_amount,
+       arg_max(e.plan_id, (e.effective_date, e.source_line)) AS plan_id, count(DISTINCT e.plan_id) AS plans_in_force
+FROM cs c LEFT JOIN es e ON c.member_token = e.member_token AND c.claim_date >= e.effective_date
+     AND (e.termination_date IS NULL OR c.claim_date <= e.termination_date)
+GROUP BY ALL""")
+
+MEMBERS_SERVED_BY_LOAD_SQL = _with(SAFE_CTES + """,
+used AS (SELECT drug_class_category, member_token, min(strftime(received_at, '%Y-%m')) AS load_month FROM cs GROUP BY ALL),
+loads AS (SELECT DISTINCT strftime(received_at, '%Y-%m') AS load_month FROM pharmacy_claims),
+classes AS (SELECT drug_class_category, min(load_month) AS first_month FROM used GROUP BY ALL)""", """
+SELECT l.load_month, c.drug_class_category, count(member_token) AS members_so_far,
+       count(member_token) FILTER (u.load_month = l.load_month) AS new_members
+FROM loads l JOIN classes c ON first_month <= l.load_month
+     JOIN used u ON u.drug_class_category = c.drug_class_category AND u.load_month <= l.load_month
+GROUP BY l.load_month, c.drug_class_category""")
+
+REVERSAL_SETTLEMENT_SQL = _with("""
+fits AS (SELECT n.reversal_id, c.source_line, c.received_at, c.received_at <= n.reversed_at AS earlier
+         FROM (SELECT DISTINCT reversal_id, claim_id, reversed_at FROM claim_reversals) n JOIN pharmacy_claims c USING (claim_id)
+         WHERE NOT regexp_full_match(claim_id, '\\s*')
+               AND c.received_at BETWEEN n.reversed_at - INTERVAL 1080 HOUR AND n.reversed_at + INTERVAL 1080 HOUR),
+best AS (SELECT reversal_id, max((received_at, source_line)) FILTER (earlier) AS last_before,
+                min((received_at, source_line)) FILTER (NOT earlier) AS first_after FROM fits GROUP BY reversal_id)""", """
+SELECT DISTINCT n.reversal_id, n.claim_id, n.reversed_at, coalesce(last_before[2], first_after[2]) AS claim_line,
+       CASE WHEN last_before IS NOT NULL THEN 'At once' WHEN first_after IS NOT NULL THEN 'After waiting' ELSE 'Given up' END AS outcome,
+       CASE WHEN last_before IS NOT NULL THEN n.reversed_at ELSE first_after[1] END AS settled_at
+FROM claim_reversals n LEFT JOIN best USING (reversal_id)""")

@@ -1,14 +1,13 @@
 """Claim lines landed in batches of one received day, each exactly once.
 
-A batch is written to a folder of its own and counts once Spark has marked it as complete.
-A restart skips the complete days and does the others again under new names, so a stop at
-any point neither loses nor repeats a line. Days do not depend on each other; a few run at
-the same time, which hides the fixed cost of small jobs.
+A call lands what has been received since the last one, also of a day that was not over
+then. A restart skips the complete batches and does the others again under new names. Days
+do not depend on each other; a few run at the same time, which hides the fixed cost of
+small jobs.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -17,46 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safemart.operators import safe_tables
+from safemart.streaming import progress
+from safemart.streaming.progress import complete
 
 DAYS_AT_ONCE = 8
-_DAY = re.compile(r"day=([^/]*)-[0-9a-f]{32}/_SUCCESS$")
-
-
-def complete(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths of the success marks that match a file pattern, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(f.getPath().toString() for f in found or [])
 
 
 def landed_days(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The folder of each complete day under ``folder``."""
-    return {_DAY.search(p)[1]: p.removesuffix("/_SUCCESS") for p in complete(spark, f"{folder}/day=*/_SUCCESS")}
+    """The folder of each complete batch under ``folder``, by day and extract positions."""
+    return {load.name: path for load, path in progress.finished(spark, folder).items()}
 
 
-def land_days(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], folder: str) -> dict[str, str]:
-    """Land every received day of ``lines`` that is not complete yet, oldest first; returns the new days' folders.
+def land_days(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], folder: str) -> None:
+    """Land the lines of every received day that are not landed yet, oldest first.
 
     ``prepare`` turns a day's raw lines into the rows to store. Lines without a receipt
     time make up one batch of their own.
     """
-    spark = lines.sparkSession
-    day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
-    days = [r.day for r in lines.select(day.alias("day")).distinct().orderBy("day").collect()]
-    before = landed_days(spark, folder)
-
-    def land(name: str) -> tuple[str, str]:
-        if name == "none":
-            batch = lines.where("received_at is null")
-        else:
-            start = F.lit(name).cast("date")
-            batch = lines.where((F.col("received_at") >= start) & (F.col("received_at") < F.date_add(start, 1)))
-        path = f"{folder}/day={name}-{uuid.uuid4().hex}"
-        prepare(batch).write.parquet(path)
-        return name, path
+    def land(load: progress.Load) -> None:
+        prepare(progress.lines_of(lines, load)).write.parquet(progress.new_folder(folder, load))
 
+    loads = progress.open_loads(lines, "yyyy-MM-dd", progress.finished(lines.sparkSession, folder))
     with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
-        return dict(pool.map(land, [d for d in days if d not in before]))
+        list(pool.map(land, loads))
 
 
 def append_safe_claims(claims: DataFrame, members: DataFrame, salt: str, folder: str) -> DataFrame:

@@ -74,6 +74,8 @@ CASES = {
     "enrollment_movement_by_plan_month": R.ENROLLMENT_MOVEMENT_BY_PLAN_MONTH_SQL,
     "marts_disclosure_check": R.MARTS_DISCLOSURE_CHECK_SQL,
     "marts_incremental_refresh": R.MARTS_INCREMENTAL_REFRESH_SQL,
+    "claim_coverage_check": R.CLAIM_COVERAGE_CHECK_SQL,
+    "members_served_by_load": R.MEMBERS_SERVED_BY_LOAD_SQL,
     "enrollment_span_overlaps_blank_ids": R.ENROLLMENT_SPAN_OVERLAPS_BLANK_IDS_SQL,
 }
 

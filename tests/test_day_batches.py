@@ -26,7 +26,7 @@ def test_append_resumes_after_a_stop(spark, tmp_path):
     members = spark.createDataFrame([("M1",)], "member_id string")
     folder = str(tmp_path / "claims")
     day_batches.append_safe_claims(_claims(spark, LINES[:3]), members, "s", folder)
-    partial = tmp_path / "claims" / ("day=2025-01-04-" + "0" * 32)
+    partial = tmp_path / "claims" / ("load=2025-01-04.-1.4." + "0" * 32)
     partial.mkdir()  # a day whose job stopped before it was complete
     for _ in range(2):
         landed = day_batches.append_safe_claims(_claims(spark, LINES), members, "s", folder)
@@ -34,7 +34,14 @@ def test_append_resumes_after_a_stop(spark, tmp_path):
             ("C1", "1.00"), ("C1", "5.00"), ("C2", "2.00"), ("C2", "2.00"), ("C3", "7.00")]
 
 
-@pytest.mark.parametrize("first", [3, 4, 5])
+def test_a_day_can_be_landed_before_it_is_over(spark, tmp_path):
+    members = spark.createDataFrame([("M1",)], "member_id string")
+    for first in (1, 2, 3, 5):
+        landed = day_batches.append_safe_claims(_claims(spark, LINES[:first]), members, "s", str(tmp_path / "all"))
+        assert landed.count() == first
+
+
+@pytest.mark.parametrize("first", [1, 2, 3, 4, 5])
 def test_upsert_keeps_the_latest_line(spark, tmp_path, first):
     members = spark.createDataFrame([("M1",)], "member_id string")
     folder = str(tmp_path / "claims")

@@ -58,7 +58,7 @@ def test_dates(spark):
 
 
 def test_blank(spark):
-    assert one_col(spark, ["", " ", "\t\n", None, "x", " x "], is_blank) == [True, True, True, True, False, False]
+    assert one_col(spark, ["", " ", "\t\n", None, "\u00a0\u2003", "x", " x "], is_blank) == [True] * 5 + [False] * 2
 
 
 def test_numbers(spark):

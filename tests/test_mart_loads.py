@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from safemart import session
 from safemart.plans import jobs, mart_loads
 from safemart.sources import read_published
+from safemart.streaming import progress
 from tests.conftest import data_dir, rows_of, same_multiset
 
 
@@ -31,7 +32,7 @@ def test_a_stopped_and_repeated_load_counts_once(spark, monkeypatch):
         pass
     monkeypatch.undo()
     assert len(mart_loads.finished_loads(spark, folder)) == 2
-    assert mart_loads.fold_in_loads(raw, "test-salt", folder)[-1] == mart_loads.UNDATED
+    assert mart_loads.fold_in_loads(raw, "test-salt", folder)[-1] == progress.UNDATED
     assert mart_loads.fold_in_loads(raw, "test-salt", folder) == []
     from safemart.operators import marts, safe_tables
 
