@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safemart.llm.labelled import held_out, labelled_sample
+from safemart.llm.labelled import fit, held_out, labelled_sample
 from safemart.llm.words import slices, text_bytes
 
 ORDER = 4
@@ -77,6 +77,8 @@ def _shorter(keys: np.ndarray, length: int) -> np.ndarray:
 def train(texts: pd.Series, languages: pd.Series) -> LanguageModel:
     """Count the context trees of all languages and freeze their code lengths (escape method C)."""
     names = sorted(languages.unique())
+    if not names:
+        return LanguageModel([], [])
     grams = [_keys(pa.array(texts[languages == name], pa.string()))[0] for name in names]
     levels: list[Level] = []
     for length in range(1, ORDER + 2):
@@ -171,6 +173,6 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is held out from training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     hidden = held_out(F.col("doc_id"), 3, 1)
-    sample = labelled_sample(docs.where(~hidden & F.col("doc_id").isNotNull()), "lang", DOCS_PER_LANGUAGE)
-    model = train(sample.text, sample.label) if len(sample) else LanguageModel([], [])
+    sample = labelled_sample(docs, docs.where(~hidden), "lang", DOCS_PER_LANGUAGE)
+    model = fit(sample, train)
     return predict_language(docs.select("doc_id", hidden.alias("held_out"), "text"), model).drop("text")

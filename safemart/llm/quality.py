@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safemart.llm.labelled import held_out, labelled_sample
+from safemart.llm.labelled import fit, held_out, labelled_sample
 from safemart.llm.words import RangeHash, mix, slices, split_words, text_bytes
 
 DOCS_PER_LABEL = 1000
@@ -160,7 +160,7 @@ def score_quality(docs: DataFrame, model: Attention) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the documents is held out from training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     hidden = held_out(F.col("doc_id"), 4, 2)
-    sample = labelled_sample(docs.select("doc_id", "text").where(~hidden).join(labels, "doc_id"), "quality", DOCS_PER_LABEL)
-    return score_quality(docs.select("doc_id", hidden.alias("held_out"), "text"), train(sample.text, sample.label)).drop("text")
+    sample = labelled_sample(docs, labels.where(~hidden), "quality", DOCS_PER_LABEL)
+    return score_quality(docs.select("doc_id", hidden.alias("held_out"), "text"), fit(sample, train)).drop("text")
