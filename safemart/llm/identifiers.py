@@ -2,10 +2,10 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These
 seeds mark the words around them as contexts. Spark then scores the graph of contexts and
-values in turns: a context is trusted when most of the different words it holds are known
-identifiers of one kind, and any other word is an identifier where trusted contexts hold it.
-Newly found values are identifiers wherever they stand and count as known in the next turn,
-except words that may be ordinary ones: no digit or at sign, and mostly in other contexts.
+values in turns: a context is trusted when known identifiers of one kind fill most of its
+places, and any other word is an identifier where trusted contexts hold it. Newly found
+values are identifiers wherever they stand and count as known in the next turn, except
+words that may be ordinary ones: no digit or at sign, and mostly in other contexts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safemart.llm.joins import broadcast_if_small, stored
+from safemart.llm.joins import BROADCAST_ROWS, broadcast_if_small, has_at_most, stored
 from safemart.session import ensure_checkpoint_dir
 
 KINDS = ["email", "ip", "card", "phone"]
-TURNS = 3
 MIN_KNOWN = 5
 MIN_TRUST = 0.8
 FILTER_SIZE = 1 << 22
 REMEMBERED_WORDS = 500_000
+REMEMBERED_CONTEXTS = 1_000_000
+FIRST_PART = 16
 
 _MAYBE = re.compile("[0-9@]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -86,11 +88,22 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _words_before(text: str, end: int) -> list[str]:
+    """The two words that end last before a place, however long they are."""
+    size = 64
+    while True:
+        first = max(0, end - size)
+        words = _WORD.findall(text[first:end])
+        if len(words) > 2 or not first:  # the first word found may be cut
+            return words[-2:]
+        size *= 8
+
+
 def _contexts(text: str, start: int, end: int) -> list[str]:
-    """The two words before a value, and the word on each side of it; neighbours within 60 characters."""
-    before = [w.lower() for w in _WORD.findall(text[max(0, start - 60) : start])[-2:]]
-    after = [w.lower() for w in _WORD.findall(text[end : end + 60])[:1]]
-    return [" ".join(before) + " _"] * (len(before) == 2) + [f"{w} _ {after[0]}" for w in before[-1:] if after]
+    """The two words before a value, and the word on each side of it."""
+    before = [w.lower() for w in _words_before(text, start)]
+    after = _WORD.search(text, end)
+    return [" ".join(before) + " _"] * (len(before) == 2) + [f"{w} _ {after[0].lower()}" for w in before[-1:] if after]
 
 
 def _digest(value: str) -> str:
@@ -149,12 +162,17 @@ def _places(text: str | None, wanted: _Wanted) -> Iterator[tuple[int, int, str,
         follows = flag & 1
 
 
-def _find_places(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Places of the words that may have one of keys (a column ``key``) as value or context."""
+def _marks(keys: DataFrame) -> bytes:
+    """One byte for each CRC-32 modulo FILTER_SIZE: whether one of keys (a column ``key``) has it."""
     marks = np.zeros(FILTER_SIZE, np.uint8)
     # At most FILTER_SIZE numbers, however many keys there are.
     marks[keys.select((F.crc32("key") % FILTER_SIZE).cast("int").alias("at")).distinct().toArrow()["at"].to_numpy()] = 1
-    shared = texts.sparkSession.sparkContext.broadcast(marks.tobytes())
+    return marks.tobytes()
+
+
+def _find_places(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Places of the words that may have one of keys as value or context."""
+    shared = texts.sparkSession.sparkContext.broadcast(_marks(keys))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = _Wanted(shared.value)
@@ -196,35 +214,66 @@ def _context_keys(contexts: DataFrame) -> DataFrame:
     return contexts.select(F.explode(F.concat(F.array("context"), before)).alias("key"))
 
 
-def _trusted_contexts(texts: DataFrame, known: DataFrame, min_known: int, min_trust: float) -> DataFrame:
-    """context, kind and trust of the contexts in which known values of one kind prevail over all other words."""
-    counts = known.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"))
-    likely = stored(counts.groupBy("context").agg(F.max(F.struct("n", "kind")).alias("best"))
-                    .where(F.col("best.n") >= min_known).select("context", "best.*"))
-    if likely.isEmpty():
-        return likely.withColumn("trust", F.lit(0.0))
-    words = _find_places(texts, _context_keys(likely)).select("value", F.explode("contexts").alias("context"))
-    held = words.join(broadcast_if_small(likely.select("context")), "context", "left_semi").select("value", "context")
-    whole = held.unionByName(known.select("value", "context")).distinct().groupBy("context").agg(F.count(F.lit(1)).alias("all"))
-    return stored(likely.join(whole, "context").where(F.col("n") >= min_trust * F.col("all"))
-                  .select("context", "kind", (F.col("n") / (F.col("all") + 1)).alias("trust")))
+def _count_places(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(context, places): how many words outside the patterns' spans stand in each of the contexts."""
+    shared = texts.sparkSession.sparkContext.broadcast(_marks(_context_keys(contexts)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, counts = _Wanted(shared.value), Counter()
 
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["context", "places"])
 
-def learned_spans(docs: DataFrame, scanned: DataFrame, turns: int = TURNS, min_known: int = MIN_KNOWN,
-                  min_trust: float = MIN_TRUST) -> DataFrame:
+        for batch in batches:
+            for text in batch.column("text"):
+                for _, _, _, _, around in _places(text.as_py(), wanted):
+                    counts.update(filter(wanted.has, around))
+            if len(counts) > REMEMBERED_CONTEXTS:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    found = texts.select("text").mapInArrow(run, "context string, places long")
+    # Contexts that share a filter place with a wanted one drop out here.
+    return found.groupBy("context").agg(F.sum("places").alias("places")).join(contexts.select("context"), "context", "left_semi")
+
+
+def _trusted_contexts(texts: DataFrame, seeds: DataFrame, known: DataFrame, min_known: int, min_trust: float) -> DataFrame:
+    """context, kind and trust of the contexts in whose places known values of one kind prevail over all other words.
+
+    Everyday contexts are given up after a part of the texts, when other words already fill
+    more places there than the known values of all texts allow.
+    """
+    counts = known.groupBy("context", "kind").agg(F.count(F.lit(1)).alias("n"), F.sum("times").alias("held"))
+    likely = counts.groupBy("context").agg(F.max(F.struct("n", "held", "kind")).alias("best")).where(
+        F.col("best.n") >= min_known).select("context", "best.*")
+    by_pattern = seeds.groupBy("context").agg(F.sum("times").alias("by_pattern"))
+    likely = stored(likely.join(by_pattern, "context", "left").fillna(0, ["by_pattern"]))
+    all_places = F.coalesce("places", F.lit(0)) + F.col("by_pattern")
+    for part in (texts.where(F.pmod("text_key", F.lit(FIRST_PART)) == 0), texts):
+        if likely.isEmpty():
+            return likely.withColumn("trust", F.lit(0.0))
+        places = _count_places(part, likely)
+        likely = stored(likely.drop("trust").join(places, "context", "left").where(F.col("held") >= min_trust * all_places)
+                        .withColumn("trust", F.col("held") / (all_places + 1)).drop("places"))
+    return likely.select("context", "kind", "trust")
+
+
+def learned_spans(docs: DataFrame, scanned: DataFrame, min_known: int = MIN_KNOWN, min_trust: float = MIN_TRUST) -> DataFrame:
     """text_key with the spans that contexts add to those of the fixed patterns, which scanned has for docs.
 
     A context is trusted for a kind when it holds at least min_known different known values
-    of that kind and they make up min_trust of all different words it holds. docs is read
-    again for every question about its words, as their contexts are far larger than the texts.
+    of that kind and they fill min_trust of all its places. Turns follow each
+    other until one finds no new value. docs is read again for every question about its words,
+    as their contexts are far larger than the texts.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     seeds = scanned.select(F.explode("values").alias("v")).select("v.value", "v.kind", F.explode("v.contexts").alias("context"))
-    known = stored(seeds.distinct())
+    seeds = known = stored(seeds.groupBy("value", "kind", "context").agg(F.count(F.lit(1)).alias("times")))
     span = ["text_key", *SPAN.names]
     here = everywhere = docs.sparkSession.createDataFrame([], T.StructType([T.StructField("text_key", T.LongType()), *SPAN]))
-    for _ in range(turns):
-        trusted = _trusted_contexts(texts, known, min_known, min_trust)
+    while True:
+        trusted = _trusted_contexts(texts, seeds, known, min_known, min_trust)
         if trusted.isEmpty():
             break
         held = _find_places(texts, _context_keys(trusted)).withColumn("context", F.explode("contexts")).drop("contexts")
@@ -245,8 +294,11 @@ def learned_spans(docs: DataFrame, scanned: DataFrame, turns: int = TURNS, min_k
             break
         more = stored(_find_places(texts, new.select(F.col("value").alias("key"))).join(new, "value").distinct())
         everywhere = everywhere.unionByName(more.select(span))
-        known = stored(known.unionByName(more.select("value", "kind", F.explode("contexts").alias("context")).distinct()))
-    return here.unionByName(everywhere).groupBy("text_key").agg(F.collect_set(F.struct(*SPAN.names)).alias("learned"))
+        known = stored(known.unionByName(more.select("value", "kind", F.explode("contexts").alias("context"))
+                                         .groupBy("value", "kind", "context").agg(F.count(F.lit(1)).alias("times"))))
+    spans = stored(here.unionByName(everywhere).distinct())
+    by_text = stored(spans.groupBy("text_key").agg(F.collect_list(F.struct(*SPAN.names)).alias("learned")))
+    return F.broadcast(by_text) if has_at_most(spans, BROADCAST_ROWS) else by_text
 
 
 def _by_kind(spans):

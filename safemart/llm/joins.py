@@ -16,9 +16,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def has_at_most(rows: DataFrame, n: int) -> bool:
+    return rows.limit(n + 1).count() <= n
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Stored rows of a few numbers each, marked for a broadcast if there are at most max_rows.
 
     Beyond that Spark shuffles both sides of the join and splits its skewed partitions.
     """
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if has_at_most(rows, max_rows) else rows
