@@ -124,9 +124,12 @@ def with_ranks(rows: DataFrame, segments: int) -> DataFrame:
                                 F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("place"))
     sizes = F.broadcast(sorted_runs.groupBy(F.spark_partition_id().alias("run")).agg(F.count(F.lit(1)).alias("n")))
     regular = placed.join(sizes, "run").where(F.col("place") * SAMPLES % F.col("n") < SAMPLES)
-    sample = sorted((-r.score, last_id if r.doc_id is None else r.doc_id) for r in regular.select("score", "doc_id").collect())
-    splitters = sorted({(-s, d) for s, d in (sample[len(sample) * i // segments] for i in range(1, segments))},
-                       key=lambda s: (-s[0], s[1])) if sample else []
+    # A sample stands for an equal part of its own run, so short runs weigh less than long ones.
+    sample = sorted((-r.score, last_id if r.doc_id is None else r.doc_id, max(1.0, r.n / SAMPLES))
+                    for r in regular.select("score", "doc_id", "n").collect())
+    rows_up_to = list(accumulate(weight for _, _, weight in sample))
+    at = np.searchsorted(rows_up_to, np.arange(1, segments) * (rows_up_to[-1] / segments)) if sample else []
+    splitters = [(-sample[i][0], sample[i][1]) for i in np.unique(at)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
