@@ -2,7 +2,8 @@
 
 The stored state is one row for each pair of member token and drug class, under the load
 that brought the pair first. A load's own pairs are compared with it, and only new ones are
-added and counted, so no claim line is read twice and a repeated load changes nothing.
+added and counted, so no claim line is read twice and a repeated load changes nothing. Raw
+member ids are never stored.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safemart.operators import safe_tables
-from safemart.operators.clean import set_aside
 from safemart.sources import read_published, write_table
 from safemart.streaming import progress
 
@@ -51,10 +51,9 @@ def fold_in_loads(claims: DataFrame, members: DataFrame, salt: str, folder: str)
     """
     spark = claims.sparkSession
     pairs_folder = f"{folder}/pairs"
-    roster = set_aside(members.select("member_id").distinct().select("member_id"))
     done = progress.finished(spark, pairs_folder)
     for load in progress.open_loads(claims, "yyyy-MM", done):
-        lines = safe_tables.pharmacy_claims_safe(progress.lines_of(claims, load), roster, salt)
+        lines = safe_tables.pharmacy_claims_safe(progress.lines_of(claims, load), members, salt)
         pairs = lines.select("drug_class_category", "member_token").distinct()
         if done:
             known = spark.read.parquet(*done.values())
