@@ -6,18 +6,20 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from safemart import session
-from safemart.plans import jobs
+from safemart.plans import served_members
+from safemart.sources import read_sources
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("job", ["members_served_by_load"])
-def test_no_raw_identifier_is_stored(spark, job):
+def test_no_raw_identifier_is_stored_with_loads(spark):
     root = session.work_root(spark).removeprefix("file:")
     before = set(glob.glob(f"{root}/**/*", recursive=True))
-    getattr(jobs, job)(spark, data_dir("sf0.001")).collect()
+    tables = read_sources(spark, data_dir("sf0.001"), ["members", "pharmacy_claims"])
+    recent = tables["pharmacy_claims"].where("received_at >= '2026-06-01'")
+    folder = session.new_run_dir(spark, "stored-files-test")
+    assert served_members.fold_in_loads(recent, tables["members"], "test-salt", folder).count() > 0
     members = pq.read_table(f"{data_dir('sf0.001')}/members.parquet").to_pydict()
     raw = {v.strip() for c in ("member_id", "ssn", "email") for v in members[c] if len(v.strip()) > 8}
     new = [f for f in set(glob.glob(f"{root}/**/*", recursive=True)) - before if os.path.isfile(f)]
