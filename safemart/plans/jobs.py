@@ -229,6 +229,33 @@ def claim_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return covered
 
 
+def _parsed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
+    return safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], session.salt(spark))
+
+
+def treatment_continuity_by_drug_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long members stay on a treatment and how often they restart, by drug class and starting month."""
+    from safemart.operators.continuity import treatment_continuity
+
+    return treatment_continuity(_parsed_claims(spark, source_dir))
+
+
+def drug_class_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drug classes that at least 11 members and a fifth of all use together."""
+    from safemart.operators import combinations
+
+    return combinations.drug_class_combinations(_parsed_claims(spark, source_dir))
+
+
+def plan_retention_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each plan's enrollments that last longer than each number of months, as of the end of June 2026."""
+    from safemart.operators.continuity import retention_curves
+
+    raw = _raw(spark, source_dir, ["members", "enrollment"])
+    return retention_curves(safe_tables.enrollment_safe(raw["enrollment"], raw["members"], session.salt(spark)), "2026-06-30")
+
+
 # ---- privacy -----------------------------------------------------------------------------------
 
 def tokenize_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,6 +327,16 @@ def protected_spend_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_and_read(spark, report, "protected_spend_report")
 
 
+def private_spend_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five requests for noisy members and spend by age group, on a new budget that covers four."""
+    from safemart.plans import private_release
+
+    folder = session.new_run_dir(spark, "private_spend_release")
+    budget = private_release.PrivacyBudget(spark, f"{folder}/budget", 2.0)
+    s = _safe(spark, source_dir)
+    return private_release.release(s["members_safe"], s["pharmacy_claims_safe"], budget, 5, folder)
+
+
 def marts_disclosure_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mart rows that rest on fewer than 11 members."""
     from safemart.plans.refresh import publish_safe
@@ -374,6 +411,13 @@ def claims_quality_by_received_day(spark: SparkSession, source_dir: str) -> Data
     return quality.claims_quality_by_received_day(raw["pharmacy_claims"], raw["members"])
 
 
+def unusual_claim_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily quality counters far from what the same weekday brought in the eight weeks before."""
+    from safemart.operators.load_alerts import unusual_loads
+
+    return unusual_loads(claims_quality_by_received_day(spark, source_dir))
+
+
 def late_claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrival delay of claim lines per claim month."""
     return quality.late_claims_by_month(_raw(spark, source_dir, ["pharmacy_claims"])["pharmacy_claims"])

@@ -772,3 +772,44 @@ SELECT DISTINCT n.reversal_id, n.claim_id, n.reversed_at, coalesce(last_before[2
        CASE WHEN last_before IS NOT NULL THEN 'At once' WHEN first_after IS NOT NULL THEN 'After waiting' ELSE 'Given up' END AS outcome,
        CASE WHEN last_before IS NOT NULL THEN n.reversed_at ELSE first_after[1] END AS settled_at
 FROM claim_reversals n LEFT JOIN best USING (reversal_id)""")
+
+TREATMENT_CONTINUITY_BY_DRUG_CLASS_SQL = _with(SAFE_CTES + """,
+f AS (SELECT DISTINCT member_token AS t, lower(drug_class_category) AS drug_class, claim_date AS d
+      FROM cs WHERE claim_status = 'Paid' AND member_token IS NOT NULL),
+firsts AS (SELECT t, drug_class, d, d - (SELECT max(d) FROM f b WHERE b.t = a.t AND b.drug_class = a.drug_class AND b.d < a.d) AS gap
+           FROM f a WHERE NOT EXISTS (FROM f b WHERE b.t = a.t AND b.drug_class = a.drug_class AND b.d < a.d AND a.d - b.d <= 60)),
+ep AS (SELECT s.t, s.drug_class, s.d, s.gap, count(*) AS fills, max(f.d - s.d) + 1 AS days
+       FROM f ASOF JOIN firsts s ON f.t = s.t AND f.drug_class = s.drug_class AND f.d >= s.d GROUP BY ALL)""", """
+SELECT drug_class, strftime(d, '%Y-%m') AS start_month, count(*) AS episodes, CAST(sum(fills) AS BIGINT) AS fills,
+       count(gap) AS restarts, avg(days) AS mean_days, avg(gap) AS mean_gap_days
+FROM ep GROUP BY ALL""")
+
+DRUG_CLASS_COMBINATIONS_SQL = _with(SAFE_CTES, f"""
+, u AS (SELECT DISTINCT member_token AS t, lower(drug_class_category) AS c FROM cs
+        WHERE member_token IS NOT NULL AND NOT {_blank('drug_class_category')}),
+s AS (SELECT t, [c] AS drug_classes FROM u UNION ALL SELECT s.t, list_append(drug_classes, c) FROM s JOIN u ON s.t = u.t AND c > drug_classes[-1]),
+n AS (SELECT drug_classes, count(*) AS member_count, count(*) / (SELECT count(DISTINCT t) FROM u) AS share FROM s GROUP BY ALL)
+SELECT drug_classes, member_count, share,
+       share / (SELECT product(x.share) FROM n x WHERE len(x.drug_classes) = 1 AND list_contains(n.drug_classes, x.drug_classes[1])) AS lift
+FROM n WHERE len(drug_classes) > 1 AND member_count >= 11 AND share >= 0.2""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+PLAN_RETENTION_CURVES_SQL = _with(SAFE_CTES + """,
+sp AS (SELECT plan_id, termination_date <= DATE '2026-06-30' AS over,
+              datediff('month', effective_date, least(termination_date, DATE '2026-06-30')) AS months
+       FROM (SELECT DISTINCT enrollment_id, member_token, plan_id, effective_date, termination_date FROM es)
+       WHERE effective_date <= DATE '2026-06-30' AND (termination_date IS NULL OR termination_date >= effective_date)),
+g AS (SELECT plan_id, CAST(unnest(range(max(months) + 1)) AS INTEGER) AS month FROM sp GROUP BY plan_id),
+r AS (SELECT g.plan_id, month, count(*) AS at_risk, count(*) FILTER (over AND months = month) AS ended
+      FROM g JOIN sp ON g.plan_id = sp.plan_id AND months >= month GROUP BY ALL)""", """
+SELECT plan_id, month, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY plan_id ORDER BY month) AS retained_share
+FROM r""")
+
+UNUSUAL_CLAIM_LOADS_SQL = f"""
+WITH v AS (UNPIVOT ({CLAIMS_QUALITY_BY_RECEIVED_DAY_SQL})
+           ON row_count, missing_values, invalid_dates, unmatched_member_ids, null_paid_amounts, late_lines INTO NAME counter VALUE value),
+h AS (SELECT a.received_date, a.counter, a.value, list(b.value ORDER BY b.received_date DESC)[:8] AS history
+      FROM v a JOIN v b ON a.counter = b.counter AND b.received_date < a.received_date
+           AND dayofweek(a.received_date) = dayofweek(b.received_date) GROUP BY ALL HAVING count(*) >= 8),
+m AS (SELECT *, list_median(history) AS usual FROM h)
+SELECT received_date, counter, value, usual, greatest(1, list_median(list_transform(history, lambda x: abs(x - usual)))) AS spread
+FROM m WHERE abs(value - usual) > 6 * spread"""

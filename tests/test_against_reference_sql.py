@@ -76,6 +76,10 @@ CASES = {
     "marts_incremental_refresh": R.MARTS_INCREMENTAL_REFRESH_SQL,
     "claim_coverage_check": R.CLAIM_COVERAGE_CHECK_SQL,
     "members_served_by_load": R.MEMBERS_SERVED_BY_LOAD_SQL,
+    "treatment_continuity_by_drug_class": R.TREATMENT_CONTINUITY_BY_DRUG_CLASS_SQL,
+    "drug_class_combinations": R.DRUG_CLASS_COMBINATIONS_SQL,
+    "plan_retention_curves": R.PLAN_RETENTION_CURVES_SQL,
+    "unusual_claim_loads": R.UNUSUAL_CLAIM_LOADS_SQL,
     "enrollment_span_overlaps_blank_ids": R.ENROLLMENT_SPAN_OVERLAPS_BLANK_IDS_SQL,
 }
 
