@@ -154,6 +154,47 @@ def test_contained_items_are_found_in_long_documents(spark, docs, nothing):
     assert contamination.find_contained_items(nothing, benchmark).count() == 0
 
 
+def test_contained_items_equal_brute_force(spark):
+    """Items of 1 to 80 words, cut into documents with changed words."""
+    draw = random.Random(8)
+    vocabulary = ["".join(draw.choices("abcdefg", k=3)) for _ in range(400)]
+    items = [draw.choices(vocabulary, k=k) for k in [1, 2, 3, 3, 4, 4, 5, 6, 7, 9, 12, 17, 25, 33, 50, 80] * 2]
+    texts = []
+    for i in range(160):
+        item = list(items[i % len(items)])
+        for _ in range(i % 3):
+            item[draw.randrange(len(item))] = draw.choice(vocabulary)
+        texts.append(draw.choices(vocabulary, k=draw.randint(0, 60)) + item + draw.choices(vocabulary, k=draw.randint(0, 60)))
+    texts += [texts[3]] * 3
+
+    def shingles(words, k):
+        return {tuple(words[i:i + k]) for i in range(len(words) - k + 1)}
+
+    want = set()
+    for i, item in enumerate(items):
+        k = min(len(item), 5)
+        mine = shingles(item, k)
+        for d, text in enumerate(texts):
+            both = len(mine & shingles(text, k))
+            if k >= 3 and both * 5 >= len(mine) * 4:
+                want.add((d, i, len(mine), both))
+    docs = spark.createDataFrame([(d, " ".join(t).upper()) for d, t in enumerate(texts)] + [(900, None), (901, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, ", ".join(t)) for i, t in enumerate(items)] + [(99, None), (98, "")], "item_id long, text string")
+    found = [(r.doc_id, r.item_id, r.n_shingles, r.n_contained) for r in contamination.find_contained_items(docs, benchmark).collect()]
+    assert len(want) > 60 and len(found) == len(set(found)) and set(found) == want
+    clashing = docs.selectExpr("*", "doc_id as text_key", "1 as row", "2 as width").unionByName(docs.selectExpr("*", "doc_id as text_key", "1 as row", "2 as width"))
+    kept = contamination.drop_contaminated(clashing, benchmark)
+    assert kept.columns == clashing.columns
+    dirty = {d for d, *_ in want}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(2 * [d for d in [*range(len(texts)), 900, 901] if d not in dirty])
+
+
+def test_items_are_found_in_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "昨日は東京の天気がとても良かったです"), (2, "昨日は大阪にいました")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "東京の天気がとても"), (2, "大阪に")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contamination.find_contained_items(docs, benchmark).collect()) == [(1, 1), (2, 2)]
+
+
 def test_contexts_teach_identifiers_without_a_fixed_form(spark):
     """Addresses and numbers are made up for the test."""
     texts = [f"please write to user{i}@mail.example today" for i in range(12)] + ["please write to user77[at]mail today", None]
