@@ -6,6 +6,7 @@ feed and carriage return. Words and n-grams are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -63,8 +64,23 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live from one job to the next beside the executor's heap, and would
+    otherwise keep what each job's largest slices took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that each part holds about max_bytes of text, or one longer text."""
+    """Cut a batch between rows so that each part holds about max_bytes of text, or one longer text.
+
+    Memory that the parts took is released after the last one.
+    """
     i = batch.schema.get_field_index(column)
     size = text_bytes(batch.column(i)).bounds
     first = 0
@@ -72,6 +88,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_B
         last = max(first + 1, int(np.searchsorted(size, size[first] + max_bytes, "right")) - 1)
         yield batch.slice(first, last - first)
         first = last
+    release_memory()
 
 
 def text_bytes(column: pa.Array) -> TextBytes:
