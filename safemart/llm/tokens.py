@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from safemart.llm.words import RangeHash, runs, text_bytes
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 REMEMBERED_PIECES = 4_000_000
+# The tokenizer's result for a piece takes some hundred times the memory of its ids.
+ENCODED_AT_ONCE = 4096
 # White space outside ASCII, and marks of special tokens: texts with them are encoded whole.
 _UNUSUAL = (
     r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|<\|"
@@ -68,13 +71,18 @@ class Encoder:
             cls._known[path] = cls(path)
         return cls._known[path]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and each text's number of ids."""
+        ids, sizes = [], []
+        for first in range(0, len(texts), ENCODED_AT_ONCE):
+            part = texts[first : first + ENCODED_AT_ONCE]
+            encoded = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _remember(self, keys: np.ndarray, pieces: list[str]) -> None:
-        encoded = self._encode(pieces)
-        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), self.dtype, int(size.sum()))
+        flat, size = self._encode(pieces)
         place = np.stack([len(self._ids) + np.cumsum(size) - size, size])
         at = np.searchsorted(self._keys, keys)
         self._keys = np.insert(self._keys, at, keys)
@@ -129,7 +137,8 @@ class Encoder:
         if not len(unusual):
             return ids, size
         parts = np.split(ids, np.cumsum(size)[:-1])
-        for i, whole in zip(unusual, self._encode([column[int(i)].as_py() for i in unusual])):
-            parts[i] = np.array(whole, self.dtype)
-            size[i] = len(whole)
+        whole, length = self._encode([column[int(i)].as_py() for i in unusual])
+        size[unusual] = length
+        for i, part in zip(unusual, np.split(whole, np.cumsum(length)[:-1])):
+            parts[i] = part
         return np.concatenate(parts), size
