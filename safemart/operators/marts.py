@@ -232,7 +232,7 @@ def top_spending_members(claims_safe: DataFrame, k: int = 100) -> DataFrame:
 def member_months_by_plan(enrollment_safe: DataFrame, first: str = presets.MEMBER_MONTHS_FROM,
                           last: str = presets.MEMBER_MONTHS_TO) -> DataFrame:
     """Distinct covered tokens per plan and calendar month."""
-    months = _covered_months(enrollment_safe, ["plan_name", "plan_type"], F.to_date(F.lit(first + "-01")),
+    months = covered_months(enrollment_safe, ["plan_name", "plan_type"], F.to_date(F.lit(first + "-01")),
                              F.to_date(F.lit(last + "-01")))
     return months.groupBy("plan_name", "plan_type", F.date_format("_m", "yyyy-MM").alias("month")).agg(
         F.count_distinct("member_token").alias("member_months")
@@ -247,7 +247,7 @@ def enrollment_movement_by_plan_month(enrollment_safe: DataFrame, first: str = p
     next; grouping the two needs no self-join.
     """
     start, end = F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01"))
-    held = _covered_months(enrollment_safe, ["plan_id"], F.add_months(start, -1), end)
+    held = covered_months(enrollment_safe, ["plan_id"], F.add_months(start, -1), end)
     seen = held.select("plan_id", "member_token", F.explode(F.array(
         F.struct(F.col("_m").alias("m"), F.lit(True).alias("now")),
         F.struct(F.add_months("_m", 1).alias("m"), F.lit(False).alias("now")))).alias("x")).select("plan_id", "member_token", "x.*")
@@ -265,7 +265,7 @@ def enrollment_movement_by_plan_month(enrollment_safe: DataFrame, first: str = p
     )
 
 
-def _covered_months(enrollment_safe: DataFrame, columns: list[str], lo: Column, hi: Column) -> DataFrame:
+def covered_months(enrollment_safe: DataFrame, columns: list[str], lo: Column, hi: Column) -> DataFrame:
     """``columns``, token and first day ``_m`` of each month from ``lo`` to ``hi`` that a span covers.
 
     A span gives at most one row per month, so the work grows with spans, never with pairs.

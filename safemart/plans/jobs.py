@@ -229,6 +229,33 @@ def claim_coverage_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return covered
 
 
+def claims_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish what became of every received claim line and its money; fail if the marts' totals differ."""
+    from safemart.operators import finance
+
+    raw, salt = _raw(spark, source_dir), session.salt(spark)
+    safe = safe_tables.safe_tables(raw, salt)
+    claims = clean.set_aside(safe["pharmacy_claims_safe"].select("member_token", "claim_month", "paid_amount"))
+    enrollment = clean.set_aside(safe["enrollment_safe"].select("member_token", "source_line", "plan_id", "plan_name", "plan_type"))
+    outcomes = finance.claim_outcomes(raw["pharmacy_claims"], raw["members"], enrollment, salt)
+    published = [_publish_and_read(spark, table, name) for name, table in {
+        "claims_reconciliation": outcomes,
+        "pbm_spend_by_plan": marts.pbm_spend_by_plan(claims, enrollment),
+        "claims_trend_by_month": marts.claims_trend_by_month(claims),
+    }.items()]
+    finance.require_mart_totals(*published)
+    return published[0]
+
+
+def spend_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why spend per drug class changed from the first half of 2025 to that of 2026."""
+    from safemart.operators import finance
+
+    s = _safe(spark, source_dir)
+    return finance.spend_change_drivers(s["pharmacy_claims_safe"], s["enrollment_safe"],
+                                        ("2025-01", "2025-06"), ("2026-01", "2026-06"))
+
+
 def _parsed_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir, ["members", "pharmacy_claims"])
     return safe_tables.claims_with_parsed_fields(raw["pharmacy_claims"], raw["members"], session.salt(spark))

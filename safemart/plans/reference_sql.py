@@ -813,3 +813,28 @@ h AS (SELECT a.received_date, a.counter, a.value, list(b.value ORDER BY b.receiv
 m AS (SELECT *, list_median(history) AS usual FROM h)
 SELECT received_date, counter, value, usual, greatest(1, list_median(list_transform(history, lambda x: abs(x - usual)))) AS spread
 FROM m WHERE abs(value - usual) > 6 * spread"""
+
+CLAIMS_RECONCILIATION_SQL = _with(SAFE_CTES, f"""
+SELECT strftime(received_at, '%Y-%m') AS received_month,
+       CASE WHEN member_id NOT IN (SELECT member_id FROM m) THEN 'Unknown member'
+            WHEN NOT {_valid_date('claim_date')} THEN 'Invalid date'
+            WHEN {_num('paid_amount', 18, 2)} IS NULL THEN 'Invalid amount'
+            WHEN source_line NOT IN (SELECT source_line FROM c_plan) THEN 'No plan' ELSE 'Published' END AS outcome,
+       count(*) AS line_count, CAST(coalesce(sum({_num('paid_amount', 18, 2)}), 0) AS DECIMAL(38,2)) AS total_paid
+FROM c GROUP BY ALL""")
+
+SPEND_CHANGE_DRIVERS_SQL = _with(SAFE_CTES + MEMBER_MONTHS_CTE + """,
+held AS (SELECT DISTINCT month, member_token FROM es JOIN months ON effective_date <= m_end
+              AND (termination_date IS NULL OR termination_date >= m_start) WHERE member_token IS NOT NULL),
+n AS (SELECT count(*) FILTER (month <= '2025-06') AS m0, count(*) FILTER (month >= '2026-01') AS m1 FROM held),
+t AS (SELECT drug_class_category, claim_month >= '2026-01' AS late, count(*) AS c, sum(paid_amount) AS s FROM cs
+      WHERE claim_month BETWEEN '2025-01' AND '2025-06' OR claim_month BETWEEN '2026-01' AND '2026-06' GROUP BY ALL),
+d AS (SELECT drug_class_category, coalesce(sum(s) FILTER (NOT late), 0) AS s0, coalesce(sum(s) FILTER (late), 0) AS s1,
+             coalesce(sum(c) FILTER (NOT late), 0) AS c0, coalesce(sum(c) FILTER (late), 0) AS c1 FROM t GROUP BY ALL),
+p AS (SELECT *, CASE WHEN c0 > 0 THEN s0::DOUBLE / c0 ELSE s1::DOUBLE / c1 END AS p0,
+             CASE WHEN c1 > 0 THEN s1::DOUBLE / c1 ELSE s0::DOUBLE / c0 END AS p1 FROM d)""", """
+SELECT drug_class_category, CAST(s0 AS DECIMAL(38,2)) AS spend_before, CAST(s1 AS DECIMAL(38,2)) AS spend_after,
+       CASE WHEN m0 > 0 THEN s0::DOUBLE * (m1::DOUBLE / m0 - 1) END AS membership_effect,
+       CASE WHEN m0 > 0 THEN p0 * (c1::DOUBLE - c0::DOUBLE * m1 / m0) END AS use_effect,
+       CASE WHEN m0 > 0 THEN c1::DOUBLE * (p1 - p0) END AS cost_effect
+FROM p, n""")

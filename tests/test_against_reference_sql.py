@@ -79,6 +79,8 @@ CASES = {
     "treatment_continuity_by_drug_class": R.TREATMENT_CONTINUITY_BY_DRUG_CLASS_SQL,
     "drug_class_combinations": R.DRUG_CLASS_COMBINATIONS_SQL,
     "plan_retention_curves": R.PLAN_RETENTION_CURVES_SQL,
+    "claims_reconciliation": R.CLAIMS_RECONCILIATION_SQL,
+    "spend_change_drivers": R.SPEND_CHANGE_DRIVERS_SQL,
     "unusual_claim_loads": R.UNUSUAL_CLAIM_LOADS_SQL,
     "enrollment_span_overlaps_blank_ids": R.ENROLLMENT_SPAN_OVERLAPS_BLANK_IDS_SQL,
 }
