@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from safemart.llm.batches import in_small_batches
 from safemart.llm.joins import BROADCAST_ROWS, broadcast_if_small, has_at_most, stored
 from safemart.session import ensure_checkpoint_dir
 
@@ -182,7 +183,7 @@ def _find_places(texts: DataFrame, keys: DataFrame) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * len(_PLACE)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PLACE.values())], list(_PLACE))
 
-    return texts.mapInArrow(run, "text_key long, start int, end int, value string, formed boolean, contexts array<string>")
+    return in_small_batches(texts).mapInArrow(run, "text_key long, start int, end int, value string, formed boolean, contexts array<string>")
 
 
 def scan_identifiers(docs: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def _count_places(texts: DataFrame, contexts: DataFrame) -> DataFrame:
                 counts.clear()
         yield counted()
 
-    found = texts.select("text").mapInArrow(run, "context string, places long")
+    found = in_small_batches(texts.select("text")).mapInArrow(run, "context string, places long")
     # Contexts that share a filter place with a wanted one drop out here.
     return found.groupBy("context").agg(F.sum("places").alias("places")).join(contexts.select("context"), "context", "left_semi")
 

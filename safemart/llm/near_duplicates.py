@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safemart.llm.batches import in_small_batches
 from safemart.llm.joins import broadcast_if_small, stored
 from safemart.llm.words import mix, ngrams, slices, split_words, text_bytes
 from safemart.operators.identity import connected_components
@@ -79,7 +80,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                     ["doc_id", "text_key", "n_shingles", "set_id", "grams"])
 
     rows = docs.select(docs.doc_id.cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_id long, grams binary")
+    return in_small_batches(rows).mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_id long, grams binary")
 
 
 def _dealt(sets: DataFrame, fragments: int, first) -> DataFrame:

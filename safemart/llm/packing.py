@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from safemart.llm.batches import in_small_batches
 from safemart.llm.tokens import Encoder, crc32, default_tokenizer, gather
 from safemart.llm.words import slices
 
@@ -151,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
         if group.doc_ids:
             yield from group.pack()
 
-    return docs.select(docs.doc_id.cast("long"), "text").mapInArrow(run, PIECES)
+    return in_small_batches(docs.select(docs.doc_id.cast("long"), "text")).mapInArrow(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

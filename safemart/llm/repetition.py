@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from safemart.llm.batches import in_small_batches
 from safemart.llm.words import RangeHash, Words, mix, ngrams, slices, split_words, text_bytes
 
 BASE_NGRAM = 5
@@ -133,7 +134,7 @@ def measure_repetition(docs: DataFrame, rules: RepetitionRules | None = None) ->
                 struct = pa.StructArray.from_arrays([pa.array(found[f.name]) for f in added], [f.name for f in added])
                 yield pa.RecordBatch.from_arrays([*part.columns, struct], [*part.schema.names, COLUMN])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(COLUMN, added)]))
+    return in_small_batches(docs).mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(COLUMN, added)]))
 
 
 def document_repetition(spark: SparkSession, sf_dir: str) -> DataFrame:
