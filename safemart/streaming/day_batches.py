@@ -1,9 +1,10 @@
 """Claim lines landed in batches of one received day, each exactly once.
 
 A call lands what has been received since the last one, also of a day that was not over
-then. A restart skips the complete batches and does the others again under new names. Days
-do not depend on each other; a few run at the same time, which hides the fixed cost of
-small jobs.
+then. A restart skips the complete batches and does the others again under new names. New
+lines are de-identified and sorted into days in one pass, so a batch reads only its own
+day. Days do not depend on each other; a few run at the same time, which hides the fixed
+cost of small jobs.
 """
 
 from __future__ import annotations
@@ -27,25 +28,30 @@ def landed_days(spark: SparkSession, folder: str) -> dict[str, str]:
     return {load.name: path for load, path in progress.finished(spark, folder).items()}
 
 
-def land_days(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], folder: str) -> None:
+def land_days(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], DataFrame],
+              folder: str) -> None:
     """Land the lines of every received day that are not landed yet, oldest first.
 
-    ``prepare`` turns a day's raw lines into the rows to store. Lines without a receipt
-    time make up one batch of their own.
+    ``prepare`` turns raw lines of any days into rows that keep ``received_at``; ``store``
+    turns one day's rows into those to store. Lines without a receipt time make up one
+    batch of their own.
     """
+    loads = progress.open_loads(lines, "yyyy-MM-dd", progress.finished(lines.sparkSession, folder))
+    if not loads:
+        return
+    days = progress.by_period(prepare(progress.lines_of_all(lines, "yyyy-MM-dd", loads)), "yyyy-MM-dd")
+
     def land(load: progress.Load) -> None:
-        prepare(progress.lines_of(lines, load)).write.parquet(progress.new_folder(folder, load))
+        store(days.where(F.col("period") == load.period).drop("period")).write.parquet(progress.new_folder(folder, load))
 
-    loads = progress.open_loads(lines, "yyyy-MM-dd", progress.finished(lines.sparkSession, folder))
     with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
         list(pool.map(land, loads))
 
 
 def append_safe_claims(claims: DataFrame, members: DataFrame, salt: str, folder: str) -> DataFrame:
     """Land new days as ``pharmacy_claims_safe`` rows and return the whole table so far."""
-    roster = members.select("member_id").distinct().persist()
-    land_days(claims, lambda batch: safe_tables.pharmacy_claims_safe(batch, roster, salt).drop("source_line"), folder)
-    roster.unpersist()
+    land_days(claims, lambda lines: safe_tables.claims_with_parsed_fields(lines, members, salt),
+              lambda day: safe_tables.publishable(day, "pharmacy_claims_safe"), folder)
     spark = claims.sparkSession
     return safe_tables.publishable(spark.read.parquet(*landed_days(spark, folder).values()), "pharmacy_claims_safe")
 
@@ -58,10 +64,8 @@ def upsert_current_claims(claims: DataFrame, members: DataFrame, salt: str, fold
     merged with that table into its next version. Merging a day twice changes nothing.
     """
     spark = claims.sparkSession
-    roster = members.select("member_id").distinct().persist()
-    land_days(claims, lambda batch: latest_lines(
-        safe_tables.claims_with_parsed_fields(batch, roster, salt).drop("claim_date")), f"{folder}/days")
-    roster.unpersist()
+    land_days(claims, lambda lines: safe_tables.claims_with_parsed_fields(lines, members, salt).drop("claim_date"),
+              latest_lines, f"{folder}/days")
     versions = [p.removesuffix("/_SUCCESS") for p in complete(spark, f"{folder}/current/version=*/_SUCCESS")]
     days = landed_days(spark, f"{folder}/days")
     merged = {r.day for r in spark.read.parquet(_merged_days(versions[-1])).collect()} if versions else set()

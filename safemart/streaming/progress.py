@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from safemart.session import new_run_dir
+
 NOTHING = -1
 UNDATED = "undated"
 _NAME = re.compile(r"/load=([^/.]*)\.(-?\d+)\.(\d+)\.[0-9a-f]{32}/_SUCCESS$")
@@ -77,3 +79,23 @@ def lines_of(lines: DataFrame, load: Load) -> DataFrame:
         end = F.add_months(start, 1) if whole_month else F.date_add(start, 1)
         received = (F.col("received_at") >= start) & (F.col("received_at") < end)
     return lines.where(received & (F.col("source_line") > load.after) & (F.col("source_line") <= load.upto))
+
+
+def lines_of_all(lines: DataFrame, fmt: str, loads: list[Load]) -> DataFrame:
+    """The lines of several loads together."""
+    if loads[-1].period != UNDATED and fmt == "yyyy-MM-dd":  # loads are in order; the scan can skip what is older
+        lines = lines.where(F.col("received_at") >= F.lit(loads[0].period).cast("date"))
+    wanted = lines.sparkSession.createDataFrame(loads, "period string, after long, upto long")
+    inside = (period_of(fmt) == F.col("period")) & (F.col("source_line") > F.col("after")) & (F.col("source_line") <= F.col("upto"))
+    return lines.join(F.broadcast(wanted), inside, "left_semi")
+
+
+def by_period(rows: DataFrame, fmt: str) -> DataFrame:
+    """``rows`` with their ``period``, stored by it, so that reading one period touches no other.
+
+    Spark deals the rows out by period and splits large periods, so no task holds a whole one.
+    """
+    path = new_run_dir(rows.sparkSession, "by_period")
+    dealt = rows.withColumn("period", period_of(fmt)).hint("rebalance", F.col("period"))
+    dealt.write.partitionBy("period").parquet(path)
+    return rows.sparkSession.read.schema(dealt.schema).parquet(path)

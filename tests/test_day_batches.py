@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from safemart.schemas import RAW_SCHEMAS
 from safemart.streaming import day_batches
@@ -51,3 +52,19 @@ def test_upsert_keeps_the_latest_line(spark, tmp_path, first):
     assert sorted((r.claim_id, str(r.paid_amount)) for r in once.collect()) == [
         ("C1", "5.00"), ("C2", "2.00"), ("C3", "7.00")]
     assert sorted(rows_of(once)) == sorted(rows_of(again))
+
+
+def test_a_day_reads_only_its_own_lines(spark, tmp_path):
+    members = spark.createDataFrame([("M1",)], "member_id string")
+    source = str(tmp_path / "source")
+    _claims(spark, LINES).write.parquet(source)
+    read = []
+
+    def store(day):
+        rows = day.select("source_line", F.input_file_name().alias("file")).collect()
+        read.append((sorted(r.source_line for r in rows), {r.file.split("/")[-2] for r in rows}))
+        return day
+
+    day_batches.land_days(spark.read.parquet(source), lambda lines: lines.join(members, "member_id", "left_semi"), store,
+                          str(tmp_path / "claims"))
+    assert sorted(read) == [([1, 2, 3], {"period=2025-01-03"}), ([4], {"period=2025-01-04"}), ([5], {"period=2025-01-05"})]
