@@ -68,3 +68,15 @@ def test_a_day_reads_only_its_own_lines(spark, tmp_path):
     day_batches.land_days(spark.read.parquet(source), lambda lines: lines.join(members, "member_id", "left_semi"), store,
                           str(tmp_path / "claims"))
     assert sorted(read) == [([1, 2, 3], {"period=2025-01-03"}), ([4], {"period=2025-01-04"}), ([5], {"period=2025-01-05"})]
+
+
+def test_a_later_call_prepares_new_lines_only(spark, tmp_path):
+    seen = []
+
+    def prepare(lines):
+        seen.append(sorted(r.source_line for r in lines.collect()))
+        return lines
+
+    for first in (1, 3, 5, 5):
+        day_batches.land_days(_claims(spark, LINES[:first]), prepare, lambda day: day, str(tmp_path / "claims"))
+    assert seen == [[1], [2, 3], [4, 5]]
