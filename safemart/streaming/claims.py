@@ -133,12 +133,12 @@ def stream_daily_spend_by_drug_class(stream: DataFrame, members: DataFrame, salt
 
 def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, checkpoint: str,
                           until_done: bool = True) -> StreamingQuery:
-    """Running quality counters of the claim stream, kept per distinct line content.
+    """Running quality counters of the claim stream, from a log of each line's checks.
 
-    Every check is a function of a line's content, so the state holds one entry per
-    distinct content: its line count and its check results. Each batch appends the
-    entries it changed to ``log`` (under the batch's own folder); ``quality_from_log``
-    turns the log into counters. Exact duplicate counting needs that per-content state.
+    Every batch adds the digest and the check results of its lines to ``log``, in a folder of
+    its own that a repeated batch replaces; ``quality_from_log`` turns the log into counters.
+    Repeats of a line may be any time apart, so exact counting needs every content seen so far.
+    The log holds them, and a batch costs only its own lines however long the stream has run.
     """
     ids = RosterMatch(members)
     flagged = ids.flag_known(stream).select(
@@ -148,28 +148,24 @@ def stream_claims_quality(stream: DataFrame, members: DataFrame, log: str, check
         (~F.col("_matched")).cast("int").alias("unmatched"),
         (~is_valid_number("paid_amount")).cast("int").alias("bad_amount"),
     )
-    agg = flagged.groupBy("content_key").agg(
-        F.count("*").alias("n"), F.max("missing").alias("missing"), F.max("bad_date").alias("bad_date"),
-        F.max("unmatched").alias("unmatched"), F.max("bad_amount").alias("bad_amount"))
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log}/epoch={epoch}")
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done, ids)
+    return _run(flagged.writeStream.foreachBatch(write), checkpoint, until_done, ids)
 
 
 def quality_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Counters equal to the batch profile of the claims seen so far (one row)."""
-    latest = spark.read.parquet(log).groupBy("content_key").agg(
-        F.max("n").alias("n"), F.max("missing").alias("missing"), F.max("bad_date").alias("bad_date"),
-        F.max("unmatched").alias("unmatched"), F.max("bad_amount").alias("bad_amount"))
-    counts = latest.agg(
+    checks = ["missing", "bad_date", "unmatched", "bad_amount"]
+    contents = spark.read.parquet(log).groupBy("content_key").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in checks])
+    counts = contents.agg(
         F.sum("n").cast("bigint").alias("row_count"),
-        F.sum(F.col("n") * F.col("missing")).cast("bigint").alias("missing_values"),
+        F.sum("missing").cast("bigint").alias("missing_values"),
         F.sum(F.col("n") - 1).cast("bigint").alias("duplicate_rows"),
-        F.sum(F.col("n") * F.col("bad_date")).cast("bigint").alias("invalid_dates"),
-        F.sum(F.col("n") * F.col("unmatched")).cast("bigint").alias("unmatched_member_ids"),
+        F.sum("bad_date").cast("bigint").alias("invalid_dates"),
+        F.sum("unmatched").cast("bigint").alias("unmatched_member_ids"),
         F.lit(0).cast("bigint").alias("invalid_ssns"),
-        F.sum(F.col("n") * F.col("bad_amount")).cast("bigint").alias("null_paid_amounts"),
+        F.sum("bad_amount").cast("bigint").alias("null_paid_amounts"),
     )
     return with_issue_status(counts)
