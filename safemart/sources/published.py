@@ -61,7 +61,11 @@ def write_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
 ) -> str:
-    """Publish ``df`` as table ``name`` under ``folder``, replacing any earlier version."""
+    """Publish ``df`` as table ``name`` under ``folder``, replacing any earlier version.
+
+    With ``partition_by``, rows are first dealt out by these columns in pieces of limited
+    size: Spark sorts what each task writes, and a task would else sort all that it has read.
+    """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
     if fmt == "csv":
@@ -70,6 +74,8 @@ def write_table(
         if nested:
             raise ValueError(f"CSV cannot hold nested columns: {', '.join(nested)}; publish {name!r} as Parquet")
     path = table_path(folder, name)
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
