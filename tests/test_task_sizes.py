@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from safemart import session
 from safemart.sources import write_table
 
 
@@ -14,3 +15,16 @@ def test_partitioned_tables_are_dealt_out_before_they_are_written(spark, tmp_pat
     path = write_table(rows, str(tmp_path), "claims", partition_by=["claim_month"])
     assert len(glob.glob(f"{path}/*/*.parquet")) == 4  # not one for each month and task that read it
     assert spark.read.parquet(path).count() == 800
+
+
+def test_a_limit_for_hot_keys_is_set_only_where_there_is_none(spark):
+    before = spark.conf.get(session.SKEW_CONF, None)
+    try:
+        spark.conf.unset(session.SKEW_CONF)
+        session.split_hot_keys(spark)
+        assert spark.conf.get(session.SKEW_CONF) == "64m"
+        spark.conf.set(session.SKEW_CONF, "100m")
+        session.split_hot_keys(spark)
+        assert spark.conf.get(session.SKEW_CONF) == "100m"
+    finally:
+        spark.conf.set(session.SKEW_CONF, before) if before else spark.conf.unset(session.SKEW_CONF)
