@@ -25,6 +25,8 @@ from safemart import presets
 HELD_OUT_DIGITS = ["0", "1"]
 PLACE_FEATURES = 512
 CLASS_FEATURES = 64
+# Training keeps 2.4 kB for each member and reads it up to three times a pass: at most 360 MB a task.
+MEMBERS_PER_TASK = 50_000
 
 
 def member_features(members_safe: DataFrame, claims_safe: DataFrame,
@@ -58,13 +60,21 @@ def member_features(members_safe: DataFrame, claims_safe: DataFrame,
     return out
 
 
+def tasks_for(members: int) -> int:
+    """Number of training tasks, of which none gets many more than ``MEMBERS_PER_TASK``."""
+    return max(8, -(-members // MEMBERS_PER_TASK))
+
+
 def high_risk_scores(members_safe: DataFrame, claims_safe: DataFrame, seed: int = 7) -> DataFrame:
     """``member_token``, ``probability`` of high risk and ``in_test`` for every non-null token row.
 
     The feature table is checkpointed (to the session's checkpoint folder) because
-    fitting passes over it several times.
+    fitting passes over it several times. Members are dealt out to tasks by number: their
+    features are small when stored, but not while training.
     """
     feats = member_features(members_safe, claims_safe).checkpoint()
+    learned = feats.where(~F.col("in_test"))
+    learned = learned.repartition(tasks_for(learned.count()), "member_token")
     stages = [
         # Hashed into a fixed number of yes/no features, places and classes may be any number.
         FeatureHasher(inputCols=["age_group", "state", "county"], outputCol="places", numFeatures=PLACE_FEATURES),
@@ -74,7 +84,7 @@ def high_risk_scores(members_safe: DataFrame, claims_safe: DataFrame, seed: int
                         outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=seed),
     ]
-    model = Pipeline(stages=stages).fit(feats.where(~F.col("in_test")))
+    model = Pipeline(stages=stages).fit(learned)
     scored = model.transform(feats)
     return scored.select("member_token", vector_to_array("probability")[1].alias("probability"), "in_test")
 

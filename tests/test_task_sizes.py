@@ -7,9 +7,15 @@ import glob
 from pyspark.sql import functions as F
 
 from safemart import session
+from safemart.operators.classifier import MEMBERS_PER_TASK, tasks_for
 from safemart.sources import write_table
 
 
+def test_training_tasks_grow_with_the_members():
+    assert tasks_for(0) == 8
+    assert all(n / tasks_for(n) <= MEMBERS_PER_TASK for n in (1, 400_001, 22_000_000))
+
+
 def test_partitioned_tables_are_dealt_out_before_they_are_written(spark, tmp_path):
     rows = spark.range(0, 800, 1, 8).select("id", F.format_string("2025-%02d", F.col("id") % 4 + 1).alias("claim_month"))
     path = write_table(rows, str(tmp_path), "claims", partition_by=["claim_month"])
