@@ -3,8 +3,9 @@
 A call lands what has been received since the last one, also of a day that was not over
 then. A restart skips the complete batches and does the others again under new names. New
 lines are de-identified and sorted into days in one pass, so a batch reads only its own
-day. Days do not depend on each other; a few run at the same time, which hides the fixed
-cost of small jobs.
+day. Rows to append are complete then, and each day's files only move into the table. Days
+that need more work do not depend on each other; a few run at the same time, which hides the
+fixed cost of small jobs.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safemart.operators import safe_tables
+from safemart.schemas import PUBLISHED_SCHEMAS
 from safemart.streaming import progress
 from safemart.streaming.progress import complete
 
 DAYS_AT_ONCE = 8
+SAFE_CLAIMS = PUBLISHED_SCHEMAS["pharmacy_claims_safe"]
 
 
 def landed_days(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -50,10 +53,14 @@ def land_days(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], store
 
 def append_safe_claims(claims: DataFrame, members: DataFrame, salt: str, folder: str) -> DataFrame:
     """Land new days as ``pharmacy_claims_safe`` rows and return the whole table so far."""
-    land_days(claims, lambda lines: safe_tables.claims_with_parsed_fields(lines, members, salt),
-              lambda day: safe_tables.publishable(day, "pharmacy_claims_safe"), folder)
     spark = claims.sparkSession
-    return safe_tables.publishable(spark.read.parquet(*landed_days(spark, folder).values()), "pharmacy_claims_safe")
+    loads = progress.open_loads(claims, "yyyy-MM-dd", progress.finished(spark, folder))
+    if loads:
+        lines = safe_tables.claims_with_parsed_fields(progress.lines_of_all(claims, "yyyy-MM-dd", loads), members, salt)
+        stored = f"{folder}/new-{uuid.uuid4().hex}"
+        progress.write_by_period(lines.select(*SAFE_CLAIMS.names, progress.period_of("yyyy-MM-dd").alias("period")), stored)
+        progress.move_in(spark, stored, folder, loads)
+    return spark.read.schema(SAFE_CLAIMS).parquet(*landed_days(spark, folder).values())
 
 
 def upsert_current_claims(claims: DataFrame, members: DataFrame, salt: str, folder: str) -> DataFrame:

@@ -91,11 +91,31 @@ def lines_of_all(lines: DataFrame, fmt: str, loads: list[Load]) -> DataFrame:
 
 
 def by_period(rows: DataFrame, fmt: str) -> DataFrame:
-    """``rows`` with their ``period``, stored by it, so that reading one period touches no other.
+    """``rows`` with their ``period``, stored by it, so that reading one period touches no other."""
+    dated = rows.withColumn("period", period_of(fmt))
+    path = new_run_dir(rows.sparkSession, "by_period")
+    write_by_period(dated, path)
+    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def write_by_period(dated: DataFrame, path: str) -> None:
+    """Store rows that have their ``period``, each period in a folder of its own.
 
     Spark deals the rows out by period and splits large periods, so no task holds a whole one.
     """
-    path = new_run_dir(rows.sparkSession, "by_period")
-    dealt = rows.withColumn("period", period_of(fmt)).hint("rebalance", F.col("period"))
-    dealt.write.partitionBy("period").parquet(path)
-    return rows.sparkSession.read.schema(dealt.schema).parquet(path)
+    dated.hint("rebalance", F.col("period")).write.partitionBy("period").parquet(path)
+
+
+def move_in(spark: SparkSession, stored: str, folder: str, loads: list[Load]) -> None:
+    """Add each load to ``folder`` from what ``write_by_period`` stored, in order.
+
+    A load is moved, not copied, and marked as complete after that. Loads without rows are
+    marked too. ``stored`` must be in the same file system.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for load in loads:
+        source, target = hadoop.Path(f"{stored}/period={load.period}"), hadoop.Path(new_folder(folder, load))
+        if files.exists(source) and not files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+        files.create(hadoop.Path(target, "_SUCCESS")).close()

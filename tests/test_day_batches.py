@@ -80,3 +80,18 @@ def test_a_later_call_prepares_new_lines_only(spark, tmp_path):
     for first in (1, 3, 5, 5):
         day_batches.land_days(_claims(spark, LINES[:first]), prepare, lambda day: day, str(tmp_path / "claims"))
     assert seen == [[1], [2, 3], [4, 5]]
+
+
+def test_more_days_take_no_more_jobs_to_append(spark, tmp_path):
+    members = spark.createDataFrame([("M1",)], "member_id string")
+
+    def jobs_for(days):
+        lines = _claims(spark, [(f"C{day}", "1.00" if day != 2 else "none", day, day) for day in range(1, days + 1)])
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        landed = day_batches.append_safe_claims(lines, members, "s", str(tmp_path / f"days-{days}"))
+        after = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        assert landed.count() == days - 1  # the line of the second day has no amount
+        assert len(day_batches.landed_days(spark, str(tmp_path / f"days-{days}"))) == days
+        return after - before
+
+    assert jobs_for(20) == jobs_for(4)
