@@ -9,7 +9,7 @@ decimal, so totals do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from safemart import presets
@@ -316,17 +316,25 @@ def marts(safe: dict[str, DataFrame], quality_summary: DataFrame | None,
     }
 
 
+def by_claim(lines: DataFrame) -> GroupedData:
+    """``lines`` grouped by claim id, dealt out by it first.
+
+    Nearly every line has a claim id of its own. Combining lines before they are dealt out would
+    save nothing, but each task would sort all that it has read.
+    """
+    return lines.repartition("claim_id").groupBy("claim_id")
+
+
 def restatement_by_month(claims_versions: DataFrame) -> DataFrame:
     """Per claim month: spend over every received line against spend over each claim's current version.
 
     ``claims_versions`` holds safe claim lines with ``received_at`` and ``source_line``.
     A claim's current version is its line with the greatest ``(received_at, source_line)``;
-    its month is that version's month. The current-version pick is a grouped ``max``
-    (combined map-side), then one more small aggregate per month. A claim is restated when
+    its month is that version's month. A claim is restated when
     its lines differ in content; an exact re-send is no restatement.
     """
     content = F.xxhash64("member_token", "drug_class_category", "claim_month", "paid_amount", "claim_status")
-    latest = claims_versions.groupBy("claim_id").agg(
+    latest = by_claim(claims_versions).agg(
         F.max(F.struct("received_at", "source_line", "claim_month", "paid_amount")).alias("v"),
         (F.min(content) != F.max(content)).alias("restated"),
     ).select(F.col("v.claim_month").alias("claim_month"), F.col("v.paid_amount").alias("paid_amount"), "restated")

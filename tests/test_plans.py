@@ -58,3 +58,8 @@ def test_a_member_with_many_lines_is_reduced_before_the_roster_check(spark):
 def test_scan_reads_only_needed_columns(spark):
     text = plan_text(jobs.late_claims_by_month(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<claim_date:string,received_at:timestamp_ntz>" in text
+
+
+def test_claim_versions_are_dealt_out_before_they_are_sorted(spark):
+    text = plan_text(jobs.claims_restatement_by_month(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(claim_id" in text and "REPARTITION_BY_COL" in text
