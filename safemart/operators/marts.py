@@ -365,7 +365,7 @@ def pbm_spend_by_plan_current_versions(claims_versions: DataFrame, enrollment_sa
     member's first enrollment is as in ``pbm_spend_by_plan``.
     """
     cols = ["member_token", "paid_amount"]
-    current = claims_versions.groupBy("claim_id").agg(
+    current = by_claim(claims_versions.select("claim_id", "received_at", "source_line", *cols)).agg(
         F.max(F.struct("received_at", "source_line", *cols)).alias("v")
     ).select("claim_id", *[F.col(f"v.{c}").alias(c) for c in cols])
     agg = (

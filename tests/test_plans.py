@@ -63,3 +63,8 @@ def test_scan_reads_only_needed_columns(spark):
 def test_claim_versions_are_dealt_out_before_they_are_sorted(spark):
     text = plan_text(jobs.claims_restatement_by_month(spark, data_dir("sf0.01")))
     assert "hashpartitioning(claim_id" in text and "REPARTITION_BY_COL" in text
+
+
+def test_plan_spend_of_current_versions_deals_claims_out_first(spark):
+    text = plan_text(jobs.pbm_spend_by_plan_current_versions(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(claim_id" in text and "REPARTITION_BY_COL" in text
