@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safemart.functions import parse_date, parse_decimal, tokenize
-from safemart.operators.clean import drop_matched, join_null_safe, keep_matched, set_aside
+from safemart.operators.clean import join_null_safe, set_aside
 from safemart.operators.marts import MONEY_SUM, covered_months
 
 
@@ -22,17 +22,19 @@ def claim_outcomes(claims: DataFrame, members: DataFrame, enrollment_safe: DataF
     amount is invalid, its member has no surviving enrollment and so no plan, or it is
     published. Invalid amounts add nothing to the money.
     """
-    columns = [F.date_format(F.col("received_at").cast("date"), "yyyy-MM").alias("received_month"),
-               parse_decimal("paid_amount", 18, 2).alias("paid")]
-    unknown = drop_matched(claims, members, "member_id").select(*columns, F.lit("Unknown member").alias("outcome"))
-    known = keep_matched(claims, members, "member_id").select(
-        *columns, parse_date("claim_date").isNotNull().alias("dated"), tokenize("member_id", salt, token_length).alias("member_token"))
+    # Lines of one member, month and kind are added up first: all further steps are the same for them.
+    paid = parse_decimal("paid_amount", 18, 2)
+    lines = claims.groupBy(
+        "member_id", F.date_format(F.col("received_at").cast("date"), "yyyy-MM").alias("received_month"),
+        parse_date("claim_date").isNotNull().alias("dated"), paid.isNotNull().alias("valued")).agg(
+        F.count("*").alias("lines"), F.sum(paid).cast(MONEY_SUM).alias("paid"))
+    roster = members.select("member_id").distinct().withColumn("known", F.lit(True))
+    lines = lines.join(roster, "member_id", "left").withColumn("member_token", tokenize("member_id", salt, token_length))
     enrolled = set_aside(enrollment_safe.select("member_token").distinct()).withColumn("has_plan", F.lit(True))
-    outcome = (F.when(~F.col("dated"), "Invalid date").when(F.col("paid").isNull(), "Invalid amount")
-               .when(F.col("has_plan").isNull(), "No plan").otherwise("Published"))
-    known = join_null_safe(known, enrolled, "member_token", "left").select("received_month", "paid", outcome.alias("outcome"))
-    return unknown.unionByName(known).groupBy("received_month", "outcome").agg(
-        F.count("*").alias("line_count"), F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("total_paid"))
+    outcome = (F.when(F.col("known").isNull(), "Unknown member").when(~F.col("dated"), "Invalid date")
+               .when(~F.col("valued"), "Invalid amount").when(F.col("has_plan").isNull(), "No plan").otherwise("Published"))
+    return join_null_safe(lines, enrolled, "member_token", "left").groupBy("received_month", outcome.alias("outcome")).agg(
+        F.sum("lines").alias("line_count"), F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("total_paid"))
 
 
 def require_mart_totals(outcomes: DataFrame, plan_spend: DataFrame, trend: DataFrame) -> None:

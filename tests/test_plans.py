@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from safemart.operators import marts, quality, safe_tables
+from safemart.operators import finance, marts, quality, safe_tables
 from safemart.plans import jobs
 from safemart.sources import read_sources
 from tests.conftest import data_dir
@@ -68,3 +68,10 @@ def test_claim_versions_are_dealt_out_before_they_are_sorted(spark):
 def test_plan_spend_of_current_versions_deals_claims_out_first(spark):
     text = plan_text(jobs.pbm_spend_by_plan_current_versions(spark, data_dir("sf0.01")))
     assert "hashpartitioning(claim_id" in text and "REPARTITION_BY_COL" in text
+
+
+def test_outcomes_read_the_claims_once(spark):
+    raw = read_sources(spark, data_dir("sf0.01"), PAYER)
+    enrollment = safe_tables.enrollment_safe(raw["enrollment"], raw["members"], "salt")
+    text = plan_text(finance.claim_outcomes(raw["pharmacy_claims"], raw["members"], enrollment, "salt"))
+    assert text.count("pharmacy_claims.parquet") == 1
