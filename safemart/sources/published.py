@@ -38,6 +38,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
+# Quoted values may hold line breaks, so a CSV file is read by one task, whatever its size.
+CSV_ROWS_PER_FILE = 1_000_000
+
 AUDIT_COLUMNS = [f.name for f in RAW_SCHEMAS["audit_log"].fields]
 
 
@@ -78,7 +81,7 @@ def write_table(
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

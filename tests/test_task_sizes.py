@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from safemart import session
 from safemart.operators.classifier import MEMBERS_PER_TASK, tasks_for
-from safemart.sources import write_table
+from safemart.sources import published, write_table
 
 
 def test_training_tasks_grow_with_the_members():
@@ -34,3 +34,10 @@ def test_a_limit_for_hot_keys_is_set_only_where_there_is_none(spark):
         assert spark.conf.get(session.SKEW_CONF) == "100m"
     finally:
         spark.conf.set(session.SKEW_CONF, before) if before else spark.conf.unset(session.SKEW_CONF)
+
+
+def test_csv_tables_are_written_in_files_of_limited_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "CSV_ROWS_PER_FILE", 100)
+    path = write_table(spark.range(250).coalesce(1), str(tmp_path), "ids", fmt="csv")
+    assert len(glob.glob(f"{path}/*.csv")) == 3
+    assert spark.read.csv(path, header=True).count() == 250
