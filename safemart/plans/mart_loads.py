@@ -1,7 +1,7 @@
 """Claim marts kept current load by load, without rebuilding them from all history.
 
-Each load is one calendar month of received claim lines. Its lines are read once and reduced
-to a few sums per mart row, which are stored as that load's share. A load counts once Spark
+Each load is one calendar month of received claim lines. New lines are read once and reduced to
+a few sums per month and mart row, which are stored as that load's share. A load counts once Spark
 has marked its share as complete; the published marts are the sums of all complete shares.
 So a stopped or repeated load neither loses nor doubles a line, and a late line adds to its
 own claim month. A month may be loaded before it is over; the rest becomes a further load.
@@ -20,7 +20,7 @@ from safemart.streaming import progress
 
 def _share(mart: str, spend: DataFrame, group_1: str, group_2: str | None = None) -> DataFrame:
     second = F.col(group_2) if group_2 else F.lit(None).cast("string")
-    return spend.groupBy(F.lit(mart).alias("mart"), F.col(group_1).alias("group_1"), second.alias("group_2")).agg(
+    return spend.groupBy("period", F.lit(mart).alias("mart"), F.col(group_1).alias("group_1"), second.alias("group_2")).agg(
         F.sum("paid").cast(marts.MONEY_SUM).alias("total_spend"), F.sum("lines").alias("claim_count"))
 
 
@@ -60,17 +60,16 @@ def fold_in_loads(raw: dict[str, DataFrame], salt: str, folder: str) -> list[str
         if before:
             publish_marts(spark, folder)
         return []
-    roster = set_aside(raw["members"].select("member_id").distinct())
-    members = set_aside(safe_tables.members_safe(raw["members"], salt))
-    enrollment = safe_tables.enrollment_safe(raw["enrollment"], raw["members"], salt)
-    first = set_aside(marts.first_enrollment(enrollment))
+    lines = safe_tables.claims_with_parsed_fields(progress.lines_of_all(claims, "yyyy-MM", new), raw["members"], salt)
+    spend = set_aside(lines.groupBy(progress.period_of("yyyy-MM").alias("period"), "member_token", "claim_month").agg(
+        F.sum("paid_amount").cast(marts.MONEY_SUM).alias("paid"), F.count("*").alias("lines")))
+    first = marts.first_enrollment(safe_tables.enrollment_safe(raw["enrollment"], raw["members"], salt))
+    members = safe_tables.members_safe(raw["members"], salt)
+    shares = set_aside(_share("claims_trend_by_month", spend, "claim_month").unionByName(
+        _share("pbm_spend_by_plan", marts.join_null_safe(spend, first, "member_token"), "plan_name", "plan_type")).unionByName(
+        _share("rx_spend_by_age_group", marts.claims_with_member_attributes(spend, members), "age_group")))
     for load in new:
-        lines = safe_tables.pharmacy_claims_safe(progress.lines_of(claims, load), roster, salt)
-        spend = set_aside(lines.groupBy("member_token", "claim_month").agg(
-            F.sum("paid_amount").cast(marts.MONEY_SUM).alias("paid"), F.count("*").alias("lines")))
-        share = _share("claims_trend_by_month", spend, "claim_month").unionByName(
-            _share("pbm_spend_by_plan", marts.join_null_safe(spend, first, "member_token"), "plan_name", "plan_type")).unionByName(
-            _share("rx_spend_by_age_group", marts.claims_with_member_attributes(spend, members), "age_group"))
+        share = shares.where(F.col("period") == load.period).drop("period")
         share.coalesce(1).write.parquet(progress.new_folder(f"{folder}/shares", load))
         publish_marts(spark, folder)
     return [load.period for load in new]

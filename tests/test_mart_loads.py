@@ -39,3 +39,13 @@ def test_a_stopped_and_repeated_load_counts_once(spark, monkeypatch):
     want = marts.marts(safe_tables.safe_tables(raw, "test-salt"), None)
     for name in ("pbm_spend_by_plan", "rx_spend_by_age_group", "claims_trend_by_month"):
         assert same_multiset(rows_of(read_published(spark, folder, name).select(want[name].columns)), rows_of(want[name]))
+
+
+def test_members_are_looked_up_once_for_all_new_loads(spark, monkeypatch):
+    raw = jobs._raw(spark, data_dir("sf0.001"))
+    raw["pharmacy_claims"] = raw["pharmacy_claims"].where("received_at >= '2026-05-01'")
+    join, joins = mart_loads.marts.join_null_safe, []
+    monkeypatch.setattr(mart_loads.marts, "join_null_safe", lambda *args: joins.append(args) or join(*args))
+    monkeypatch.setattr(mart_loads, "publish_marts", lambda *args: None)
+    assert len(mart_loads.fold_in_loads(raw, "test-salt", session.new_run_dir(spark, "mart-joins-test"))) > 1
+    assert len(joins) == 2  # one for plans, one for age groups
