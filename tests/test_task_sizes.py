@@ -7,6 +7,7 @@ import glob
 from pyspark.sql import functions as F
 
 from safemart import session
+from safemart.operators import clean
 from safemart.operators.classifier import MEMBERS_PER_TASK, tasks_for
 from safemart.sources import published, write_table
 
@@ -36,6 +37,27 @@ def test_a_limit_for_hot_keys_is_set_only_where_there_is_none(spark):
         spark.conf.set(session.SKEW_CONF, before) if before else spark.conf.unset(session.SKEW_CONF)
 
 
+def test_a_hot_members_lines_are_joined_without_sorting_them(spark):
+    lines = spark.range(20_000).select("id", F.expr("if(id % 2 = 0, 'hot', string(id))").alias("member_id"))
+    roster = spark.range(0, 20_000, 5).select(F.expr("if(id = 0, 'hot', string(id))").alias("member_id"))
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    names = [small, session.PARTITION_CONF, session.HASH_JOIN_CONF]
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.unset(name)
+        spark.conf.set(small, "-1")
+        session.split_hot_keys(spark)
+        assert spark.conf.get(session.PARTITION_CONF) == "32m"
+        known = clean.keep_matched(lines, roster, "member_id")
+        assert len(known.collect()) == 12_000
+        plan = known._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_csv_tables_are_written_in_files_of_limited_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(published, "CSV_ROWS_PER_FILE", 100)
     path = write_table(spark.range(250).coalesce(1), str(tmp_path), "ids", fmt="csv")
