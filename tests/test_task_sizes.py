@@ -58,6 +58,20 @@ def test_a_hot_members_lines_are_joined_without_sorting_them(spark):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_large_files_are_read_in_pieces(spark, tmp_path):
+    path = write_table(spark.range(0, 5_000_000, 1, 1).select(F.rand(7).alias("x")), str(tmp_path), "numbers")  # 40 MB
+    names = [session.SCAN_CONF, "spark.sql.files.minPartitionNum"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        spark.conf.unset(session.SCAN_CONF)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        session.split_hot_keys(spark)
+        assert spark.read.parquet(path).rdd.getNumPartitions() == 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+
+
 def test_csv_tables_are_written_in_files_of_limited_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(published, "CSV_ROWS_PER_FILE", 100)
     path = write_table(spark.range(250).coalesce(1), str(tmp_path), "ids", fmt="csv")
